@@ -37,3 +37,25 @@ def carry_forward_max(df: DataFrame, group_cols: Sequence[str], bucket: Column,
     return joined.withColumn(out_col, F.coalesce(F.col("__local"), F.col("__prev"))).drop(
         "__b", "__v", "__local", "__prev"
     )
+
+
+def sequence_number(df: DataFrame, group_col: str, order_col: str, bucket_width: int,
+                    out_col: str = "seq") -> DataFrame:
+    """1-based position of each row in the order ``(group_col, order_col)`` over the whole table.
+
+    Rows are numbered inside ``(group, order bucket)``; a one-row-per-bucket
+    count table gets running totals in key order and is joined back.  Only
+    that small count table is ever ordered as a whole; the rows themselves
+    stay spread over tasks.  ``(group_col, order_col)`` must be unique.
+    """
+    b = F.floor(F.col(order_col) / bucket_width)
+    with_b = df.withColumn("__b", b)
+    inner = with_b.withColumn(
+        "__i", F.row_number().over(Window.partitionBy(group_col, "__b").orderBy(order_col))
+    )
+    counts = with_b.groupBy(group_col, "__b").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy(group_col, "__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    return inner.join(offsets, [group_col, "__b"]).withColumn(
+        out_col, (F.col("__before") + F.col("__i")).cast("long")
+    ).drop("__b", "__i", "__before")
