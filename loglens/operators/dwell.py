@@ -44,12 +44,7 @@ def require_known_feeds(lines: DataFrame) -> None:
 
 def file_dates(lines: DataFrame) -> DataFrame:
     """Distinct ``yyyy-MM-dd`` dates named by the feed files (one row per calendar day)."""
-    d = file_day(F.col("file_name"))
-    return (
-        lines.select(d.alias("d")).filter(F.col("d") != "").distinct()
-        .select(F.concat_ws("-", F.substr("d", F.lit(1), F.lit(4)), F.substr("d", F.lit(5), F.lit(2)),
-                            F.substr("d", F.lit(7), F.lit(2))).alias("date"))
-    )
+    return lines.select(file_date(F.col("file_name")).alias("date")).filter(F.col("date").isNotNull()).distinct()
 
 
 def _project(lines: DataFrame) -> DataFrame:
@@ -68,20 +63,34 @@ def _project(lines: DataFrame) -> DataFrame:
     )
 
 
-def classify(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str | None = None) -> DataFrame:
+def file_date(file_name: Column) -> Column:
+    """The ``yyyy-MM-dd`` date a feed file's name carries."""
+    d = file_day(file_name)
+    return F.when(d != "", F.concat_ws("-", F.substr(d, F.lit(1), F.lit(4)), F.substr(d, F.lit(5), F.lit(2)),
+                                       F.substr(d, F.lit(7), F.lit(2))))
+
+
+def classify(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str | Column | None = None) -> DataFrame:
     """Every line with ``feed``, ``subject``, ``position``, ``time``, ``date``, ``reject_reason``, ``epoch``, ``slot``.
 
-    With ``date`` the checks are made against that date.  Without it each
-    line is checked against the date its own time starts with (``date``
+    With a ``date`` string the checks are made against that date; with a
+    column (such as :func:`file_date`) against each row's value.  Without it
+    each line is checked against the date its own time starts with (``date``
     column); callers keep the dates they want.  Input rows are not
     de-duplicated here.
     """
     slots = FD.parse_cuts(cuts)
-    if date is not None:
+    if isinstance(date, str):
         FD.check_date(date)
     rows = _project(lines)
     time = F.col("time")
-    day = F.lit(date) if date is not None else F.substr(time, F.lit(1), F.lit(10))
+    if isinstance(date, str):
+        day = F.lit(date)
+    elif date is not None:
+        rows = rows.withColumn("__date", date)
+        day = F.col("__date")
+    else:
+        day = F.substr(time, F.lit(1), F.lit(10))
     hour = F.substr(time, F.lit(12), F.lit(2)).cast("int")
     valid_time = FD.strict_feed_time(time)
     reason = (
@@ -93,7 +102,7 @@ def classify(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str | None = None
     out = rows.select(
         "file_name", "byte_offset", "feed",
         "subject", "position", "time",
-        F.when(~F.col("__short"), day).alias("date"),
+        (day if date is not None else F.when(~F.col("__short"), day)).alias("date"),
         reason.alias("reject_reason"),
     )
     accepted = F.col("reject_reason").isNull()
