@@ -34,7 +34,9 @@ def parse_combined_log(lines: DataFrame) -> DataFrame:
     ``reject_reason``.  Malformed lines keep null fields.  Duplicated input
     rows are not removed here; call :func:`distinct_lines` where needed.
     """
-    tok = lines.withColumn("__t", A.access_tokens(F.col("value")))
+    # The tokens come out of a one-element generator: filters on parsed fields
+    # then stay above it instead of being pushed down with a copy of the split.
+    tok = lines.select("*", F.explode(F.array(A.access_tokens(F.col("value")))).alias("__t"))
     t = F.col("__t")
     malformed = (F.size(t) < A.MIN_TOKENS) | (A.token(t, 3) == "")
     fields = {
@@ -62,7 +64,7 @@ def with_request_time(parsed: DataFrame) -> DataFrame:
     """Add ``request_ts``, ``hour_key``, ``display_time`` and ``day`` (null when the time does not parse)."""
     ts = A.request_time(F.col("time_local"))
     return (
-        parsed.withColumn("request_ts", ts)
+        parsed.select("*", F.explode(F.array(ts)).alias("request_ts"))
         .withColumn("hour_key", A.hour_key(F.col("request_ts")))
         .withColumn("display_time", A.display_time(F.col("request_ts")))
         .withColumn("day", A.day_of(F.col("request_ts")))

@@ -9,14 +9,19 @@ from loglens.sources.tables import LINE_KEY
 
 
 def distinct_lines(df: DataFrame) -> DataFrame:
-    """One row per ``(file_name, byte_offset)``.
-
-    Copies of a line are identical in every column, so which copy survives
-    does not matter.  Apply it after filtering and projecting: the shuffle then
-    carries only the rows and columns a report needs.  Partial aggregation
-    removes copies inside each map task before the exchange.
+    """One row per ``(file_name, byte_offset)``; ``df`` must hold both key columns.
+
+    Copies of a line are identical in every column, and every other column is
+    computed from the line, so de-duplicating whole rows equals keeping one
+    row per key.  Whole-row ``distinct`` is a hash aggregation on all columns
+    (no sort), with a partial aggregation that removes copies inside each map
+    task before the exchange.  Apply it after filtering and projecting, so the
+    shuffle carries only the rows and columns a report needs.
     """
-    return df.dropDuplicates(LINE_KEY)
+    missing = [k for k in LINE_KEY if k not in df.columns]
+    if missing:
+        raise ValueError(f"distinct_lines needs the line key columns, missing {missing}")
+    return df.distinct()
 
 
 def distinct_delivered_lines(lines: DataFrame) -> DataFrame:
