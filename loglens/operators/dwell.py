@@ -48,16 +48,23 @@ def file_dates(lines: DataFrame) -> DataFrame:
 
 
 def _project(lines: DataFrame) -> DataFrame:
-    f = FD.feed_fields(F.col("value"))
-    feed = FD.feed_of(F.col("file_name"))
+    # Fields and feed come out of a one-element generator so that filters on the
+    # projected columns are not pushed below it with copies of the split.
+    split = lines.select(
+        "file_name", "byte_offset",
+        F.inline(F.array(F.struct(FD.feed_fields(F.col("value")).alias("__f"),
+                                  FD.feed_of(F.col("file_name")).alias("feed")))),
+    )
+    f = F.col("__f")
+    feed = F.col("feed")
 
     def pick(i: int) -> Column:
         pos, net = FD.FEED_LAYOUTS["POS"][i], FD.FEED_LAYOUTS["NET"][i]
         return F.when(feed == "POS", F.get(f, pos)).otherwise(F.get(f, net))
 
     need = F.when(feed == "POS", F.lit(FD.FEED_LAYOUTS["POS"][3])).otherwise(F.lit(FD.FEED_LAYOUTS["NET"][3]))
-    return lines.select(
-        "file_name", "byte_offset", feed.alias("feed"),
+    return split.select(
+        "file_name", "byte_offset", "feed",
         pick(0).alias("subject"), pick(1).alias("position"), pick(2).alias("time"),
         (F.size(f) < need).alias("__short"),
     )
