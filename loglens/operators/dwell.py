@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from loglens.functions import feeds as FD
 from loglens.functions.common import file_day
-from loglens.operators.joins import checked_broadcast
 from loglens.operators.lines import distinct_lines
 
 DEFAULT_CUTS = "09-17-24"
@@ -43,15 +42,20 @@ def require_known_feeds(lines: DataFrame) -> None:
 
 
 def file_dates(lines: DataFrame) -> DataFrame:
-    """Distinct ``yyyy-MM-dd`` dates named by the feed files (one row per calendar day)."""
+    """Distinct ``yyyy-MM-dd`` dates named by the feed files.
+
+    One row per calendar day at most (a few hundred per year of history), so
+    it is broadcast without a size check: the bound comes from the calendar,
+    not from the data volume.
+    """
     return lines.select(file_date(F.col("file_name")).alias("date")).filter(F.col("date").isNotNull()).distinct()
 
 
-def _project(lines: DataFrame) -> DataFrame:
+def _project(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     # Fields and feed come out of a one-element generator so that filters on the
     # projected columns are not pushed below it with copies of the split.
     split = lines.select(
-        "file_name", "byte_offset",
+        "file_name", "byte_offset", *keep,
         F.inline(F.array(F.struct(FD.feed_fields(F.col("value")).alias("__f"),
                                   FD.feed_of(F.col("file_name")).alias("feed")))),
     )
@@ -64,7 +68,7 @@ def _project(lines: DataFrame) -> DataFrame:
 
     need = F.when(feed == "POS", F.lit(FD.FEED_LAYOUTS["POS"][3])).otherwise(F.lit(FD.FEED_LAYOUTS["NET"][3]))
     return split.select(
-        "file_name", "byte_offset", "feed",
+        "file_name", "byte_offset", *keep, "feed",
         pick(0).alias("subject"), pick(1).alias("position"), pick(2).alias("time"),
         (F.size(f) < need).alias("__short"),
     )
@@ -77,19 +81,20 @@ def file_date(file_name: Column) -> Column:
                                        F.substr(d, F.lit(7), F.lit(2))))
 
 
-def classify(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str | Column | None = None) -> DataFrame:
+def classify(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str | Column | None = None,
+             keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line with ``feed``, ``subject``, ``position``, ``time``, ``date``, ``reject_reason``, ``epoch``, ``slot``.
 
     With a ``date`` string the checks are made against that date; with a
     column (such as :func:`file_date`) against each row's value.  Without it
     each line is checked against the date its own time starts with (``date``
-    column); callers keep the dates they want.  Input rows are not
-    de-duplicated here.
+    column); callers keep the dates they want.  ``keep`` names input columns
+    to carry along.  Input rows are not de-duplicated here.
     """
     slots = FD.parse_cuts(cuts)
     if isinstance(date, str):
         FD.check_date(date)
-    rows = _project(lines)
+    rows = _project(lines, tuple(keep))
     time = F.col("time")
     if isinstance(date, str):
         day = F.lit(date)
@@ -107,7 +112,7 @@ def classify(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str | Column | No
         .when(hour >= slots.last_cut, F.lit("out_of_range"))
     )
     out = rows.select(
-        "file_name", "byte_offset", "feed",
+        "file_name", "byte_offset", *keep, "feed",
         "subject", "position", "time",
         (day if date is not None else F.when(~F.col("__short"), day)).alias("date"),
         reason.alias("reject_reason"),
@@ -126,7 +131,7 @@ def accepted_observations(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str
     c = classify(lines, cuts, date).filter(F.col("reject_reason").isNull())
     rows = distinct_lines(c.select("file_name", "byte_offset", "date", "subject", "position", "slot", "epoch"))
     if date is None:
-        rows = rows.join(checked_broadcast(file_dates(lines)), "date", "left_semi")
+        rows = rows.join(F.broadcast(file_dates(lines)), "date", "left_semi")
     return rows
 
 
@@ -176,7 +181,7 @@ def reject_counts_all_dates(lines: DataFrame, cuts: str = DEFAULT_CUTS) -> DataF
     global counts, without pairing lines with dates.
     """
     c = distinct_lines(classify(lines, cuts).select("file_name", "byte_offset", "date", "reject_reason"))
-    dates = checked_broadcast(file_dates(lines))
+    dates = F.broadcast(file_dates(lines))
     own = c.join(dates, "date", "inner").groupBy("date").agg(
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
         F.count_if(F.col("reject_reason") == "bad_time").alias("bad_time"),

@@ -1,126 +1,167 @@
-"""Incremental table maintenance: upsert what each batch of landed files touches.
+"""Incremental table maintenance: replace what each batch of landed files touches.
 
 A landing batch is the set of files that arrived together (equal
 ``arrived_at``); batches are applied in arrival order, files restored
-without an arrival time last.  Each batch first adds its lines to a store of
-distinct lines (a file landing twice adds nothing), then recomputes only the
-keys it touches from all lines so far and replaces them in the target table.
-Replaying a batch recomputes the same values, so it changes nothing.
-
-The loop runs one small set of jobs per landing batch; the number of
-batches is the number of landing events, not of lines.
+without an arrival time last.  For each batch the job finds the keys its
+lines touch (hours, days, dates), recomputes exactly those keys from every
+line landed so far, and overwrites only their partitions of the target table
+(dynamic partition overwrite).  Recomputing from distinct lines makes a
+replayed batch, or a file that lands twice, change nothing.
+
+:func:`apply_hourly_batch`, :func:`apply_daily_page_views_batch` and
+:func:`apply_dwell_batch` are the steps a scheduler runs when files land;
+:func:`replay_batches` applies them one landing at a time.
+
+Rebuilding a table from the whole landing history does not need one job per
+landing: a key's final value is the one computed by the last batch that
+touched it, from the lines landed up to that batch.  The ``merge_*`` and
+``upsert_*`` jobs compute that state in a single plan and write it through
+the same partition overwrite.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import access_log as AL
 from loglens.operators import dwell as DW
-from loglens.operators.joins import keep_keys
+from loglens.operators.lines import distinct_lines
 from loglens.session import use_wall_clock, work_dir
 from loglens.sources.tables import read_lines, read_table
 from loglens.streaming.jobs import read_dwell_table, replace_dwell_dates, touched_dates
-from loglens.streaming.state import LineStore, Snapshots
 
 
-def landing_batches(lines: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """``(batch number, lines)`` per distinct ``arrived_at``, in arrival order, null last."""
+def landing_batches(lines: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """``(batch lines, lines landed so far)`` per distinct ``arrived_at``, in arrival order, null last.
+
+    Only the distinct arrival times (one per landing event) reach the Spark
+    driver; the lines themselves stay distributed.
+    """
     times = [r.arrived_at for r in lines.select("arrived_at").distinct()
              .orderBy(F.col("arrived_at").asc_nulls_last()).toLocalIterator()]
-    for i, t in enumerate(times):
-        cond = F.col("arrived_at").isNull() if t is None else (F.col("arrived_at") == F.lit(t))
-        yield i, lines.filter(cond)
+    for t in times:
+        if t is None:
+            yield lines.filter(F.col("arrived_at").isNull()), lines
+        else:
+            yield lines.filter(F.col("arrived_at") == F.lit(t)), lines.filter(F.col("arrived_at") <= F.lit(t))
+
 
+def _overwrite_partitions(rows: DataFrame, table: str, partition_col: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_col).parquet(table))
 
-class Upserts(Snapshots):
-    """Versioned table where each batch replaces the rows of the keys it recomputed."""
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        prev = self.latest(before=batch_id)
-        cols = [*self.keys, *self.sums]
-        merged = rows.select(*cols)
-        if prev is not None:
-            kept = prev.join(rows.select(*self.keys), self.keys, "left_anti")
-            merged = kept.select(*cols).unionByName(merged)
-        merged.write.mode("overwrite").parquet(os.path.join(self.path, f"v={batch_id}"))
+def _read_partitioned(spark: SparkSession, table: str, schema: str, columns: list[str]) -> DataFrame:
+    return spark.read.option("basePath", table).schema(schema).parquet(table).select(*columns)
 
 
-def apply_batches(lines: DataFrame, store: LineStore, prepare: Callable[[DataFrame], DataFrame],
-                  step: Callable[[DataFrame, int], None]) -> None:
-    for batch_id, batch in landing_batches(lines):
-        new = store.add(prepare(batch), batch_id)
-        step(new, batch_id)
+def _valid_hours(lines: DataFrame) -> DataFrame:
+    timed = AL.with_request_time(AL.filter_valid_requests(AL.parse_combined_log(lines)))
+    return distinct_lines(timed.filter(F.col("hour_key").isNotNull()).select("file_name", "byte_offset", "hour_key"))
 
 
-def _timed(lines: DataFrame) -> DataFrame:
-    t = AL.with_request_time(AL.parse_combined_log(lines))
-    return t.select("file_name", "byte_offset", "request", "valid", "hour_key", "day")
+def apply_hourly_batch(batch: DataFrame, landed: DataFrame, table: str) -> None:
+    """Recompute the hours ``batch`` touches from ``landed`` and replace them in ``table``."""
+    hours = _valid_hours(batch).select("hour_key").distinct()
+    counts = (
+        _valid_hours(landed).join(F.broadcast(hours), "hour_key", "left_semi")
+        .groupBy(F.col("hour_key").alias("hour")).agg(F.count(F.lit(1)).alias("views"))
+    )
+    _overwrite_partitions(counts, table, "hour")
 
 
-def merge_hourly_views(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
-    """Keep an hourly valid-views table current, batch by batch; return the final table."""
+def merge_hourly_views(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """The hourly valid-views table after every landing batch has been applied.
+
+    Every line of an hour lands in a batch that touches that hour, so the
+    last batch touching the hour counts all of its lines: the final value is
+    the hour's count over all distinct lines.
+    """
     use_wall_clock(spark)
-    state = state or work_dir(spark, "incremental", "hourly_views")
-    store = LineStore(spark, os.path.join(state, "requests"))
-    table = Upserts(spark, os.path.join(state, "hourly_views"), ["hour"], ["views"])
+    table = table or work_dir(spark, "incremental", "hourly_views")
+    counts = _valid_hours(read_lines(spark, base_dir, "access_log")).groupBy(F.col("hour_key").alias("hour")).agg(
+        F.count(F.lit(1)).alias("views"))
+    _overwrite_partitions(counts, table, "hour")
+    return _read_partitioned(spark, table, "views bigint, hour string", ["hour", "views"])
+
+
+def _valid_page_days(lines: DataFrame, pages: DataFrame) -> DataFrame:
+    timed = AL.with_request_time(AL.filter_pages(AL.filter_valid_requests(AL.parse_combined_log(lines)), pages))
+    return distinct_lines(timed.filter(F.col("day").isNotNull()).select("file_name", "byte_offset", "day", "request"))
 
-    def step(new: DataFrame, batch_id: int) -> None:
-        hours = new.filter(F.col("valid") & F.col("hour_key").isNotNull()).select(
-            F.col("hour_key").alias("hour")).distinct()
-        everything = store.all().filter(F.col("valid") & F.col("hour_key").isNotNull())
-        fresh = everything.join(F.broadcast(hours), everything["hour_key"] == hours["hour"], "left_semi")
-        table.upsert(fresh.groupBy(F.col("hour_key").alias("hour")).agg(F.count(F.lit(1)).alias("views")), batch_id)
 
-    apply_batches(read_lines(spark, base_dir, "access_log"), store, _timed, step)
-    return table.current()
+def apply_daily_page_views_batch(batch: DataFrame, landed: DataFrame, pages: DataFrame, table: str) -> None:
+    """Recompute every tracked page of the days ``batch`` touches and replace those days."""
+    days = _valid_page_days(batch, pages).select("day").distinct()
+    counts = (
+        _valid_page_days(landed, pages).join(F.broadcast(days), "day", "left_semi")
+        .groupBy("day", "request").agg(F.count(F.lit(1)).alias("views"))
+    )
+    _overwrite_partitions(counts, table, "day")
 
 
-def merge_daily_page_views(spark: SparkSession, base_dir: str, state: str | None = None) -> DataFrame:
-    """Maintain valid views per day and tracked page, upserting only the days new files touch."""
+def merge_daily_page_views(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """Valid views per day and tracked page after every landing batch has been applied."""
     use_wall_clock(spark)
-    state = state or work_dir(spark, "incremental", "daily_page_views")
+    table = table or work_dir(spark, "incremental", "daily_page_views")
     pages = read_table(spark, base_dir, "tracked_pages")
-    store = LineStore(spark, os.path.join(state, "requests"))
-    table = Upserts(spark, os.path.join(state, "daily_page_views"), ["day", "request"], ["views"])
+    # As for hours: the last batch touching a day sees every line of that day.
+    counts = _valid_page_days(read_lines(spark, base_dir, "access_log"), pages).groupBy("day", "request").agg(
+        F.count(F.lit(1)).alias("views"))
+    _overwrite_partitions(counts, table, "day")
+    return _read_partitioned(spark, table, "request string, views bigint, day string", ["day", "request", "views"])
 
-    def prepare(batch: DataFrame) -> DataFrame:
-        return keep_keys(_timed(batch).filter(F.col("valid") & F.col("day").isNotNull()), pages, "request", "page")
 
-    def step(new: DataFrame, batch_id: int) -> None:
-        days = new.select("day").distinct()
-        fresh = store.all().join(F.broadcast(days), "day", "left_semi")
-        counts = fresh.groupBy("day", "request").agg(F.count(F.lit(1)).alias("views"))
-        _upsert_days(table, counts, days, batch_id)
+def apply_dwell_batch(spark: SparkSession, batch: DataFrame, landed: DataFrame, table: str,
+                      cuts: str = DW.DEFAULT_CUTS) -> None:
+    """Recompute the dates ``batch``'s files name (and the day before each) and replace them."""
+    replace_dwell_dates(spark, landed, touched_dates(batch), table, cuts)
 
-    apply_batches(read_lines(spark, base_dir, "access_log"), store, prepare, step)
-    return table.current()
 
+# Arrival order key: files without an arrival time come last.
+NEVER = "9999-12-31 23:59:59"
 
-def _upsert_days(table: Upserts, counts: DataFrame, days: DataFrame, batch_id: int) -> None:
-    """Replace every row of the touched days (a page whose views vanished would otherwise linger)."""
-    prev = table.latest(before=batch_id)
-    merged = counts.select("day", "request", "views")
-    if prev is not None:
-        merged = prev.join(days, "day", "left_anti").select("day", "request", "views").unionByName(merged)
-    merged.write.mode("overwrite").parquet(os.path.join(table.path, f"v={batch_id}"))
 
+def arrival_key(arrived_at: Column) -> Column:
+    return F.coalesce(arrived_at, F.lit(NEVER).cast("timestamp_ntz"))
 
-def upsert_dwell_by_date(spark: SparkSession, base_dir: str, state: str | None = None,
+
+def replayed_dwell(lines: DataFrame, cuts: str = DW.DEFAULT_CUTS) -> DataFrame:
+    """Dwell per date as left by applying every landing batch in arrival order.
+
+    A batch touches the dates its files name and the day before each.  Date
+    D's final rows were computed by the last batch touching D, from the
+    lines landed until then: lines classified under D whose arrival is not
+    later than that batch.  The per-date arrival bound is one row per date.
+    """
+    named = lines.select(DW.file_date(F.col("file_name")).alias("d"), arrival_key(F.col("arrived_at")).alias("a"))
+    named = named.filter(F.col("d").isNotNull())
+    touches = named.unionByName(
+        named.select(F.date_format(F.date_sub(F.to_date("d"), 1), "yyyy-MM-dd").alias("d"), "a"))
+    last = touches.groupBy(F.col("d").alias("date")).agg(F.max("a").alias("last_arrival"))
+    keyed = lines.withColumn("__a", arrival_key(F.col("arrived_at")))
+    obs = DW.classify(keyed, cuts, keep=("__a",)).filter(F.col("reject_reason").isNull())
+    obs = obs.join(F.broadcast(last), "date").filter(F.col("__a") <= F.col("last_arrival"))
+    rows = distinct_lines(obs.select("file_name", "byte_offset", "date", "subject", "position", "slot", "epoch"))
+    rows = rows.join(F.broadcast(DW.file_dates(lines)), "date", "left_semi")
+    return DW.dwell_seconds(DW.observation_gaps(DW.dedupe_observations(rows), cuts))
+
+
+def upsert_dwell_by_date(spark: SparkSession, base_dir: str, table: str | None = None,
                          cuts: str = DW.DEFAULT_CUTS) -> DataFrame:
-    """Maintain the dwell table: each landing batch replaces the dates its files touch."""
-    state = state or work_dir(spark, "incremental", "dwell")
+    """The dwell table after every landing batch has replaced the dates it touches."""
+    table = table or work_dir(spark, "incremental", "dwell")
     lines = read_lines(spark, base_dir, "feed_lines")
     DW.require_known_feeds(lines)
-    store = LineStore(spark, os.path.join(state, "lines"))
-    table = os.path.join(state, "dwell")
+    dwell = replayed_dwell(lines, cuts).select("date", "subject", "position", "slot", "seconds", "minutes")
+    _overwrite_partitions(dwell, table, "date")
+    return read_dwell_table(spark, table)
 
-    def step(new: DataFrame, batch_id: int) -> None:
-        replace_dwell_dates(spark, store.all(), touched_dates(new), table, cuts)
 
-    apply_batches(lines, store, lambda b: b.select("file_name", "byte_offset", "value"), step)
-    return read_dwell_table(spark, table)
+def replay_batches(spark: SparkSession, lines: DataFrame, apply) -> None:
+    """Apply a per-batch step to every landing batch in arrival order (one job per landing)."""
+    for batch, landed in landing_batches(lines):
+        apply(batch, landed)
