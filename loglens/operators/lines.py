@@ -31,3 +31,31 @@ def distinct_delivered_lines(lines: DataFrame) -> DataFrame:
         F.first("arrived_at").alias("arrived_at"),
         F.count(F.lit(1)).alias("n_copies"),
     )
+
+
+def landing_delays(lines: DataFrame, late_after_hours: float = 6.0) -> DataFrame:
+    """How late each host's daily files land, per host.
+
+    A file's day is the 8-digit date in its name and its host the first path
+    segment; its delay is ``arrived_at`` minus the end of that day, in hours.
+    Files without an arrival time (restored from backups) are counted apart.
+    One row per host: files, files with unknown arrival, median and maximum
+    delay, and files later than ``late_after_hours``.  Work is one
+    aggregation per file, then one per host.
+    """
+    files = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
+    day = F.regexp_extract(F.col("file_name"), r"([0-9]{8})[^/]*$", 1)
+    day_end = F.to_timestamp_ntz(F.concat(day, F.lit("235959")), F.lit("yyyyMMddHHmmss"))
+    delay = (F.unix_seconds(F.col("arrived_at").cast("timestamp")) - F.unix_seconds(day_end.cast("timestamp")) - 1) / 3600.0
+    per_file = files.select(
+        F.substring_index(F.col("file_name"), "/", 1).alias("host"),
+        F.when(day != "", delay).alias("delay_hours"),
+        F.col("arrived_at").isNull().alias("unknown"),
+    )
+    return per_file.groupBy("host").agg(
+        F.count(F.lit(1)).alias("files"),
+        F.count_if("unknown").alias("unknown_arrival"),
+        F.percentile_approx("delay_hours", 0.5, 10000).alias("median_delay_hours"),
+        F.max("delay_hours").alias("max_delay_hours"),
+        F.count_if(F.col("delay_hours") > late_after_hours).alias("late_files"),
+    )
