@@ -63,11 +63,28 @@ def parse_combined_log(lines: DataFrame) -> DataFrame:
 def with_request_time(parsed: DataFrame) -> DataFrame:
     """Add ``request_ts``, ``hour_key``, ``display_time`` and ``day`` (null when the time does not parse)."""
     ts = A.request_time(F.col("time_local"))
-    return (
-        parsed.select("*", F.explode(F.array(ts)).alias("request_ts"))
-        .withColumn("hour_key", A.hour_key(F.col("request_ts")))
-        .withColumn("display_time", A.display_time(F.col("request_ts")))
-        .withColumn("day", A.day_of(F.col("request_ts")))
+    timed = parsed.select("*", F.explode(F.array(ts)).alias("request_ts"))
+    return with_display_time(with_hour_key(timed)).withColumn("day", A.day_of(F.col("request_ts")))
+
+
+def with_hour_key(timed: DataFrame, ts_col: str = "request_ts") -> DataFrame:
+    """Add ``hour_key``, the calendar hour of ``ts_col`` as ``yyyyMMddHH``."""
+    return timed.withColumn("hour_key", A.hour_key(F.col(ts_col)))
+
+
+def with_display_time(timed: DataFrame, ts_col: str = "request_ts") -> DataFrame:
+    """Add ``display_time``, ``ts_col`` in the dotted ``yyyy.MM.dd:HH:mm:ss`` form."""
+    return timed.withColumn("display_time", A.display_time(F.col(ts_col)))
+
+
+def with_user_agent_prefix(lines: DataFrame) -> DataFrame:
+    """Add ``http_user_agent`` to raw lines: token 11, plus a space and token 12 when present.
+
+    Lines with fewer than 12 tokens get null, as in :func:`parse_combined_log`.
+    """
+    t = A.access_tokens(F.col("value"))
+    return lines.withColumn(
+        "http_user_agent", F.when(F.size(t) >= A.MIN_TOKENS, A.user_agent_prefix(t))
     )
 
 

@@ -81,18 +81,34 @@ def stack_traces(lines: DataFrame, bucket_bytes: int = TRACE_BUCKET_BYTES) -> Da
     )
 
 
-def export_rows(table_rows: DataFrame, level: str, date: str) -> DataFrame:
-    """Rows of one level on one date, shaped for the relational export.
+def filter_app_log(table_rows: DataFrame, level: str, date: str) -> DataFrame:
+    """Rows whose ``type`` equals ``level`` and ``rdate`` equals ``date`` exactly.
 
-    ``level`` and ``date`` are bound as literal values, never spliced into SQL.
+    Both are bound as literal values, never spliced into SQL text, so a
+    parquet-backed table gets them as pushed-down equality filters.
     """
-    picked = table_rows.filter((F.col("type") == F.lit(level)) & (F.col("rdate") == F.lit(date)))
-    return picked.select(
-        "rdate", F.get(F.col("time"), 0).alias("clock"), "type", "relateclass",
-        AP.joined_message(F.col("information1"), F.col("information2"), F.col("information3")).alias("information"),
+    return table_rows.filter((F.col("type") == F.lit(level)) & (F.col("rdate") == F.lit(date)))
+
+
+def with_clock_time(table_rows: DataFrame) -> DataFrame:
+    """Add ``clock``, the first element of the ``time`` array (the ``HH:mm:ss`` part), or null."""
+    return table_rows.withColumn("clock", F.get(F.col("time"), 0))
+
+
+def with_message(table_rows: DataFrame) -> DataFrame:
+    """Add ``information``: the three message parts joined with no separator; null parts add nothing."""
+    return table_rows.withColumn(
+        "information",
+        AP.joined_message(F.col("information1"), F.col("information2"), F.col("information3")),
     )
 
 
+def export_rows(table_rows: DataFrame, level: str, date: str) -> DataFrame:
+    """Rows of one level on one date, shaped for the relational export."""
+    picked = with_message(with_clock_time(filter_app_log(table_rows, level, date)))
+    return picked.select("rdate", "clock", "type", "relateclass", "information")
+
+
 # Variable parts of a message and the placeholder each becomes, applied in this order.
 TEMPLATE_MASKS = (
     (r"[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}", "<UUID>"),

@@ -29,6 +29,8 @@ from loglens.functions.common import file_day
 from loglens.operators.lines import distinct_lines
 
 DEFAULT_CUTS = "09-17-24"
+# Gaps this long or longer are not counted as dwell time.
+MAX_GAP_MINUTES = FD.MAX_GAP_SECONDS // 60
 
 
 def require_known_feeds(lines: DataFrame) -> None:
@@ -51,13 +53,26 @@ def file_dates(lines: DataFrame) -> DataFrame:
     return lines.select(file_date(F.col("file_name")).alias("date")).filter(F.col("date").isNotNull()).distinct()
 
 
-def _project(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def line_position_columns(df: DataFrame) -> list[str]:
+    """The columns that say where a line came from, as present in ``df``."""
+    return [c for c in ("file_name", "byte_offset", "block_start", "line_id") if c in df.columns]
+
+
+def parse_location_feed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Project either feed layout to ``feed, subject, position, time`` and a ``__short`` flag.
+
+    ``feed`` is taken from a ``feed`` column when the input has one (see
+    :func:`union_feeds`), otherwise from the file name.  ``__short`` marks
+    lines with fewer fields than their feed needs (trailing empty fields do
+    not count).  ``keep`` names input columns to carry along.
+    """
+    feed_col = F.col("feed") if "feed" in lines.columns else FD.feed_of(F.col("file_name"))
+    where = line_position_columns(lines)
     # Fields and feed come out of a one-element generator so that filters on the
     # projected columns are not pushed below it with copies of the split.
     split = lines.select(
-        "file_name", "byte_offset", *keep,
-        F.inline(F.array(F.struct(FD.feed_fields(F.col("value")).alias("__f"),
-                                  FD.feed_of(F.col("file_name")).alias("feed")))),
+        *where, *keep,
+        F.inline(F.array(F.struct(FD.feed_fields(F.col("value")).alias("__f"), feed_col.alias("feed")))),
     )
     f = F.col("__f")
     feed = F.col("feed")
@@ -68,12 +83,38 @@ def _project(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     need = F.when(feed == "POS", F.lit(FD.FEED_LAYOUTS["POS"][3])).otherwise(F.lit(FD.FEED_LAYOUTS["NET"][3]))
     return split.select(
-        "file_name", "byte_offset", *keep, "feed",
+        *where, *keep, "feed",
         pick(0).alias("subject"), pick(1).alias("position"), pick(2).alias("time"),
         (F.size(f) < need).alias("__short"),
     )
 
 
+def union_feeds(pos: DataFrame, net: DataFrame) -> DataFrame:
+    """``UNION ALL`` of a POS and a NET line table, each row tagged with its ``feed``.
+
+    For feeds kept in separate folders; a mixed folder is tagged by file
+    name instead.  No shuffle: the union only concatenates the two scans.
+    """
+    return pos.withColumn("feed", F.lit("POS")).unionByName(net.withColumn("feed", F.lit("NET")))
+
+
+def filter_observation_date(df: DataFrame, date: str) -> DataFrame:
+    """Rows whose raw ``time`` text starts with ``date`` (a ``yyyy-MM-dd`` string)."""
+    FD.check_date(date)
+    return df.filter(F.col("time").startswith(date))
+
+
+def with_epoch_seconds(df: DataFrame) -> DataFrame:
+    """Add ``epoch``: whole seconds since 1970 of a valid ``time``, read as UTC wall clock; null otherwise."""
+    return df.withColumn("epoch", F.when(FD.strict_feed_time(F.col("time")), FD.epoch_seconds(F.col("time"))))
+
+
+def with_time_slot(df: DataFrame, cuts: str = DEFAULT_CUTS) -> DataFrame:
+    """Add ``slot``: the time-of-day slot label of ``time``'s hour; null at or past the last cut or without an hour."""
+    slots = FD.parse_cuts(cuts)
+    return df.withColumn("slot", slots.label(F.substr(F.col("time"), F.lit(12), F.lit(2)).try_cast("int")))
+
+
 def file_date(file_name: Column) -> Column:
     """The ``yyyy-MM-dd`` date a feed file's name carries."""
     d = file_day(file_name)
@@ -94,7 +135,7 @@ def classify(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str | Column | No
     slots = FD.parse_cuts(cuts)
     if isinstance(date, str):
         FD.check_date(date)
-    rows = _project(lines, tuple(keep))
+    rows = parse_location_feed(lines, tuple(keep))
     time = F.col("time")
     if isinstance(date, str):
         day = F.lit(date)
@@ -112,12 +153,14 @@ def classify(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str | Column | No
         .when(hour >= slots.last_cut, F.lit("out_of_range"))
     )
     out = rows.select(
-        "file_name", "byte_offset", *keep, "feed",
+        *line_position_columns(rows), *keep, "feed",
         "subject", "position", "time",
         (day if date is not None else F.when(~F.col("__short"), day)).alias("date"),
         reason.alias("reject_reason"),
     )
     accepted = F.col("reject_reason").isNull()
+    # Accepted rows already passed the strict time check, so the epoch and slot
+    # are computed for them alone, without parsing the time again.
     return out.withColumn("epoch", F.when(accepted, FD.epoch_seconds(F.col("time")))).withColumn(
         "slot", F.when(accepted, slots.label(F.substr(F.col("time"), F.lit(12), F.lit(2)).cast("int")))
     )
@@ -144,22 +187,48 @@ def dedupe_observations(obs: DataFrame) -> DataFrame:
     )
 
 
-def observation_gaps(deduped: DataFrame, cuts: str = DEFAULT_CUTS) -> DataFrame:
-    """Gap from each observation to the next of its subject and slot, or to the slot end."""
-    slots = FD.parse_cuts(cuts)
+def next_observation_gap(deduped: DataFrame) -> DataFrame:
+    """Add ``next_epoch``: the subject's next observation in the same date and slot (null for the last).
+
+    The window's groups are ``(date, subject, slot)`` after de-duplication to
+    one row per second, so none holds more than 86,400 rows.
+    """
     w = Window.partitionBy("date", "subject", "slot").orderBy("epoch")
+    return deduped.withColumn("next_epoch", F.lead("epoch").over(w))
+
+
+def close_at_slot_end(df: DataFrame, cuts: str = DEFAULT_CUTS) -> DataFrame:
+    """End each slot's last observation at the slot boundary, and add ``gap_seconds``.
+
+    Plain arithmetic on the date's midnight, so a cut of 24 ends at the next
+    midnight.
+    """
+    slots = FD.parse_cuts(cuts)
     slot_end = FD.midnight_epoch(F.col("date")) + slots.end_hour(F.col("slot")).cast("long") * 3600
-    return (
-        deduped.withColumn("next_epoch", F.coalesce(F.lead("epoch").over(w), slot_end))
-        .withColumn("gap_seconds", F.col("next_epoch") - F.col("epoch"))
-        .withColumn("kept", F.col("gap_seconds") < FD.MAX_GAP_SECONDS)
+    return df.withColumn("next_epoch", F.coalesce(F.col("next_epoch"), slot_end)).withColumn(
+        "gap_seconds", F.col("next_epoch") - F.col("epoch")
     )
 
 
+def long_gap(max_gap_minutes: int = MAX_GAP_MINUTES) -> Column:
+    """True for a gap of ``max_gap_minutes`` or more, which is not counted as dwell."""
+    return F.col("gap_seconds") >= max_gap_minutes * 60
+
+
+def drop_long_gaps(gaps: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
+    """Keep gaps strictly under ``max_gap_minutes``; longer gaps are dropped, not capped."""
+    return gaps.filter(~long_gap(max_gap_minutes))
+
+
+def observation_gaps(deduped: DataFrame, cuts: str = DEFAULT_CUTS) -> DataFrame:
+    """Gap from each observation to the next of its subject and slot, or to the slot end, with ``kept``."""
+    return close_at_slot_end(next_observation_gap(deduped), cuts).withColumn("kept", ~long_gap())
+
+
 def dwell_seconds(gaps: DataFrame) -> DataFrame:
     """Kept gaps summed per date, subject, position and slot, with minutes."""
     return (
-        gaps.filter(F.col("kept"))
+        drop_long_gaps(gaps)
         .groupBy("date", "subject", "position", "slot")
         .agg(F.sum("gap_seconds").cast("long").alias("seconds"))
         .withColumn("minutes", F.col("seconds") / 60.0)

@@ -59,3 +59,21 @@ def sequence_number(df: DataFrame, group_col: str, order_col: str, bucket_width:
     return inner.join(offsets, [group_col, "__b"]).withColumn(
         out_col, (F.col("__before") + F.col("__i")).cast("long")
     ).drop("__b", "__i", "__before")
+
+
+def restore_line_order(df: DataFrame) -> DataFrame:
+    """Rows in file order: by file, then position inside the file.
+
+    Landed line tables order by ``(file_name, byte_offset)``; raw text scans
+    (see :func:`loglens.sources.text.scan_log_lines`) by ``(file_name,
+    block_start, line_id)``.  The global sort range-partitions on the key, so
+    one large file is spread over many tasks whose outputs follow each other.
+    """
+    if {"block_start", "line_id"} <= set(df.columns):
+        keys = ["file_name", "block_start", "line_id"]
+    else:
+        keys = ["file_name", "byte_offset"]
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"restore_line_order needs the line position columns, missing {missing}")
+    return df.orderBy(*keys)
