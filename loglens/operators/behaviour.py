@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.operators.access_log import parse_combined_log, timed_valid_lines, with_request_time
+from loglens.operators.access_log import (
+    filter_pages,
+    filter_valid_requests,
+    parse_combined_log,
+    timed_valid_lines,
+    with_request_time,
+)
 from loglens.operators.lines import distinct_lines
 
 # An hour is anomalous when its views lie this many standard deviations from the prediction.
@@ -86,3 +92,31 @@ def crawler_client_detection(lines: DataFrame) -> DataFrame:
         .when((F.col("requests_per_active_hour") >= 30) & (F.col("static_share") < 0.05), F.lit("rate"))
     )
     return feats.withColumn("crawler_reason", reason).withColumn("is_crawler", F.col("crawler_reason").isNotNull())
+
+
+def crawler_traffic_share(lines: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per day and tracked page: valid views, views from crawler addresses and their share.
+
+    Crawlers are the addresses :func:`crawler_client_detection` flags.  Views
+    are first counted per day, page and address (a busy crawler collapses
+    inside each map task), then joined with the crawler list on the address.
+    The join carries no broadcast hint: the crawler list grows with the data,
+    so adaptive execution broadcasts it only when its measured size is small.
+    """
+    crawlers = crawler_client_detection(lines).filter(F.col("is_crawler")).select(
+        "remote_addr", F.lit(True).alias("crawler")
+    )
+    parsed = with_request_time(filter_pages(filter_valid_requests(parse_combined_log(lines)), pages))
+    rows = distinct_lines(
+        parsed.filter(F.col("request_ts").isNotNull()).select("file_name", "byte_offset", "day", "request",
+                                                               "remote_addr")
+    )
+    per_ip = rows.groupBy("day", "request", "remote_addr").agg(F.count(F.lit(1)).alias("n"))
+    tagged = per_ip.join(crawlers, "remote_addr", "left")
+    is_crawler = F.coalesce(F.col("crawler"), F.lit(False))
+    out = tagged.groupBy("day", "request").agg(
+        F.sum("n").cast("long").alias("views"),
+        F.coalesce(F.sum(F.when(is_crawler, F.col("n"))), F.lit(0)).cast("long").alias("crawler_views"),
+        F.count_if(is_crawler).alias("crawler_clients"),
+    )
+    return out.withColumn("crawler_share", F.col("crawler_views") / F.col("views"))

@@ -72,3 +72,55 @@ def session_summary_per_day(sessions: DataFrame) -> DataFrame:
         F.avg(length).alias("avg_seconds"),
         F.avg("requests").alias("avg_requests"),
     )
+
+
+# Requests are ordered inside buckets of this many seconds when pairing each
+# request with the one before it; the carry across buckets handles one row per bucket.
+PAIR_BUCKET_SECONDS = 300
+
+
+def session_page_pairs(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                       bucket_seconds: int = PAIR_BUCKET_SECONDS) -> DataFrame:
+    """Consecutive request pairs inside visitor sessions: ``from_page, to_page, transitions, visitors``.
+
+    A visitor's valid, timed requests are ordered by time, then file and
+    offset (so equal times keep file order).  Each request is paired with the
+    previous one when at most ``gap_seconds`` separate them, that is, when
+    both belong to the same session; a reload of the same path is a pair too.
+
+    The previous request is found inside ``(visitor, bucket)`` groups; the
+    first request of a bucket takes the last request of the visitor's
+    previous active bucket from a one-row-per-bucket table.  A crawler that
+    sends a third of all traffic is therefore spread over its active
+    buckets, and the pair counts are pre-aggregated per visitor map-side.
+    """
+    order = ["t", "file_name", "byte_offset"]
+    rows = timed_valid_lines(lines, *VISITOR, "request").select(
+        *VISITOR, "request", "file_name", "byte_offset", F.unix_seconds("request_ts").alias("t")
+    ).withColumn("bucket", F.floor(F.col("t") / bucket_seconds))
+    inside = Window.partitionBy(*VISITOR, "bucket").orderBy(*order)
+    local = rows.select(
+        *VISITOR, "bucket", "request", *order,
+        F.lag("request").over(inside).alias("prev"), F.lag("t").over(inside).alias("prev_t"),
+        F.lead("t").over(inside).isNull().alias("is_last"),
+    )
+    within = local.filter(F.col("prev_t").isNotNull()).select(
+        *VISITOR, F.col("prev").alias("from_page"), F.col("request").alias("to_page"),
+        (F.col("t") - F.col("prev_t")).alias("gap"),
+    )
+    # The first and last request of every active bucket, at most two rows per
+    # bucket: ordered per visitor, a bucket's first request follows the last
+    # request of the visitor's previous active bucket.
+    edges = local.filter(F.col("prev_t").isNull() | F.col("is_last"))
+    across = Window.partitionBy(*VISITOR).orderBy("bucket", *order)
+    across_buckets = edges.select(
+        *VISITOR, F.col("prev_t").isNull().alias("is_first"),
+        F.lag("request").over(across).alias("from_page"), F.col("request").alias("to_page"),
+        (F.col("t") - F.lag("t").over(across)).alias("gap"),
+    ).filter(F.col("is_first")).drop("is_first")
+    moves = within.unionByName(across_buckets)
+    moves = moves.filter(F.col("gap").isNotNull() & (F.col("gap") <= gap_seconds))
+    per_visitor = moves.groupBy("from_page", "to_page", *VISITOR).agg(F.count(F.lit(1)).alias("n"))
+    return per_visitor.groupBy("from_page", "to_page").agg(
+        F.sum("n").cast("long").alias("transitions"), F.count(F.lit(1)).alias("visitors")
+    )

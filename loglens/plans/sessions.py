@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.operators import behaviour as BH
 from loglens.operators import sessions as SE
 from loglens.session import use_wall_clock
-from loglens.sources.tables import read_lines
+from loglens.sources.tables import read_lines, read_table
 
 
 def _access(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -31,3 +31,14 @@ def traffic_anomaly_hours(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def crawler_client_detection(spark: SparkSession, base_dir: str) -> DataFrame:
     return BH.crawler_client_detection(_access(spark, base_dir))
+
+
+def session_page_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often visitors go from one path to another within a session, and how many visitors do."""
+    return SE.session_page_pairs(_access(spark, base_dir))
+
+
+def crawler_traffic_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each tracked page's daily valid views sent by addresses classified as crawlers."""
+    lines = _access(spark, base_dir)
+    return BH.crawler_traffic_share(lines, read_table(spark, base_dir, "tracked_pages"))
