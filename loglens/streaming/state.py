@@ -3,7 +3,11 @@
 ``LineStore``: the distinct lines seen so far, one folder per micro-batch
 (``batch=<id>``).  A batch keeps only lines whose key no earlier batch
 stored, then overwrites its own folder; replaying a batch id therefore
-rewrites the same rows and never duplicates them.
+rewrites the same rows and never duplicates them.  Every stored line carries
+a key bucket (a hash of its file name into a fixed number of buckets) and
+each batch's files are clustered by it, so the check against earlier
+batches reads only the buckets the new batch touches: Parquet row-group
+statistics skip the rest as the store grows.
 
 ``Snapshots``: a small aggregate table (per page, hour, window...) stored as
 one full version per batch (``v=<id>``).  A batch reads the latest earlier
@@ -16,7 +20,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.sources.tables import LINE_KEY
@@ -29,29 +33,44 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+# Number of key buckets of a line store; the bucket list of one batch is at most this long.
+KEY_BUCKETS = 1024
+
+
+def key_bucket(file_name: Column, buckets: int = KEY_BUCKETS) -> Column:
+    """A stable bucket in ``[0, buckets)`` for a landed file name."""
+    return F.pmod(F.xxhash64(file_name), F.lit(buckets)).cast("int")
+
+
 class LineStore:
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = tuple(LINE_KEY)):
         self.spark = spark
         self.path = path
         self.key = list(key)
 
-    def earlier(self, batch_id: int) -> DataFrame | None:
+    def earlier(self, batch_id: int, buckets: Sequence[int] | None = None) -> DataFrame | None:
+        """Rows stored by batches before ``batch_id``, optionally only from the given key buckets."""
         if not _exists(self.spark, self.path):
             return None
-        return self.spark.read.parquet(self.path).filter(F.col("batch") < batch_id)
+        seen = self.spark.read.parquet(self.path).filter(F.col("batch") < batch_id)
+        if buckets is not None:
+            seen = seen.filter(F.col("kb").isin(list(buckets)))
+        return seen
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows whose key is new; return them (read back from storage)."""
-        fresh = rows.dropDuplicates(self.key)
-        seen = self.earlier(batch_id)
-        if seen is not None:
+        fresh = rows.dropDuplicates(self.key).withColumn("kb", key_bucket(F.col("file_name")))
+        if _exists(self.spark, self.path):
+            # At most KEY_BUCKETS small integers reach the driver.
+            touched = [r.kb for r in rows.select(key_bucket(F.col("file_name")).alias("kb")).distinct().collect()]
+            seen = self.earlier(batch_id, touched)
             fresh = fresh.join(seen.select(*self.key), self.key, "left_anti")
         target = os.path.join(self.path, f"batch={batch_id}")
-        fresh.write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target)
+        fresh.sortWithinPartitions("kb", *self.key).write.mode("overwrite").parquet(target)
+        return self.spark.read.parquet(target).drop("kb")
 
     def all(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("batch")
+        return self.spark.read.parquet(self.path).drop("batch", "kb")
 
 
 class Snapshots:
