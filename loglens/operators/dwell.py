@@ -166,15 +166,19 @@ def classify(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str | Column | No
     )
 
 
-def accepted_observations(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str | None = None) -> DataFrame:
+def accepted_observations(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str | None = None,
+                          named_dates: DataFrame | None = None) -> DataFrame:
     """Distinct accepted lines as ``date, subject, position, slot, epoch``.
 
     Without ``date``: every date the files name, each line under its own date.
+    ``named_dates`` (one ``date`` column) replaces the dates named by the
+    files of ``lines``, for callers that pass only part of the lines.
     """
     c = classify(lines, cuts, date).filter(F.col("reject_reason").isNull())
     rows = distinct_lines(c.select("file_name", "byte_offset", "date", "subject", "position", "slot", "epoch"))
     if date is None:
-        rows = rows.join(F.broadcast(file_dates(lines)), "date", "left_semi")
+        named = file_dates(lines) if named_dates is None else named_dates.select("date")
+        rows = rows.join(F.broadcast(named), "date", "left_semi")
     return rows
 
 
@@ -235,9 +239,25 @@ def dwell_seconds(gaps: DataFrame) -> DataFrame:
     )
 
 
-def dwell_time(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str | None = None) -> DataFrame:
+def dwell_time(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str | None = None,
+               named_dates: DataFrame | None = None) -> DataFrame:
     """Dwell per date, subject, position and slot (one date, or every date the files name)."""
-    return dwell_seconds(observation_gaps(dedupe_observations(accepted_observations(lines, cuts, date)), cuts))
+    obs = accepted_observations(lines, cuts, date, named_dates)
+    return dwell_seconds(observation_gaps(dedupe_observations(obs), cuts))
+
+
+def observation_date(lines: DataFrame) -> Column:
+    """The ``yyyy-MM-dd`` prefix of each feed line's time, the only date its dwell can count for.
+
+    Null when the line has no date-shaped time (such lines never count).
+    Computed from the raw line, so it can be stored beside it.
+    """
+    fields = FD.feed_fields(F.col("value"))
+    base = F.regexp_extract(F.col("file_name"), r"([^/]*)$", 1)
+    time = F.when(base.startswith("POS"), F.get(fields, FD.FEED_LAYOUTS["POS"][2])).otherwise(
+        F.get(fields, FD.FEED_LAYOUTS["NET"][2]))
+    day = F.substr(time, F.lit(1), F.lit(10))
+    return F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), day)
 
 
 def reject_counts_all_dates(lines: DataFrame, cuts: str = DEFAULT_CUTS) -> DataFrame:

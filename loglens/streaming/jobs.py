@@ -186,9 +186,13 @@ def touched_dates(lines: DataFrame) -> DataFrame:
 
 
 def replace_dwell_dates(spark: SparkSession, all_lines: DataFrame, dates: DataFrame, table: str,
-                        cuts: str = DW.DEFAULT_CUTS) -> None:
-    """Recompute the dwell rows of ``dates`` from ``all_lines`` and replace those date partitions."""
-    dwell = DW.dwell_time(all_lines, cuts).join(F.broadcast(dates), "date", "left_semi")
+                        cuts: str = DW.DEFAULT_CUTS, named_dates: DataFrame | None = None) -> None:
+    """Recompute the dwell rows of ``dates`` from ``all_lines`` and replace those date partitions.
+
+    ``all_lines`` may be cut down to the lines whose time falls on ``dates``
+    when ``named_dates`` gives the dates named by all files so far.
+    """
+    dwell = DW.dwell_time(all_lines, cuts, named_dates=named_dates).join(F.broadcast(dates), "date", "left_semi")
     (dwell.select("date", "subject", "position", "slot", "seconds", "minutes")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table))
 
@@ -207,14 +211,27 @@ def stream_dwell_time(spark: SparkSession, source: DataFrame, state: str, checkp
     Each batch stores its new lines and recomputes the dates its files name,
     and the day before each, from all lines so far; those date partitions of
     the dwell table are replaced.  Other dates stay as they are.
+
+    A date's dwell depends only on lines whose time falls on that date, so
+    lines are stored partitioned by that date and a batch reads only the
+    dates it recomputes.  The dates named by the files so far (which decide
+    what dates are reported at all) are kept in a small versioned table.
     """
-    store = LineStore(spark, os.path.join(state, "lines"))
+    store = LineStore(spark, os.path.join(state, "lines"), partition_by=["obs_date"])
+    named = Snapshots(spark, os.path.join(state, "named_dates"), ["date"], ["lines"])
     table = os.path.join(state, "dwell")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         DW.require_known_feeds(batch)
-        new = store.add(batch.select("file_name", "byte_offset", "value"), batch_id)
-        replace_dwell_dates(spark, store.all(), touched_dates(new), table, cuts)
+        rows = batch.select("file_name", "byte_offset", "value", DW.observation_date(batch).alias("obs_date"))
+        new = store.add(rows, batch_id)
+        named.add(new.select(DW.file_date(F.col("file_name")).alias("date")).filter(F.col("date").isNotNull())
+                  .groupBy("date").agg(F.count(F.lit(1)).alias("lines")), batch_id)
+        touched = touched_dates(new)
+        # Dates come from file names and the calendar: a few per batch.
+        days = [r.date for r in touched.collect()]
+        lines = store.all().filter(F.col("obs_date").isin(days)).drop("obs_date")
+        replace_dwell_dates(spark, lines, touched, table, cuts, named_dates=named.current())
 
     run_stream(source, checkpoint, handle)
     return read_dwell_table(spark, table)

@@ -43,16 +43,31 @@ def key_bucket(file_name: Column, buckets: int = KEY_BUCKETS) -> Column:
 
 
 class LineStore:
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = tuple(LINE_KEY)):
+    """Distinct lines by key, one folder per batch; ``partition_by`` adds text partition columns.
+
+    Partition columns let readers prune whole folders (for example lines by
+    observation date); they are read back as text whatever their values look
+    like.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = tuple(LINE_KEY),
+                 partition_by: Sequence[str] = ()):
         self.spark = spark
         self.path = path
         self.key = list(key)
+        self.partition_by = list(partition_by)
+
+    def _read(self, path: str) -> DataFrame:
+        df = self.spark.read.parquet(path)
+        for c in self.partition_by:
+            df = df.withColumn(c, F.col(c).cast("string"))
+        return df
 
     def earlier(self, batch_id: int, buckets: Sequence[int] | None = None) -> DataFrame | None:
         """Rows stored by batches before ``batch_id``, optionally only from the given key buckets."""
         if not _exists(self.spark, self.path):
             return None
-        seen = self.spark.read.parquet(self.path).filter(F.col("batch") < batch_id)
+        seen = self._read(self.path).filter(F.col("batch") < batch_id)
         if buckets is not None:
             seen = seen.filter(F.col("kb").isin(list(buckets)))
         return seen
@@ -66,11 +81,14 @@ class LineStore:
             seen = self.earlier(batch_id, touched)
             fresh = fresh.join(seen.select(*self.key), self.key, "left_anti")
         target = os.path.join(self.path, f"batch={batch_id}")
-        fresh.sortWithinPartitions("kb", *self.key).write.mode("overwrite").parquet(target)
-        return self.spark.read.parquet(target).drop("kb")
+        out = fresh.sortWithinPartitions(*self.partition_by, "kb", *self.key).write.mode("overwrite")
+        if self.partition_by:
+            out = out.partitionBy(*self.partition_by)
+        out.parquet(target)
+        return self._read(target).drop("kb")
 
     def all(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).drop("batch", "kb")
+        return self._read(self.path).drop("batch", "kb")
 
 
 class Snapshots:

@@ -108,3 +108,42 @@ def test_dwell_replay_matches_stepwise(spark, scratch):
     replayed = {tuple(r) for r in INC.replayed_dwell(lines).select(
         "date", "subject", "position", "slot", "seconds", "minutes").collect()}
     assert stepwise == replayed
+
+
+def land_feed(spark, folder, name, rows):
+    """Land one parquet file of feed lines in ``folder/feed_lines.parquet``."""
+    target = os.path.join(folder, "feed_lines.parquet")
+    os.makedirs(target, exist_ok=True)
+    src = os.path.join(folder, "_tmp_" + name)
+    spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(src)
+    part = [p for p in os.listdir(src) if p.endswith(".parquet")][0]
+    os.rename(os.path.join(src, part), os.path.join(target, name + ".parquet"))
+
+
+def test_stream_dwell_over_many_batches_and_a_restart(spark, scratch):
+    from loglens.operators import dwell as DW
+
+    def feed(file_day, obs_day, clock, subject, pos, offset):
+        at = dt.datetime(2026, 3, file_day + 1, 0, 10)
+        return (f"POS_202603{file_day:02d}_n0.txt", offset,
+                f"{subject}\tx\tx\t{pos}\t2026-03-{obs_day:02d} {clock}", at)
+
+    landings = [
+        [feed(5, 5, "10:00:00", "s1", "A", 0), feed(5, 5, "10:20:00", "s1", "B", 100)],
+        [feed(6, 6, "10:00:00", "s1", "A", 0), feed(6, 5, "23:30:00", "s2", "C", 100),  # previous-day time
+         feed(6, 6, "10:30:00", "s1", "B", 200)],
+        [feed(5, 5, "10:00:00", "s1", "A", 0), feed(5, 5, "10:40:00", "s1", "C", 200)],  # redelivery plus a new line
+        [feed(7, 7, "09:00:00", "s3", "A", 0), feed(7, 7, "bad time", "s3", "B", 100), feed(7, 7, "09:45:00", "s3", "C", 300),
+         ("POS_20260307_n0.txt", 200, "short\tline", dt.datetime(2026, 3, 8))],
+    ]
+    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+    for i, rows in enumerate(landings[:2]):
+        land_feed(spark, scratch, f"landing{i}", rows)
+    SJ.stream_dwell_time(spark, stream_lines(spark, scratch, "feed_lines", max_files=1), state, ckpt)
+    for i, rows in enumerate(landings[2:], start=2):
+        land_feed(spark, scratch, f"landing{i}", rows)
+    got = SJ.stream_dwell_time(spark, stream_lines(spark, scratch, "feed_lines", max_files=1), state, ckpt)
+    all_lines = spark.createDataFrame([r for rows in landings for r in rows], LINE_SCHEMA)
+    expected = DW.dwell_time(all_lines).select("date", "subject", "position", "slot", "seconds", "minutes")
+    assert {tuple(r) for r in got.collect()} == {tuple(r) for r in expected.collect()}
+    assert {r.date for r in got.collect()} == {"2026-03-05", "2026-03-06", "2026-03-07"}
