@@ -4,62 +4,95 @@ A visitor is the pair (client address, user-agent prefix).  One crawler can
 send a large share of all requests as a single visitor, so no step orders a
 visitor's whole history in one task:
 
-1. Requests are pre-aggregated per visitor, second and path (map-side).
-2. Per visitor and second, the previous active second is found inside hour
-   buckets (at most 3,600 rows each); the first second of a bucket takes the
-   last second of the visitor's previous active bucket from a
-   one-row-per-bucket summary.
-3. Session starts (gap above the limit, or first request) are carried
-   forward the same way, giving every second its session start.
-4. Sessions are plain aggregations keyed by (visitor, session start).
+1. Inside ``(visitor, time bucket)`` groups, each distinct line gets the
+   previous line's time (a session starts after a gap above the limit) and
+   the latest session start so far in its bucket.
+2. Only the first and last line of every bucket go on to a per-visitor
+   window (two rows per active bucket): it decides whether a bucket's first
+   line starts a session and which session is open when each bucket begins.
+3. That one-row-per-bucket table is joined back on ``(visitor, bucket)``,
+   the partitioning the lines already have, and sessions are aggregations
+   keyed by ``(visitor, session start)``, pre-aggregated per path.
+
+Both uses of the bucket window need the same columns, so the parsed,
+de-duplicated lines are shuffled once and the exchange is reused.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.access_log import timed_valid_lines
-from loglens.operators.ordered import carry_forward_max
 
 SESSION_GAP_SECONDS = 1800
-BUCKET_SECONDS = 3600
+BUCKET_SECONDS = 300
 VISITOR = ["remote_addr", "http_user_agent"]
+# A total order of a visitor's lines.  Within one second any order gives the same
+# sessions; putting the path in it means the bucket window and the edge window
+# read the same columns, so the lines are shuffled once for both.
+LINE_ORDER = ("t", "request", "file_name", "byte_offset")
 
 
-def _previous_second(per_sec: DataFrame) -> DataFrame:
-    inside = Window.partitionBy(*VISITOR, "bucket").orderBy("t")
-    local = per_sec.withColumn("prev_local", F.lag("t").over(inside))
-    summary = per_sec.groupBy(*VISITOR, "bucket").agg(F.max("t").alias("bmax"))
-    before = Window.partitionBy(*VISITOR).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = summary.withColumn("prev_bucket", F.max("bmax").over(before)).drop("bmax")
-    return local.join(carried, [*VISITOR, "bucket"], "left").withColumn(
-        "prev", F.coalesce(F.col("prev_local"), F.col("prev_bucket"))
-    ).drop("prev_local", "prev_bucket")
+def session_starts(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS,
+                   order: Sequence[str] = LINE_ORDER) -> DataFrame:
+    """Add ``start_t``, the epoch second its session started, to rows with ``VISITOR`` and ``t``.
+
+    ``order`` starts with ``t`` and must be unique per visitor; equal times
+    share a session.
+    """
+    order = list(order)
+    # ``t`` is never null; the coalesce only tells the optimizer so.  Otherwise
+    # the join below infers a not-null filter on the bucket that lands below
+    # the bucket window on one side and above it on the other, and the two
+    # sides would no longer share the window's shuffle.
+    bucket = F.coalesce(F.floor(F.col("t") / bucket_seconds), F.lit(0))
+    rows = rows.withColumn("bucket", bucket)
+    inside = Window.partitionBy(*VISITOR, "bucket").orderBy(*order)
+    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = rows.select(
+        "*", F.lag("t").over(inside).alias("prev_t"), F.lead("t").over(inside).isNull().alias("is_last")
+    )
+    opens = F.col("prev_t").isNotNull() & ((F.col("t") - F.col("prev_t")) > gap_seconds)
+    local = local.withColumn("local_start", F.max(F.when(opens, F.col("t"))).over(so_far))
+
+    across = Window.partitionBy(*VISITOR).orderBy("bucket", *order)
+    edges = local.filter(F.col("prev_t").isNull() | F.col("is_last")).select(
+        *VISITOR, "bucket", *order, "local_start", F.col("prev_t").isNull().alias("is_first"),
+        F.lag("t").over(across).alias("prev_edge_t"),
+    )
+    first_opens = F.col("is_first") & (
+        F.col("prev_edge_t").isNull() | ((F.col("t") - F.col("prev_edge_t")) > gap_seconds)
+    )
+    latest = F.greatest(F.when(first_opens, F.col("t")), F.col("local_start"))
+    carried = edges.withColumn(
+        "open_start", F.max(latest).over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ).filter(F.col("is_first")).select(*VISITOR, "bucket", "open_start")
+    return local.join(carried, [*VISITOR, "bucket"]).withColumn(
+        "start_t", F.coalesce(F.col("local_start"), F.col("open_start"))
+    ).drop("bucket", "prev_t", "is_last", "local_start", "open_start")
+
+
+def visitor_lines(lines: DataFrame) -> DataFrame:
+    """Distinct valid, timed requests as ``VISITOR, request, file_name, byte_offset, t`` (epoch seconds)."""
+    return timed_valid_lines(lines, *VISITOR, "request").select(
+        *VISITOR, "request", "file_name", "byte_offset", F.unix_seconds("request_ts").alias("t")
+    )
 
 
 def visitor_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session: visitor, first and last request time, requests and distinct paths."""
-    rows = timed_valid_lines(lines, "remote_addr", "http_user_agent", "request")
-    per_req = rows.groupBy(*VISITOR, "request_ts", "request").agg(F.count(F.lit(1)).alias("n"))
-    per_sec = (
-        per_req.groupBy(*VISITOR, "request_ts").agg(F.sum("n").alias("n"))
-        .withColumn("t", F.unix_seconds("request_ts"))
-        .withColumn("bucket", F.floor(F.col("t") / BUCKET_SECONDS))
-    )
-    with_prev = _previous_second(per_sec)
-    starts = with_prev.withColumn(
-        "is_start", F.col("prev").isNull() | ((F.col("t") - F.col("prev")) > gap_seconds)
+    assigned = session_starts(visitor_lines(lines), gap_seconds)
+    per_path = assigned.groupBy(*VISITOR, "start_t", "request").agg(
+        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n")
     )
-    assigned = carry_forward_max(
-        starts, VISITOR, F.col("bucket"), "t", F.when(F.col("is_start"), F.col("t")), "start_t"
-    ).select(*VISITOR, "request_ts", "start_t")
-    joined = per_req.join(assigned, [*VISITOR, "request_ts"])
-    return joined.groupBy(*VISITOR, "start_t").agg(
-        F.min("request_ts").alias("session_start"),
-        F.max("request_ts").alias("session_end"),
+    return per_path.groupBy(*VISITOR, "start_t").agg(
+        F.timestamp_seconds(F.min("first_t")).alias("session_start"),
+        F.timestamp_seconds(F.max("last_t")).alias("session_end"),
         F.sum("n").cast("long").alias("requests"),
-        F.count_distinct("request").alias("pages"),
+        F.count(F.lit(1)).alias("pages"),
     ).drop("start_t")
 
 
