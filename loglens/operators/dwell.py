@@ -261,29 +261,32 @@ def observation_date(lines: DataFrame) -> Column:
 
 
 def reject_counts_all_dates(lines: DataFrame, cuts: str = DEFAULT_CUTS) -> DataFrame:
-    """Lines per date and reason, classifying the whole table once per file date.
+    """Lines per date and reason, classifying the whole table once.
 
     A line fails the date check for every date but its own, so per date D:
     malformed lines are the global malformed count; lines checked against
     their own date D keep their own reason; every other well-formed line is
-    ``out_of_range`` for D.  Computed from one classification pass plus
-    global counts, without pairing lines with dates.
+    ``out_of_range`` for D.  One aggregation per line date (malformed lines
+    have none) gives both the per-date counts and, summed, the global ones,
+    without pairing lines with dates.
     """
     c = distinct_lines(classify(lines, cuts).select("file_name", "byte_offset", "date", "reject_reason"))
-    dates = F.broadcast(file_dates(lines))
-    own = c.join(dates, "date", "inner").groupBy("date").agg(
+    by_date = c.groupBy("date").agg(
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
         F.count_if(F.col("reject_reason") == "bad_time").alias("bad_time"),
         F.count_if(F.col("reject_reason") == "out_of_range").alias("late_hour"),
+        F.count_if(F.col("reject_reason") == "malformed").alias("malformed_here"),
         F.count(F.lit(1)).alias("own_lines"),
     )
-    totals = c.agg(
-        F.count_if(F.col("reject_reason") == "malformed").alias("malformed"),
-        F.count_if(F.col("reject_reason").isNull() | (F.col("reject_reason") != "malformed")).alias("formed"),
+    # Scalar subqueries over the small per-date table; Spark shares its exchange with the main branch.
+    malformed = by_date.select(F.coalesce(F.sum("malformed_here"), F.lit(0))).scalar()
+    formed = by_date.select(F.coalesce(F.sum(F.col("own_lines") - F.col("malformed_here")), F.lit(0))).scalar()
+    dates = F.broadcast(file_dates(lines))
+    per_date = dates.join(by_date.filter(F.col("date").isNotNull()), "date", "left").na.fill(
+        0, ["accepted", "bad_time", "late_hour", "own_lines"]
     )
-    per_date = dates.join(own, "date", "left").na.fill(0, ["accepted", "bad_time", "late_hour", "own_lines"])
-    per_date = per_date.withColumn("malformed", totals.select("malformed").scalar()).withColumn(
-        "out_of_range", totals.select("formed").scalar() - F.col("own_lines") + F.col("late_hour")
+    per_date = per_date.withColumn("malformed", malformed).withColumn(
+        "out_of_range", formed - F.col("own_lines") + F.col("late_hour")
     )
     long = per_date.select(
         "date",
