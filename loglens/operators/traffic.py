@@ -42,19 +42,19 @@ def cumulative_unique_ips(lines: DataFrame, pages: DataFrame) -> DataFrame:
     """Distinct addresses over each tracked page and every page sorting before it.
 
     An address is counted once, on the first page (in byte order) it visited;
-    a running sum over pages then gives the accumulated count.  The running
-    window holds one row per tracked page with traffic, bounded by the
-    allowlist, while the per-address work stays a distributed aggregation.
+    a running sum over pages then gives the accumulated count.  The first
+    page comes from a window over each address's distinct pages (at most the
+    allowlist's length, however busy the address), so every page with
+    traffic keeps its row and the lines are read once.  The running window
+    holds one row per tracked page with traffic, bounded by the allowlist.
     """
     pairs = valid_page_lines(lines, pages, "remote_addr").select("request", "remote_addr").distinct()
-    first_page = pairs.groupBy("remote_addr").agg(F.min("request").alias("first_page"))
-    newcomers = first_page.groupBy("first_page").agg(F.count(F.lit(1)).alias("new_ips"))
-    seen = pairs.select("request").distinct()
-    per_page = seen.join(newcomers, seen["request"] == newcomers["first_page"], "left")
-    running = Window.orderBy("request").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return per_page.select(
-        "request", F.sum(F.coalesce(F.col("new_ips"), F.lit(0))).over(running).cast("long").alias("unique_ips")
+    first = F.min("request").over(Window.partitionBy("remote_addr"))
+    per_page = pairs.withColumn("first_page", first).groupBy("request").agg(
+        F.count_if(F.col("request") == F.col("first_page")).alias("new_ips")
     )
+    running = Window.orderBy("request").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_page.select("request", F.sum("new_ips").over(running).cast("long").alias("unique_ips"))
 
 
 def hourly_views(lines: DataFrame) -> DataFrame:
