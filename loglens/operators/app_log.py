@@ -151,3 +151,45 @@ def message_templates(lines: DataFrame) -> DataFrame:
         F.count_distinct("service").alias("services"),
         F.min("message").alias("example"),
     )
+
+
+# Error bursts: records of an ERROR or FATAL level counted per service in windows of this length.
+BURST_WINDOW_SECONDS = 600
+BURST_MIN_ERRORS = 5
+
+
+def error_records(lines: DataFrame, window_seconds: int = BURST_WINDOW_SECONDS) -> DataFrame:
+    """Record lines with ``service``, ``is_error`` and the start of their window (``window_s``, epoch seconds).
+
+    A record line starts with a valid ``yyyy-MM-dd HH:mm:ss`` time followed
+    by a comma; its level is the first non-empty token after the time token.
+    Keeps ``file_name``, ``byte_offset`` and ``arrived_at``; not de-duplicated.
+    """
+    v = F.col("value")
+    ok = AP.valid_record_time(F.substr(v, F.lit(1), F.lit(19))) & (F.substr(v, F.lit(20), F.lit(1)) == ",")
+    level = AP.first_nonempty_after(AP.app_tokens(v), 1)
+    t = F.unix_seconds(F.try_to_timestamp(F.substr(v, F.lit(1), F.lit(19)), F.lit("yyyy-MM-dd HH:mm:ss")))
+    return lines.filter(ok).select(
+        "file_name", "byte_offset", "arrived_at",
+        AP.service_of(F.col("file_name")).alias("service"),
+        F.upper(level).isin(*AP.ERROR_LEVELS).alias("is_error"),
+        (F.floor(t / window_seconds) * window_seconds).alias("window_s"),
+    )
+
+
+def error_bursts(lines: DataFrame, window_seconds: int = BURST_WINDOW_SECONDS,
+                 min_errors: int = BURST_MIN_ERRORS) -> DataFrame:
+    """Service and window pairs with at least ``min_errors`` distinct error records, over the whole log.
+
+    The batch counterpart of the streaming alerts, without an arrival
+    cut-off: every record counts.  Two-phase counts per (service, window).
+    """
+    rows = distinct_lines(
+        error_records(lines, window_seconds).filter(F.col("is_error")).select("file_name", "byte_offset", "service",
+                                                                             "window_s")
+    )
+    counts = rows.groupBy("service", "window_s").agg(F.count(F.lit(1)).alias("errors"))
+    return counts.filter(F.col("errors") >= min_errors).select(
+        "service", F.timestamp_seconds("window_s").alias("window_start"),
+        F.timestamp_seconds(F.col("window_s") + window_seconds).alias("window_end"), "errors",
+    )

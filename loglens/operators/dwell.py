@@ -348,3 +348,27 @@ def subject_home_positions(dwell: DataFrame, top: int = 3) -> DataFrame:
     ranked = per_pos.withColumn("share", F.col("seconds") / F.sum("seconds").over(w_total))
     w = Window.partitionBy("subject", "slot").orderBy(F.desc("seconds"), F.asc("position"))
     return ranked.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= top)
+
+
+def hourly_occupancy(gaps: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) -> DataFrame:
+    """Per date, position and hour of day: subjects present and seconds spent, from kept gaps.
+
+    Each kept gap is credited to its position as in :func:`dwell_seconds`,
+    then split at the hour boundary it crosses: a kept gap is shorter than
+    an hour, so it touches at most two hours.  Gaps never leave their slot,
+    so every hour lies within the observation's date.
+    """
+    hour_start = F.floor(F.col("epoch") / 3600) * 3600
+    boundary = hour_start + 3600
+    pieces = F.array(
+        F.struct(hour_start.alias("h"), (F.least(F.col("next_epoch"), boundary) - F.col("epoch")).alias("s")),
+        F.struct(boundary.alias("h"), (F.col("next_epoch") - boundary).alias("s")),
+    )
+    split = drop_long_gaps(gaps, max_gap_minutes).select("date", "subject", "position", F.inline(pieces))
+    split = split.filter(F.col("s") > 0).withColumn(
+        "hour", ((F.col("h") - FD.midnight_epoch(F.col("date"))) / 3600).cast("int")
+    )
+    per_subject = split.groupBy("date", "position", "hour", "subject").agg(F.sum("s").alias("s"))
+    return per_subject.groupBy("date", "position", "hour").agg(
+        F.count(F.lit(1)).alias("subjects"), F.sum("s").cast("long").alias("seconds")
+    )

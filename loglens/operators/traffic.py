@@ -180,3 +180,28 @@ def not_found_paths(lines: DataFrame) -> DataFrame:
     return rows.groupBy("request").agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("remote_addr").alias("unique_ips")
     )
+
+
+def referrer_domain_trend(lines: DataFrame) -> DataFrame:
+    """Valid views per referring domain and day, with the previous day's views and the change.
+
+    A domain that sent views one day and none the next gets a row for that
+    next day with zero views, as long as the log covers the day, so lost
+    inbound links show up as drops.  Counts are aggregated per day and
+    domain first; the day-over-day step is a join of that small table with
+    itself shifted by a day, so a domain sending most traffic (such as
+    direct visits, ``"-"``) is never handled row by row.
+    """
+    rows = timed_valid_lines(lines, "http_referer")
+    counts = rows.groupBy(
+        "day", A.referrer_domain(F.col("http_referer")).alias("referrer_domain")
+    ).agg(F.count(F.lit(1)).alias("views"))
+    shifted = counts.select(
+        F.date_format(F.date_add(F.to_date("day"), 1), "yyyy-MM-dd").alias("day"), "referrer_domain",
+        F.col("views").alias("previous_day_views"),
+    )
+    # The days the log covers: one row per calendar day.
+    covered = F.broadcast(counts.select("day").distinct())
+    both = counts.join(shifted, ["day", "referrer_domain"], "full").join(covered, "day", "left_semi")
+    both = both.na.fill(0, ["views", "previous_day_views"])
+    return both.withColumn("change", F.col("views") - F.col("previous_day_views"))

@@ -114,3 +114,11 @@ def new_vs_returning_ips(spark: SparkSession, base_dir: str) -> DataFrame:
 def not_found_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     use_wall_clock(spark)
     return T.not_found_paths(read_lines(spark, base_dir, "access_log"))
+
+
+def referrer_domain_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid views per referring domain and day against the previous day, drops to zero included."""
+    use_wall_clock(spark)
+    return T.referrer_domain_trend(read_lines(spark, base_dir, "access_log")).select(
+        "day", "referrer_domain", "views", "previous_day_views", "change"
+    )

@@ -21,8 +21,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.functions import applog as AP
 from loglens.operators import access_log as AL
+from loglens.operators import app_log as AO
 from loglens.operators import dwell as DW
 from loglens.operators.joins import keep_keys
 from loglens.session import use_wall_clock
@@ -125,19 +125,6 @@ def closed_hours(spark: SparkSession, state: str, delay_seconds: int = HOUR_CLOS
     return counts.filter(end <= now)
 
 
-def _error_records(lines: DataFrame) -> DataFrame:
-    v = F.col("value")
-    ok = AP.valid_record_time(F.substr(v, F.lit(1), F.lit(19))) & (F.substr(v, F.lit(20), F.lit(1)) == ",")
-    level = AP.first_nonempty_after(AP.app_tokens(v), 1)
-    t = F.unix_seconds(F.try_to_timestamp(F.substr(v, F.lit(1), F.lit(19)), F.lit("yyyy-MM-dd HH:mm:ss")))
-    return lines.filter(ok).select(
-        "file_name", "byte_offset", "arrived_at",
-        AP.service_of(F.col("file_name")).alias("service"),
-        F.upper(level).isin(*AP.ERROR_LEVELS).alias("is_error"),
-        (F.floor(t / ALERT_WINDOW_SECONDS) * ALERT_WINDOW_SECONDS).alias("window_s"),
-    )
-
-
 def stream_app_error_alerts(spark: SparkSession, source: DataFrame, state: str, checkpoint: str,
                             min_errors: int = ALERT_MIN_ERRORS) -> DataFrame:
     """Service and ten-minute window pairs with at least ``min_errors`` error records that arrived in time.
@@ -151,7 +138,7 @@ def stream_app_error_alerts(spark: SparkSession, source: DataFrame, state: str,
     counts = Snapshots(spark, os.path.join(state, "windows"), ["service", "window_s"], ["errors"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = store.add(_error_records(batch).filter(F.col("is_error")), batch_id)
+        new = store.add(AO.error_records(batch, ALERT_WINDOW_SECONDS).filter(F.col("is_error")), batch_id)
         arrived = F.unix_seconds(F.col("arrived_at").cast("timestamp"))
         used = new.filter(arrived.isNotNull() & (arrived < F.col("window_s") + ALERT_DELAY_SECONDS))
         counts.add(used.groupBy("service", "window_s").agg(F.count(F.lit(1)).alias("errors")), batch_id)
