@@ -174,6 +174,10 @@ def accepted_observations(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str
     ``named_dates`` (one ``date`` column) replaces the dates named by the
     files of ``lines``, for callers that pass only part of the lines.
     """
+    if date is not None:
+        # An accepted line's time starts with the date, so its text contains it:
+        # an exact pre-filter that reaches the scan before any line is split.
+        lines = lines.filter(F.col("value").contains(date))
     c = classify(lines, cuts, date).filter(F.col("reject_reason").isNull())
     rows = distinct_lines(c.select("file_name", "byte_offset", "date", "subject", "position", "slot", "epoch"))
     if date is None:
