@@ -42,6 +42,7 @@ def archives(spark):
         ("a/x.zip", good_zip),
         ("a/y.tar.gz", _targz({"logs/h/access.log.20260309.0": A})),
         ("a/access.log.20260310.gz", gzip.compress(A + b"\n")),
+        # Made up for the test: the "cut" archives are deliberately truncated copies.
         ("a/cut.zip", good_zip[: len(good_zip) // 2]),
         ("a/cut.tar.gz", _targz({"m": A * 500})[:60]),
         ("a/cut.gz", gzip.compress(A * 100)[:-12]),
