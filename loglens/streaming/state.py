@@ -42,6 +42,26 @@ def key_bucket(file_name: Column, buckets: int = KEY_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(file_name), F.lit(buckets)).cast("int")
 
 
+def _complete_versions(spark: SparkSession, path: str) -> list[int]:
+    """``<id>`` of every ``v=<id>`` folder under ``path`` that holds a ``_SUCCESS`` marker.
+
+    Only folder names are listed, so finding the newest version costs one
+    listing however many versions and rows were written before.
+    """
+    if not _exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                out.append(int(name[2:]))
+    return out
+
+
 class LineStore:
     """Distinct lines by key, one folder per batch; ``partition_by`` adds text partition columns.
 
@@ -98,19 +118,16 @@ class Snapshots:
         self.keys = list(keys)
         self.sums = list(sums)
 
-    def _versions(self) -> DataFrame | None:
-        if not _exists(self.spark, self.path):
-            return None
-        return self.spark.read.parquet(self.path)
+    def versions(self) -> list[int]:
+        """Ids of the complete versions (folders with a success marker), from the folder listing."""
+        return _complete_versions(self.spark, self.path)
 
     def latest(self, before: int | None = None) -> DataFrame | None:
-        t = self._versions()
-        if t is None:
+        """The newest complete version (below ``before`` when given), read from its folder alone."""
+        ids = [v for v in self.versions() if before is None or v < before]
+        if not ids:
             return None
-        if before is not None:
-            t = t.filter(F.col("v") < before)
-        top = t.agg(F.max("v")).scalar()
-        return t.filter(F.col("v") == top).drop("v")
+        return self.spark.read.parquet(os.path.join(self.path, f"v={max(ids)}"))
 
     def add(self, delta: DataFrame, batch_id: int) -> None:
         """Write version ``batch_id`` = latest earlier version + ``delta`` (summed by key)."""

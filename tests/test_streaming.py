@@ -147,3 +147,16 @@ def test_stream_dwell_over_many_batches_and_a_restart(spark, scratch):
     expected = DW.dwell_time(all_lines).select("date", "subject", "position", "slot", "seconds", "minutes")
     assert {tuple(r) for r in got.collect()} == {tuple(r) for r in expected.collect()}
     assert {r.date for r in got.collect()} == {"2026-03-05", "2026-03-06", "2026-03-07"}
+
+
+def test_snapshots_pick_the_newest_complete_version(spark, scratch):
+    from loglens.streaming.state import Snapshots
+    snaps = Snapshots(spark, os.path.join(scratch, "counts"), ["k"], ["n"])
+    for batch, n in [(0, 1), (1, 2), (3, 4)]:
+        snaps.add(spark.createDataFrame([("a", n)], "k string, n long"), batch)
+    # A folder left by a write that never finished has no success marker and is ignored.
+    os.makedirs(os.path.join(scratch, "counts", "v=7"))
+    assert snaps.versions() and sorted(snaps.versions()) == [0, 1, 3]
+    assert snaps.current().collect()[0].n == 7
+    assert snaps.latest(before=3).collect()[0].n == 3
+    assert snaps.latest(before=0) is None
