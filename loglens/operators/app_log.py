@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import applog as AP
 from loglens.operators.lines import distinct_lines
-from loglens.operators.ordered import carry_forward_max
 
 # Offsets are bucketed by this many bytes when attaching trace lines to record heads,
 # so a very large file is spread over many tasks.
@@ -60,24 +59,55 @@ def stack_traces(lines: DataFrame, bucket_bytes: int = TRACE_BUCKET_BYTES) -> Da
 
     Every non-empty line that is not a head belongs to the nearest head
     before it (by byte offset); lines before a file's first head, and empty
-    lines, belong to nobody.  The attachment is computed per offset bucket and
-    stitched across buckets, so one huge file is not one task.
+    lines, belong to nobody.
+
+    Files are cut into offset buckets, so one huge file is not one task.
+    Inside a bucket a running window finds each line's latest head; one
+    aggregation then summarises the trace lines per head, and the lines
+    before the bucket's first head as one fragment.  A per-bucket summary of
+    that same aggregate hands each fragment to the last head of the earlier
+    buckets, and the pieces are combined per head.  Both branches read the
+    same columns, so the lines are shuffled once.
     """
     rows = distinct_lines(lines.select("file_name", "byte_offset", "value"))
-    is_head = F.col("value").rlike(AP.HEAD_SHAPE) & AP.valid_date(F.substr(F.col("value"), F.lit(1), F.lit(10)))
-    rows = rows.withColumn("is_head", is_head)
-    attached = carry_forward_max(
-        rows, ["file_name"], F.floor(F.col("byte_offset") / bucket_bytes), "byte_offset",
-        F.when(F.col("is_head"), F.col("byte_offset")), "head_offset",
+    value, offset = F.col("value"), F.col("byte_offset")
+    is_head = value.rlike(AP.HEAD_SHAPE) & AP.valid_date(F.substr(value, F.lit(1), F.lit(10)))
+    # The offset is never null; the coalesce lets the optimizer know it.
+    bucket = F.coalesce(F.floor(offset / bucket_bytes), F.lit(0))
+    rows = rows.select("file_name", "byte_offset", "value", is_head.alias("is_head"), bucket.alias("bucket"))
+    so_far = Window.partitionBy("file_name", "bucket").orderBy("byte_offset").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    local = rows.withColumn("local_head", F.max(F.when(F.col("is_head"), offset)).over(so_far))
+
+    is_trace = ~F.col("is_head") & (value != "")
+    is_cause = is_trace & value.startswith(AP.CAUSE_PREFIX)
+    cause_text = F.substr(value, F.lit(len(AP.CAUSE_PREFIX) + 1))
+    # Per head seen in the bucket; ``local_head`` null is the fragment before the bucket's first head.
+    parts = local.groupBy("file_name", "bucket", "local_head").agg(
+        F.count_if(is_trace).alias("n"),
+        F.min(F.when(is_trace, F.struct(offset.alias("at"), value.alias("text")))).alias("first"),
+        F.max(F.when(is_cause, F.struct(offset.alias("at"), cause_text.alias("text")))).alias("cause"),
     )
-    trace = attached.filter(~F.col("is_head") & (F.col("value") != "") & F.col("head_offset").isNotNull())
-    cause = F.col("value").startswith(AP.CAUSE_PREFIX)
-    return trace.groupBy("file_name", "head_offset").agg(
-        F.count(F.lit(1)).alias("n_trace_lines"),
-        F.min_by("value", "byte_offset").alias("exception"),
-        F.max_by(F.substr(F.col("value"), F.lit(len(AP.CAUSE_PREFIX) + 1)), F.when(cause, F.col("byte_offset"))).alias(
-            "root_cause"
-        ),
+    own = parts.filter(F.col("local_head").isNotNull()).select(
+        "file_name", F.col("local_head").alias("head_offset"), "n", "first", "cause"
+    )
+    orphan = F.col("local_head").isNull()
+    per_bucket = parts.groupBy("file_name", "bucket").agg(
+        F.max("local_head").alias("last_head"),
+        F.max(F.when(orphan, F.col("n"))).alias("n"),
+        F.max(F.when(orphan, F.col("first"))).alias("first"),
+        F.max(F.when(orphan, F.col("cause"))).alias("cause"),
+    )
+    before = Window.partitionBy("file_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    handed = per_bucket.withColumn("head_offset", F.max("last_head").over(before)).filter(
+        F.col("head_offset").isNotNull() & (F.col("n") > 0)
+    ).select("file_name", "head_offset", "n", "first", "cause")
+    combined = own.unionByName(handed).groupBy("file_name", "head_offset").agg(
+        F.sum("n").alias("n_trace_lines"), F.min("first").alias("first"), F.max("cause").alias("cause")
+    )
+    return combined.filter(F.col("n_trace_lines") > 0).select(
+        "file_name", "head_offset", F.col("n_trace_lines").cast("long").alias("n_trace_lines"),
+        F.col("first.text").alias("exception"), F.col("cause.text").alias("root_cause"),
     )
 
 
