@@ -158,3 +158,21 @@ def test_overwrite_output_replaces_one_day(spark, scratch):
     assert got == [(20260305, "d"), (20260306, "c")]
     overwrite_output(spark.createDataFrame([], "value string"), out, "20260305")
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["c"]
+
+
+def test_carry_forward_max_across_buckets(spark):
+    import random
+
+    from loglens.operators.ordered import carry_forward_max
+    rng = random.Random(3)
+    rows = [(rng.choice(["f1", "f2"]), i, rng.random() < 0.2) for i in range(300)]
+    df = spark.createDataFrame(rows, "g string, pos long, marker boolean")
+    expected, last = {}, {}
+    for g, pos, marker in sorted(rows, key=lambda r: (r[0], r[1])):
+        if marker:
+            last[g] = pos
+        expected[(g, pos)] = last.get(g)
+    for width in (1, 7, 1000):
+        out = carry_forward_max(df, ["g"], F.floor(F.col("pos") / width), "pos",
+                                F.when(F.col("marker"), F.col("pos")), "latest")
+        assert {(r.g, r.pos): r.latest for r in out.collect()} == expected
