@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from loglens.operators import access_log as AL
 from loglens.operators import app_log as AP
 from loglens.operators import dwell as DW
-from loglens.operators.ordered import restore_line_order
+from loglens.operators.ordered import carry_forward_max, restore_line_order
 from loglens.operators.quality import reject_counts
 from loglens.sinks import overwrite_output, sort_report
 from loglens.sources.text import scan_log_lines, scan_tagged_feeds
@@ -161,9 +162,6 @@ def test_overwrite_output_replaces_one_day(spark, scratch):
 
 
 def test_carry_forward_max_across_buckets(spark):
-    import random
-
-    from loglens.operators.ordered import carry_forward_max
     rng = random.Random(3)
     rows = [(rng.choice(["f1", "f2"]), i, rng.random() < 0.2) for i in range(300)]
     df = spark.createDataFrame(rows, "g string, pos long, marker boolean")
