@@ -19,13 +19,17 @@ STRIPPED_PROTOCOL = r" ?HTTP/1\.1\z"
 FILE_DAY_PATTERN = r"([0-9]{8})[^/]*$"
 
 
-def common_log_fields(value: Column) -> list[Column]:
-    """The five groups of :data:`COMMON_LOG_PATTERN` (null when the line does not match)."""
-    matched = value.rlike(COMMON_LOG_PATTERN)
-    return [
-        F.when(matched, F.regexp_extract(value, COMMON_LOG_PATTERN, i + 1)).alias(name)
-        for i, name in enumerate(COMMON_LOG_GROUPS)
-    ]
+def common_log_groups(value: Column) -> Column:
+    """The five groups of :data:`COMMON_LOG_PATTERN` as an array, or null when the line does not match.
+
+    One regular-expression pass: a matching line is rewritten into its groups
+    joined by newlines, which no group can hold (``.`` and ``\\S`` never match
+    one), and split.  ``$`` may stop before a final line terminator, so the
+    rewrite also consumes whatever follows it.  A matching line always gains
+    four separators, so "the rewrite changed the line" is exactly "it matched".
+    """
+    joined = F.regexp_replace(value, COMMON_LOG_PATTERN + r"[\s\S]*", "\n".join(f"${i + 1}" for i in range(5)))
+    return F.when(joined != value, F.split(joined, "\n"))
 
 
 def strip_request_method(request_line: Column) -> Column:

@@ -19,8 +19,12 @@ CLEAN_COLUMNS = ["remote_addr", "time_local", "request_line", "status", "body_by
 
 def parse_common_log(lines: DataFrame) -> DataFrame:
     """Add ``matched`` and the five common-log fields (null when not matched)."""
-    return lines.select(
-        "*", F.col("value").rlike(C.COMMON_LOG_PATTERN).alias("matched"), *C.common_log_fields(F.col("value"))
+    # The groups come out of a one-element generator, so filters on the fields
+    # are not pushed below it with copies of the regular expression.
+    g = lines.select("*", F.explode(F.array(C.common_log_groups(F.col("value")))).alias("__g"))
+    return g.select(
+        *lines.columns, F.col("__g").isNotNull().alias("matched"),
+        *[F.get(F.col("__g"), i).alias(name) for i, name in enumerate(C.COMMON_LOG_GROUPS)],
     )
 
 

@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from loglens.functions import common as C
 from loglens.operators import cleaning as CL
 from loglens.plans.cleaning import run_clean_access_log
 from tests.helpers import line_table
@@ -87,3 +88,21 @@ def test_clean_log_keeps_file_order(spark, scratch):
                 ordered += [ln.split("\t")[2] for ln in fh.read().splitlines()]
     assert ordered == [f"p{i} HTTP/1.1" for i in range(200)]
     assert sorted(got) == sorted(ordered)
+
+
+def test_one_pass_groups_equal_per_group_extraction(spark):
+    base = '10.0.0.9 - - [05/Mar/2026:17:38:20 +0800] "GET /a HTTP/1.1" 200 1127'
+    values = [
+        base, base + "\r", base + " ", base + " extra fields here",
+        '10.0.0.9 - bob [05/Mar/2026:17:38:20 -0500] "GET /$1/\\\\x?q=\\"a\\" HTTP/1.1" 404 -',
+        '10.0.0.9 - - [05/Mar/2026:17:38:20 +0800] "GET /a HTTP/1.1" 200 1127 "-" "agent words"',
+        '10.0.0.9 - - [05/Mar/2026:17:38:20] "GET /a HTTP/1.1" 200 1127', "", "garbage", base[:30],
+    ]
+    df = spark.createDataFrame([(v,) for v in values], "value string")
+    v = F.col("value")
+    matched = v.rlike(C.COMMON_LOG_PATTERN)
+    extracted = F.when(matched, F.array(*[F.regexp_extract(v, C.COMMON_LOG_PATTERN, i + 1) for i in range(5)]))
+    rows = df.select("value", matched.alias("m"), extracted.alias("want"), C.common_log_groups(v).alias("got")).collect()
+    assert any(r.m for r in rows) and not all(r.m for r in rows)
+    for r in rows:
+        assert r.got == r.want, repr(r.value)
