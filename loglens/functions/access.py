@@ -75,7 +75,7 @@ def day_of(ts: Column) -> Column:
 
 
 def referrer_domain(referer: Column) -> Column:
-    """Referring domain by the text rule of the original reports.
+    """Referring domain by the reports' text rule.
 
     Values under 8 characters are returned unchanged (so ``"-"`` keeps its
     quotes).  Otherwise every double quote, ``http://`` and ``https://`` is
