@@ -6,6 +6,8 @@ lines that follow an error record carry no date.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,17 +22,22 @@ ERROR_LEVELS = ("ERROR", "FATAL")
 CAUSE_PREFIX = "Caused by: "
 
 
-def app_tokens(value: Column) -> Column:
-    """Split on every single space; empty tokens stay as empty strings."""
-    return F.split(value, " ")
+# The table's field separator and the separator of items inside its array column.
+FIELD_SEP = " "
+ITEM_SEP = ","
+
+
+def app_tokens(value: Column, sep: str = FIELD_SEP) -> Column:
+    """Split on every occurrence of ``sep`` (taken literally); empty tokens stay as empty strings."""
+    return F.split(value, re.escape(sep))
 
 
-def app_log_fields(value: Column) -> list[Column]:
-    """The seven table columns from the first seven tokens (missing ones null, extra ones dropped)."""
-    t = app_tokens(value)
+def app_log_fields(value: Column, sep: str = FIELD_SEP, item_sep: str = ITEM_SEP) -> list[Column]:
+    """The seven table columns from the first seven fields (missing ones null, extra ones dropped)."""
+    t = app_tokens(value, sep)
     return [
         F.get(t, 0).alias("rdate"),
-        F.split(F.get(t, 1), ",").alias("time"),
+        F.split(F.get(t, 1), re.escape(item_sep)).alias("time"),
         F.get(t, 2).alias("type"),
         F.get(t, 3).alias("relateclass"),
         F.get(t, 4).alias("information1"),

@@ -13,9 +13,13 @@ from loglens.operators.lines import distinct_lines
 TRACE_BUCKET_BYTES = 1 << 26
 
 
-def parse_app_log(lines: DataFrame) -> DataFrame:
-    """Distinct lines split into the seven table columns, keeping ``file_name`` and ``byte_offset``."""
-    return distinct_lines(lines.select("file_name", "byte_offset", *AP.app_log_fields(F.col("value"))))
+def parse_app_log(lines: DataFrame, sep: str = AP.FIELD_SEP, item_sep: str = AP.ITEM_SEP) -> DataFrame:
+    """Distinct lines split into the seven table columns, keeping ``file_name`` and ``byte_offset``.
+
+    ``sep`` separates fields and ``item_sep`` the items of the ``time`` array.
+    """
+    fields = AP.app_log_fields(F.col("value"), sep, item_sep)
+    return distinct_lines(lines.select("file_name", "byte_offset", *fields))
 
 
 def level_counts(table_rows: DataFrame) -> DataFrame:
