@@ -10,12 +10,13 @@ pre-aggregated inside each map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import access as A
 from loglens.operators.access_log import (
     filter_pages,
+    filter_valid_requests,
     parse_combined_log,
     timed_valid_lines,
     valid_lines,
@@ -205,3 +206,44 @@ def referrer_domain_trend(lines: DataFrame) -> DataFrame:
     both = counts.join(shifted, ["day", "referrer_domain"], "full").join(covered, "day", "left_semi")
     both = both.na.fill(0, ["views", "previous_day_views"])
     return both.withColumn("change", F.col("views") - F.col("previous_day_views"))
+
+
+# Browser families by the full user agent, tried in this order (first match wins, case ignored).
+BROWSER_FAMILIES = (
+    ("crawler", r"bot|crawl|spider|slurp|feedfetcher|scrapy|headless"),
+    ("script", r"curl|wget|python|httpclient|java/|go-http"),
+    ("edge", r"edg/"),
+    ("opera", r"opr/|opera"),
+    ("chrome", r"chrome/|crios/"),
+    ("firefox", r"firefox/|fxios/"),
+    ("safari", r"safari/"),
+    ("other_webkit", r"applewebkit"),
+    ("internet_explorer", r"msie|trident/"),
+)
+# The whole user agent: the last quoted field of a combined line.
+FULL_AGENT_PATTERN = r'"([^"]*)"\s*$'
+
+
+def browser_family(agent: Column) -> Column:
+    """The family of a full user-agent string; ``unknown`` for an empty agent or ``-``."""
+    expr = F.when((agent == "") | (agent == "-"), F.lit("unknown"))
+    for family, pattern in BROWSER_FAMILIES:
+        expr = expr.when(agent.rlike("(?i)(" + pattern + ")"), F.lit(family))
+    return expr.otherwise(F.lit("other"))
+
+
+def views_by_browser_family(lines: DataFrame) -> DataFrame:
+    """Valid requests per browser family, with the number of distinct agent strings in each.
+
+    Views are counted per full agent string first (a two-phase aggregation
+    over few distinct agents), so the family rules run once per agent string
+    rather than once per request.
+    """
+    parsed = filter_valid_requests(parse_combined_log(lines))
+    rows = distinct_lines(parsed.select(
+        "file_name", "byte_offset", F.regexp_extract(F.col("value"), FULL_AGENT_PATTERN, 1).alias("agent")
+    ))
+    per_agent = rows.groupBy("agent").agg(F.count(F.lit(1)).alias("views"))
+    return per_agent.groupBy(browser_family(F.col("agent")).alias("browser_family")).agg(
+        F.sum("views").cast("long").alias("views"), F.count(F.lit(1)).alias("agents")
+    )

@@ -122,3 +122,8 @@ def referrer_domain_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.referrer_domain_trend(read_lines(spark, base_dir, "access_log")).select(
         "day", "referrer_domain", "views", "previous_day_views", "change"
     )
+
+
+def views_by_browser_family(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Valid requests per browser family (crawler, script, chrome, safari, ...) from the full user agent."""
+    return T.views_by_browser_family(read_lines(spark, base_dir, "access_log"))
