@@ -8,12 +8,30 @@ import uuid
 from pyspark.sql import SparkSession
 
 
+# Target size of one shuffle partition; adaptive execution merges smaller ones up to it.
+PARTITION_BYTES = 256 << 20
+MIN_SHUFFLE_PARTITIONS = 200
+
+
+def shuffle_partitions_for(input_bytes: int, partition_bytes: int = PARTITION_BYTES) -> int:
+    """Initial shuffle partitions for jobs reading ``input_bytes`` of logs.
+
+    Adaptive execution can merge partitions that turn out small but cannot
+    split a partition that is too large (outside skewed joins), so the
+    initial count must be sized from the input: one partition per
+    ``partition_bytes`` of input, never fewer than Spark's usual 200.
+    """
+    return max(MIN_SHUFFLE_PARTITIONS, -(-int(input_bytes) // partition_bytes))
+
+
 def build_session(app_name: str = "loglens", master: str | None = None,
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, input_bytes: int | None = None) -> SparkSession:
     """Return a session configured for the log jobs.
 
-    Adaptive execution coalesces small shuffle partitions and splits skewed
-    ones at run time; times are wall-clock values, so the session zone is UTC.
+    Adaptive execution coalesces small shuffle partitions to the target size
+    (not to the core count) and splits skewed join partitions at run time;
+    times are wall-clock values, so the session zone is UTC.  Give either
+    ``shuffle_partitions`` or the expected ``input_bytes`` to size shuffles.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -21,10 +39,14 @@ def build_session(app_name: str = "loglens", master: str | None = None,
     builder = (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(PARTITION_BYTES))
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions is None and input_bytes is not None:
+        shuffle_partitions = shuffle_partitions_for(input_bytes)
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return builder.getOrCreate()
