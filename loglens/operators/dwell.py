@@ -257,8 +257,8 @@ def observation_date(lines: DataFrame) -> Column:
     Computed from the raw line, so it can be stored beside it.
     """
     fields = FD.feed_fields(F.col("value"))
-    base = F.regexp_extract(F.col("file_name"), r"([^/]*)$", 1)
-    time = F.when(base.startswith("POS"), F.get(fields, FD.FEED_LAYOUTS["POS"][2])).otherwise(
+    feed = F.col("feed") if "feed" in lines.columns else FD.feed_of(F.col("file_name"))
+    time = F.when(feed == "POS", F.get(fields, FD.FEED_LAYOUTS["POS"][2])).otherwise(
         F.get(fields, FD.FEED_LAYOUTS["NET"][2]))
     day = F.substr(time, F.lit(1), F.lit(10))
     return F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), day)

@@ -177,8 +177,16 @@ def replace_dwell_dates(spark: SparkSession, all_lines: DataFrame, dates: DataFr
     """Recompute the dwell rows of ``dates`` from ``all_lines`` and replace those date partitions.
 
     ``all_lines`` may be cut down to the lines whose time falls on ``dates``
-    when ``named_dates`` gives the dates named by all files so far.
+    when ``named_dates`` gives the dates named by all files so far.  Without
+    it, the dates come from the file names of ``all_lines`` and only lines
+    whose own time falls on ``dates`` go on to the dwell computation (a
+    date's rows depend on no other line).
     """
+    if named_dates is None:
+        named_dates = DW.file_dates(all_lines)
+        # Dates come from file names and the calendar: a few per landing.
+        days = [r.date for r in dates.select("date").distinct().collect()]
+        all_lines = all_lines.filter(DW.observation_date(all_lines).isin(days))
     dwell = DW.dwell_time(all_lines, cuts, named_dates=named_dates).join(F.broadcast(dates), "date", "left_semi")
     (dwell.select("date", "subject", "position", "slot", "seconds", "minutes")
         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(table))

@@ -106,3 +106,13 @@ def test_reject_counts_law(spark):
     for r in counts:
         per_date[r.date] = per_date.get(r.date, 0) + r.n_lines
     assert per_date == {"2024-01-15": len(rows), "2024-01-16": len(rows)}
+
+
+def test_observation_date_by_feed_layout(spark):
+    lines = line_table(spark, [pos("u1", "A", "10:00:00"), net("u1", "B", "11:00:00", day="2024-01-14"),
+                               ("POS_20240115_n0.txt", "short\tline"), ("NET_20240115_n0.txt", "u\tx\tA\tgarbage")])
+    got = [r.d for r in lines.select(DW.observation_date(lines).alias("d")).collect()]
+    assert got == ["2024-01-15", "2024-01-14", None, None]
+    tagged = DW.union_feeds(lines.filter("file_name LIKE 'POS%'"), lines.filter("file_name LIKE 'NET%'"))
+    got = sorted((r.d or "") for r in tagged.select(DW.observation_date(tagged).alias("d")).collect())
+    assert got == ["", "", "2024-01-14", "2024-01-15"]
