@@ -201,11 +201,13 @@ def referrer_domain_trend(lines: DataFrame) -> DataFrame:
         F.date_format(F.date_add(F.to_date("day"), 1), "yyyy-MM-dd").alias("day"), "referrer_domain",
         F.col("views").alias("previous_day_views"),
     )
-    # The days the log covers: one row per calendar day.
-    covered = F.broadcast(counts.select("day").distinct())
-    both = counts.join(shifted, ["day", "referrer_domain"], "full").join(covered, "day", "left_semi")
-    both = both.na.fill(0, ["views", "previous_day_views"])
-    return both.withColumn("change", F.col("views") - F.col("previous_day_views"))
+    both = counts.join(shifted, ["day", "referrer_domain"], "full").na.fill(0, ["views", "previous_day_views"])
+    # Keep the days the log covers: those with any views.  The window holds one
+    # day's domains, already aggregated, and needs no second pass over the lines.
+    covered = both.withColumn("__day_views", F.sum("views").over(Window.partitionBy("day")))
+    return covered.filter(F.col("__day_views") > 0).drop("__day_views").withColumn(
+        "change", F.col("views") - F.col("previous_day_views")
+    )
 
 
 # Browser families by the full user agent, tried in this order (first match wins, case ignored).
