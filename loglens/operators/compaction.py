@@ -13,11 +13,11 @@ SEQ_BUCKET_BYTES = 1 << 26
 TRAILER_OFFSET = (1 << 63) - 1
 
 
-def merged_lines(lines: DataFrame, trailer: str | None = None, bucket_bytes: int = SEQ_BUCKET_BYTES) -> DataFrame:
-    """Every distinct line once, numbered by ``seq`` in (file name, byte offset) order.
+def ordered_lines(lines: DataFrame, trailer: str | None = None) -> DataFrame:
+    """Every distinct line once as ``file_name, byte_offset, value``, plus trailer rows when asked.
 
-    With ``trailer``, one extra line holding that text follows each file's
-    last line (its ``byte_offset`` is the largest long).
+    A trailer row holds ``trailer`` at the largest long offset, so it sorts
+    after its file's last line.
     """
     rows = distinct_lines(lines.select("file_name", "byte_offset", "value"))
     if trailer is not None:
@@ -25,12 +25,26 @@ def merged_lines(lines: DataFrame, trailer: str | None = None, bucket_bytes: int
             "file_name", F.lit(TRAILER_OFFSET).alias("byte_offset"), F.lit(trailer).alias("value")
         )
         rows = rows.unionByName(tails)
-    return sequence_number(rows, "file_name", "byte_offset", bucket_bytes).select(
+    return rows
+
+
+def merged_lines(lines: DataFrame, trailer: str | None = None, bucket_bytes: int = SEQ_BUCKET_BYTES) -> DataFrame:
+    """Every distinct line once, numbered by ``seq`` in (file name, byte offset) order.
+
+    With ``trailer``, one extra line holding that text follows each file's
+    last line (its ``byte_offset`` is the largest long).
+    """
+    return sequence_number(ordered_lines(lines, trailer), "file_name", "byte_offset", bucket_bytes).select(
         "seq", "file_name", "byte_offset", "value"
     )
 
 
-def write_compacted(merged: DataFrame, output: str, n_files: int) -> None:
-    """Write ``n_files`` text files whose lines follow ``seq`` across files; refuse an existing folder."""
-    body = merged.repartitionByRange(n_files, "seq").sortWithinPartitions("seq")
+def write_compacted(rows: DataFrame, output: str, n_files: int) -> None:
+    """Write ``n_files`` text files whose lines follow (file name, byte offset) across files.
+
+    Range partitioning on the line position gives each file one contiguous
+    stretch of the order, so no global numbering is needed.  An existing
+    folder is refused.
+    """
+    body = rows.repartitionByRange(n_files, "file_name", "byte_offset").sortWithinPartitions("file_name", "byte_offset")
     body.select("value").write.mode("errorifexists").text(output)

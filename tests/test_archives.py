@@ -9,7 +9,7 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
-from loglens.operators.compaction import merged_lines, write_compacted
+from loglens.operators.compaction import merged_lines, ordered_lines, write_compacted
 from loglens.sources.archives import archive_read_failures, scan_log_archives
 from tests.helpers import line_table
 
@@ -103,3 +103,17 @@ def test_write_compacted(spark, scratch):
     assert text == expected
     with pytest.raises(Exception):
         write_compacted(merged_lines(lines), out, 3)
+
+
+def test_write_compacted_with_trailers_without_numbering(spark, scratch):
+    rows = [("f%02d" % (i % 3), f"v{i:03d}") for i in range(30)]
+    out = os.path.join(scratch, "merged_trailer")
+    write_compacted(ordered_lines(line_table(spark, rows), "--end--"), out, 2)
+    text = []
+    for p in sorted(p for p in os.listdir(out) if p.startswith("part-")):
+        with open(os.path.join(out, p)) as fh:
+            text += fh.read().split("\n")[:-1]
+    expected = []
+    for f in ("f00", "f01", "f02"):
+        expected += [v for name, v in rows if name == f] + ["--end--"]
+    assert text == expected
