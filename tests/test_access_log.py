@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from loglens.operators import access_log as AL
 from loglens.operators import traffic as T

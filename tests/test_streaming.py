@@ -6,7 +6,6 @@ import os
 from pyspark.sql import functions as F
 
 from loglens.operators import traffic as T
-from loglens.operators import access_log as AL
 from loglens.plans import incremental as INC
 from loglens.sources.tables import LINE_SCHEMA, stream_lines
 from loglens.streaming import jobs as SJ
