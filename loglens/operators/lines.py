@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.common import file_day
 from loglens.sources.tables import LINE_KEY
 
 
@@ -44,7 +45,7 @@ def landing_delays(lines: DataFrame, late_after_hours: float = 6.0) -> DataFrame
     aggregation per file, then one per host.
     """
     files = lines.groupBy("file_name").agg(F.max("arrived_at").alias("arrived_at"))
-    day = F.regexp_extract(F.col("file_name"), r"([0-9]{8})[^/]*$", 1)
+    day = file_day(F.col("file_name"))
     day_end = F.to_timestamp_ntz(F.concat(day, F.lit("235959")), F.lit("yyyyMMddHHmmss"))
     delay = (F.unix_seconds(F.col("arrived_at").cast("timestamp")) - F.unix_seconds(day_end.cast("timestamp")) - 1) / 3600.0
     per_file = files.select(
