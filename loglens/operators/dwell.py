@@ -376,3 +376,15 @@ def hourly_occupancy(gaps: DataFrame, max_gap_minutes: int = MAX_GAP_MINUTES) ->
     return per_subject.groupBy("date", "position", "hour").agg(
         F.count(F.lit(1)).alias("subjects"), F.sum("s").cast("long").alias("seconds")
     )
+
+
+def unusual_whereabouts(dwell: DataFrame, top: int = 3) -> DataFrame:
+    """Dwell rows at positions outside the subject's usual positions for that slot.
+
+    Usual positions are the ``top`` positions by total time over the whole
+    history (see :func:`subject_home_positions`).  The check is an anti join
+    on (subject, slot, position) against at most ``top`` rows per subject and
+    slot; both sides are aggregates, so a busy subject adds no skew.
+    """
+    usual = subject_home_positions(dwell, top).select("subject", "slot", "position")
+    return dwell.join(usual, ["subject", "slot", "position"], "left_anti")
