@@ -227,3 +227,32 @@ def error_bursts(lines: DataFrame, window_seconds: int = BURST_WINDOW_SECONDS,
         "service", F.timestamp_seconds("window_s").alias("window_start"),
         F.timestamp_seconds(F.col("window_s") + window_seconds).alias("window_end"), "errors",
     )
+
+
+def error_class_trend(lines: DataFrame, lag_days: int = 7) -> DataFrame:
+    """ERROR and FATAL records per day and logging class against ``lag_days`` earlier.
+
+    A class with records on a day and none ``lag_days`` later still gets a
+    row for that later day (zero records) when the log has any error record
+    that day, so fixed failures show as drops and new ones as rises.  The
+    shift is a join of the per-day counts with themselves, and the covered
+    days come from a per-day window over those counts; the lines are
+    aggregated once.  A class that cannot be read is kept as null.
+    """
+    per_day = errors_by_class(lines).groupBy("rdate", "class_name").agg(
+        F.sum("n_records").cast("long").alias("errors")
+    )
+    earlier = per_day.select(
+        F.date_format(F.date_add(F.to_date("rdate"), lag_days), "yyyy-MM-dd").alias("e_rdate"),
+        F.col("class_name").alias("e_class"), F.col("errors").alias("errors_before"),
+    )
+    same = (per_day["rdate"] == earlier["e_rdate"]) & per_day["class_name"].eqNullSafe(earlier["e_class"])
+    both = per_day.join(earlier, same, "full").select(
+        F.coalesce("rdate", "e_rdate").alias("rdate"),
+        F.when(F.col("rdate").isNotNull(), F.col("class_name")).otherwise(F.col("e_class")).alias("class_name"),
+        F.coalesce("errors", F.lit(0)).alias("errors"), F.coalesce("errors_before", F.lit(0)).alias("errors_before"),
+    )
+    covered = both.withColumn("__day", F.sum("errors").over(Window.partitionBy("rdate")))
+    return covered.filter(F.col("__day") > 0).drop("__day").withColumn(
+        "change", F.col("errors") - F.col("errors_before")
+    )
