@@ -382,9 +382,13 @@ def unusual_whereabouts(dwell: DataFrame, top: int = 3) -> DataFrame:
     """Dwell rows at positions outside the subject's usual positions for that slot.
 
     Usual positions are the ``top`` positions by total time over the whole
-    history (see :func:`subject_home_positions`).  The check is an anti join
-    on (subject, slot, position) against at most ``top`` rows per subject and
-    slot; both sides are aggregates, so a busy subject adds no skew.
+    history, ties by position (as in :func:`subject_home_positions`).  Both
+    steps are windows over the dwell rows of one subject and slot (dates
+    times positions, already aggregated), so the lines are read once and no
+    join is needed.
     """
-    usual = subject_home_positions(dwell, top).select("subject", "slot", "position")
-    return dwell.join(usual, ["subject", "slot", "position"], "left_anti")
+    by_position = Window.partitionBy("subject", "slot", "position")
+    totals = dwell.withColumn("__total", F.sum("seconds").over(by_position))
+    order = Window.partitionBy("subject", "slot").orderBy(F.desc("__total"), F.asc("position"))
+    ranked = totals.withColumn("__rank", F.dense_rank().over(order))
+    return ranked.filter(F.col("__rank") > top).drop("__total", "__rank")
