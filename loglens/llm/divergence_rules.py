@@ -114,7 +114,7 @@ def judge(docs: DataFrame) -> DataFrame:
     rows = (rows.join(own, F.col("lang") == F.col("_lang"), "left").join(rest, how="left")
             .withColumn("_ref", F.coalesce("_own", "_all")))
     n_words = F.size("_words").cast("long")
-    shares = [F.coalesce((n_words - F.size(F.array_remove("_words", F.get("_ref.common", F.lit(k))))) / n_words, F.lit(0.0))
+    shares = [F.coalesce((n_words - F.size(F.array_remove("_words", F.get("_ref.common", F.lit(k))))) / F.greatest(n_words, F.lit(1)), F.lit(0.0))
               for k in range(COMMON_WORDS)]
     rows = compute_once(rows, "_found", F.struct(
         repeated_words("_words").alias("n_repeat_words"), repeated_lines().alias("n_dup_lines"),

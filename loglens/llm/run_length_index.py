@@ -22,11 +22,11 @@ from loglens.llm.hashing import LETTERS, mix, powers
 from loglens.session import work_dir
 
 LENGTH = 200
-ANCHOR = 100
+ANCHOR = 50
 # Bits of the filter that tells which anchors occur again.
 FILTER_BITS = 1 << 27
 # Bytes of segments in one index.
-INDEX_BYTES = 4 << 20
+INDEX_BYTES = 1 << 19
 
 
 def slide(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -68,23 +68,29 @@ def segments(places: np.ndarray, hashes: np.ndarray, size: int, length: int = LE
 def suffix_order(data: np.ndarray, group: np.ndarray) -> np.ndarray:
     """Places of ``data`` by group and then by what follows in the segment, equal ends by segment."""
     segment = np.cumsum(np.concatenate(([0], data[:-1] == 0))).astype(np.uint64) + np.uint64(1)
+    # As many bytes as fit into 64 bits with the group and the segment.
+    done = (63 - (int(group.max()) + 1).bit_length() - int(segment[-1]).bit_length()) * 100 // 802
     key, inside = group.astype(np.uint64), np.ones(len(data), bool)
-    padded = np.concatenate((data, np.zeros(3, data.dtype))).astype(np.uint64)
-    for i in range(3):
+    padded = np.concatenate((data, np.zeros(done, data.dtype))).astype(np.uint64)
+    for i in range(done):
         key = key * np.uint64(258) + padded[i:i + len(data)] * inside
         inside &= padded[i:i + len(data)] > 0
     key = key * (segment[-1] + np.uint64(1)) + segment * ~inside
-    done = 3
-    while True:
-        order = np.argsort(key)
-        ordered = key[order]
-        rank = np.empty(len(data), np.int64)
-        rank[order] = np.cumsum(np.concatenate(([0], ordered[1:] != ordered[:-1])))
-        if rank[order[-1]] == len(data) - 1:
-            return order
-        ahead = np.concatenate((rank[done:], np.full(done, -1)))[:len(data)] + 1
-        key = (rank.astype(np.uint64) << np.uint64(32)) | ahead.astype(np.uint64)
+    rank, order, slots = np.zeros(len(data) + 1, np.int64), np.zeros(len(data), np.int64), np.arange(len(data))
+    places = slots
+    while len(slots):
+        # Suffixes that are still equal fill neighbouring slots; only they are sorted again.
+        sorted_ = np.argsort(key)
+        places, key = places[sorted_], key[sorted_]
+        order[slots] = places
+        first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1])))
+        size = np.diff(np.concatenate((first, [len(key)])))
+        rank[places] = np.repeat(slots[first], size)
+        equal = np.repeat(size > 1, size)
+        slots, places = slots[equal], places[equal]
+        key = rank[places].astype(np.uint64) << np.uint64(32) | rank[np.minimum(places + done, len(data))].astype(np.uint64)
         done *= 2
+    return order
 
 
 def match_lengths(data: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -144,12 +150,13 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = [anchors(np.frombuffer(t, np.uint8))[1] for t in batch.column("text").cast(pa.binary()).to_pylist()]
-        bits, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]) % np.uint64(FILTER_BITS), return_counts=True)
-        return pa.RecordBatch.from_pydict({"bit": bits.astype(np.int32), "many": n > 1})
+        hashes, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
+        return pa.RecordBatch.from_pydict({"anchor": hashes.view(np.int64), "many": n > 1})
 
-    words = (map_batches(docs, run, "bit int, many boolean", rows=4000).groupBy("bit")
-             .agg((F.max("many") | (F.count("*") > 1)).alias("many")).where("many")
-             .groupBy((F.col("bit") / 64).cast("int").alias("word")).agg(F.expr("bit_or(shiftleft(1L, bit % 64))").alias("bits"))
+    bit = F.expr(f"cast(anchor & {FILTER_BITS - 1} as int)")
+    words = (map_batches(docs, run, "anchor long, many boolean", rows=4000).groupBy("anchor")
+             .agg((F.max("many") | (F.count("*") > 1)).alias("many")).where("many").select(bit.alias("bit"))
+             .groupBy(F.shiftright("bit", 6).alias("word")).agg(F.expr("bit_or(shiftleft(1L, bit % 64))").alias("bits"))
              .toArrow())
     bitmap = np.zeros(FILTER_BITS // 64, np.int64)
     bitmap[words.column("word").to_numpy()] = words.column("bits").to_numpy()
