@@ -46,8 +46,8 @@ def user_agent_prefix(tokens: Column) -> Column:
 
 
 def status_number(status: Column) -> Column:
-    """The status as an int, or null when it is not integer text."""
-    return F.when(status.rlike(INTEGER_TEXT), status.try_cast("int"))
+    """The status as a number, or null when it is not integer text; a double holds any number of digits."""
+    return F.when(status.rlike(INTEGER_TEXT), status.try_cast("double"))
 
 
 def request_time(time_local: Column) -> Column:

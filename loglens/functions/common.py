@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Common log line: client, ident, user, [time offset], "request line", status, bytes,
 # optionally followed by more fields (so combined-format lines match too).
-COMMON_LOG_PATTERN = r'^(\S+) \S+ \S+ \[(\S+) [+-]\d{4}\] "(.*?)" (\d{3}) (\S+)(?: .*)?$'
+COMMON_LOG_PATTERN = r'^(\S+) \S+ \S+ \[(\S+) [+-]\d{4}\] "(.*?)" (\d{3}) (\S+)(?: .*)?\z'
 COMMON_LOG_GROUPS = ("remote_addr", "time_local", "request_line", "status", "body_bytes_sent")
 # Requests with this prefix are static assets and are dropped by the cleaner.
 STATIC_PREFIX = "GET /static"
@@ -24,11 +24,10 @@ def common_log_groups(value: Column) -> Column:
 
     One regular-expression pass: a matching line is rewritten into its groups
     joined by newlines, which no group can hold (``.`` and ``\\S`` never match
-    one), and split.  ``$`` may stop before a final line terminator, so the
-    rewrite also consumes whatever follows it.  A matching line always gains
-    four separators, so "the rewrite changed the line" is exactly "it matched".
+    one), and split.  A matching line always gains four separators, so "the
+    rewrite changed the line" is exactly "it matched".
     """
-    joined = F.regexp_replace(value, COMMON_LOG_PATTERN + r"[\s\S]*", "\n".join(f"${i + 1}" for i in range(5)))
+    joined = F.regexp_replace(value, COMMON_LOG_PATTERN, "\n".join(f"${i + 1}" for i in range(5)))
     return F.when(joined != value, F.split(joined, "\n"))
 
 

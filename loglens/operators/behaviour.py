@@ -24,14 +24,15 @@ def traffic_anomaly_hours(lines: DataFrame, z_limit: float = ANOMALY_Z) -> DataF
     The model predicts an hour from the same hour of the day on all other
     days (leave-one-out mean and standard deviation), so a burst or an outage
     is judged against the site's usual daily rhythm without learning from
-    itself.  Hours without views count as zero: the range from the first to
-    the last hour is filled in (its size is bounded by the time span).
+    itself.  Hours without views count as zero on every day with views, so an
+    outage shows and a stray date adds one day only.  An hour of the day seen on
+    fewer than three days has no deviation and isn't judged.
     """
     hourly = timed_valid_lines(lines).groupBy("hour_key").agg(
         F.count(F.lit(1)).alias("views"), F.min(F.date_trunc("hour", "request_ts")).alias("hour_ts")
     )
-    span = hourly.agg(F.min("hour_ts").alias("lo"), F.max("hour_ts").alias("hi"))
-    grid = span.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"))
+    days = hourly.select(F.date_trunc("day", "hour_ts").alias("day")).distinct()
+    grid = days.select(F.explode(F.sequence("day", F.expr("day + INTERVAL 23 HOURS"), F.expr("INTERVAL 1 HOUR"))).alias("hour_ts"))
     filled = grid.join(hourly.select("hour_ts", "views"), "hour_ts", "left").na.fill(0, ["views"])
     filled = filled.withColumn("hod", F.hour("hour_ts"))
     by_hod = Window.partitionBy("hod")
@@ -45,7 +46,8 @@ def traffic_anomaly_hours(lines: DataFrame, z_limit: float = ANOMALY_Z) -> DataF
         F.date_format("hour_ts", "yyyyMMddHH").alias("hour"), F.col("views").cast("long").alias("views"),
         F.when(n > 1, mean).alias("expected"), F.when(n > 2, F.sqrt(F.greatest(var, F.lit(0.0)))).alias("stddev"),
     )
-    z = (F.col("views") - F.col("expected")) / F.greatest(F.col("stddev"), F.lit(1.0))
+    z = F.when(F.col("stddev").isNotNull(),
+               (F.col("views") - F.col("expected")) / F.greatest(F.col("stddev"), F.lit(1.0)))
     return scored.withColumn("z_score", z).withColumn(
         "is_anomaly", F.coalesce(F.abs(F.col("z_score")) > z_limit, F.lit(False))
     )

@@ -1,26 +1,12 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Join helpers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Broadcast a lookup side only up to this many rows; beyond it, shuffle.
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def checked_broadcast(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``small`` for broadcast when a count proves it has at most ``max_rows`` rows.
-
-    The count runs one cheap job on the lookup table only.  A larger table is
-    returned unchanged and joined by shuffle (or by adaptive execution, which
-    can still convert the join at run time from measured sizes).
-    """
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
-
 
 def keep_keys(df: DataFrame, keys: DataFrame, left_col: str, right_col: str) -> DataFrame:
     """Rows of ``df`` whose ``left_col`` equals some ``right_col`` of ``keys`` (a semi join)."""
-    lookup = checked_broadcast(keys.select(F.col(right_col).alias("__key")).distinct())
+    lookup = keys.select(F.col(right_col).alias("__key")).distinct()
     return df.join(lookup, df[left_col] == lookup["__key"], "left_semi")

@@ -23,7 +23,6 @@ from loglens.operators.access_log import (
     valid_page_lines,
     with_request_time,
 )
-from loglens.operators.joins import checked_broadcast
 from loglens.operators.lines import distinct_lines
 from loglens.operators.topk import top_k, top_k_per_group
 
@@ -152,7 +151,7 @@ def page_views_by_section(lines: DataFrame, pages: DataFrame) -> DataFrame:
     rows = distinct_lines(
         parsed.filter(F.col("request_ts").isNotNull()).select("file_name", "byte_offset", "request", "day", "remote_addr")
     )
-    sections = checked_broadcast(pages.select(F.col("page").alias("request"), "section"))
+    sections = pages.select(F.col("page").alias("request"), "section")
     return (
         rows.join(sections, "request")
         .groupBy("section", "day")

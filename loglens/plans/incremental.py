@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import access_log as AL
@@ -121,30 +121,13 @@ def apply_dwell_batch(spark: SparkSession, batch: DataFrame, landed: DataFrame,
     replace_dwell_dates(spark, landed, touched_dates(batch), table, cuts)
 
 
-# Arrival order key: files without an arrival time come last.
-NEVER = "9999-12-31 23:59:59"
-
-
-def arrival_key(arrived_at: Column) -> Column:
-    return F.coalesce(arrived_at, F.lit(NEVER).cast("timestamp_ntz"))
-
-
 def replayed_dwell(lines: DataFrame, cuts: str = DW.DEFAULT_CUTS) -> DataFrame:
-    """Dwell per date as left by applying every landing batch in arrival order.
+    """Dwell per date as left by applying every landing batch, in any order.
 
-    A batch touches the dates its files name and the day before each.  Date
-    D's final rows were computed by the last batch touching D, from the
-    lines landed until then: lines classified under D whose arrival is not
-    later than that batch.  The per-date arrival bound is one row per date.
+    A batch touches the dates of its own lines, so each date's final rows count
+    every line of the date, however late it arrived.
     """
-    named = lines.select(DW.file_date(F.col("file_name")).alias("d"), arrival_key(F.col("arrived_at")).alias("a"))
-    named = named.filter(F.col("d").isNotNull())
-    touches = named.unionByName(
-        named.select(F.date_format(F.date_sub(F.to_date("d"), 1), "yyyy-MM-dd").alias("d"), "a"))
-    last = touches.groupBy(F.col("d").alias("date")).agg(F.max("a").alias("last_arrival"))
-    keyed = lines.withColumn("__a", arrival_key(F.col("arrived_at")))
-    obs = DW.classify(keyed, cuts, keep=("__a",)).filter(F.col("reject_reason").isNull())
-    obs = obs.join(F.broadcast(last), "date").filter(F.col("__a") <= F.col("last_arrival"))
+    obs = DW.classify(lines, cuts).filter(F.col("reject_reason").isNull())
     rows = distinct_lines(obs.select("file_name", "byte_offset", "date", "subject", "position", "slot", "epoch"))
     rows = rows.join(F.broadcast(DW.file_dates(lines)), "date", "left_semi")
     return DW.dwell_seconds(DW.observation_gaps(DW.dedupe_observations(rows), cuts))

@@ -70,3 +70,9 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     if not base:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return os.path.join(base, "loglens", *parts, uuid.uuid4().hex)
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in the storage that its path names."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)

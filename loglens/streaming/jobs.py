@@ -166,10 +166,11 @@ def stream_feed_quality(spark: SparkSession, source: DataFrame, state: str, chec
 
 
 def touched_dates(lines: DataFrame) -> DataFrame:
-    """Dates named by the files of ``lines`` and the day before each (a track may cross midnight)."""
+    """Dates that ``lines`` bear on: those named by their files, the day before each, and those of their own times."""
     named = lines.select(DW.file_date(F.col("file_name")).alias("d")).filter(F.col("d").isNotNull()).distinct()
     before = named.select(F.date_format(F.date_sub(F.to_date("d"), 1), "yyyy-MM-dd").alias("d"))
-    return named.unionByName(before).distinct().withColumnRenamed("d", "date")
+    own = lines.select(DW.observation_date(lines).alias("d")).filter(F.col("d").isNotNull())
+    return named.unionByName(before).unionByName(own).distinct().withColumnRenamed("d", "date")
 
 
 def replace_dwell_dates(spark: SparkSession, all_lines: DataFrame, dates: DataFrame, table: str,

@@ -22,17 +22,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
+from loglens.session import path_exists as _exists
 from loglens.sources.tables import LINE_KEY
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # Number of key buckets of a line store; the bucket list of one batch is at most this long.
 KEY_BUCKETS = 1024
 
@@ -76,9 +71,15 @@ class LineStore:
         self.path = path
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.schema: StructType | None = None
 
     def _read(self, path: str) -> DataFrame:
-        df = self.spark.read.parquet(path)
+        # A folder without rows may hold no file to take a schema from.
+        reader = self.spark.read
+        if self.schema is not None:
+            batch = [StructField("batch", LongType())] if path == self.path else []
+            reader = reader.schema(StructType([*self.schema, *batch]))
+        df = reader.parquet(path)
         for c in self.partition_by:
             df = df.withColumn(c, F.col(c).cast("string"))
         return df
@@ -95,6 +96,7 @@ class LineStore:
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store the rows whose key is new; return them (read back from storage)."""
         fresh = rows.dropDuplicates(self.key).withColumn("kb", key_bucket(F.col("file_name")))
+        self.schema = fresh.schema
         if _exists(self.spark, self.path):
             # At most KEY_BUCKETS small integers reach the driver.
             touched = [r.kb for r in rows.select(key_bucket(F.col("file_name")).alias("kb")).distinct().collect()]
