@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.common import compute_once, documents
+from loglens.session import work_dir
 
 SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]+"
@@ -106,7 +107,10 @@ def judge(docs: DataFrame) -> DataFrame:
     """
     docs = docs.drop(*RESULTS)
     reference = F.struct("class_shares", "common", "word_shares")
-    references = language_references(docs)
+    spark = docs.sparkSession
+    path = work_dir(spark, "references")  # read twice below, gathered once
+    language_references(docs).write.parquet(path)
+    references = spark.read.parquet(path)
     own = F.broadcast(references.where("lang is not null").orderBy(F.desc("words"), "lang").limit(LANGUAGES)
                       .select(F.col("lang").alias("_lang"), reference.alias("_own")))
     rest = F.broadcast(references.where("lang is null").select(reference.alias("_all")))
