@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import access as A
 from loglens.operators.joins import keep_keys
-from loglens.operators.lines import distinct_lines
+from loglens.operators.lines import each_line_once
 
 PARSED_COLUMNS = [
     "remote_addr",
@@ -32,8 +32,11 @@ def parse_combined_log(lines: DataFrame) -> DataFrame:
 
     Columns: the input columns, the eight parsed fields, ``valid`` and
     ``reject_reason``.  Malformed lines keep null fields.  Duplicated input
-    rows are not removed here; call :func:`distinct_lines` where needed.
+    rows are not removed here; call :func:`each_line_once` where needed.
+    Rows of the stored request table are parsed already and come back as they are.
     """
+    if "value" not in lines.columns and "reject_reason" in lines.columns:
+        return lines
     # The tokens come out of a one-element generator: filters on parsed fields
     # then stay above it instead of being pushed down with a copy of the split.
     tok = lines.select("*", F.explode(F.array(A.access_tokens(F.col("value")))).alias("__t"))
@@ -61,7 +64,12 @@ def parse_combined_log(lines: DataFrame) -> DataFrame:
 
 
 def with_request_time(parsed: DataFrame) -> DataFrame:
-    """Add ``request_ts``, ``hour_key``, ``display_time`` and ``day`` (null when the time does not parse)."""
+    """Add ``request_ts``, ``hour_key``, ``display_time`` and ``day`` (null when the time does not parse).
+
+    A stored ``request_ts`` and ``day`` are kept, so a filter on the day reaches the table's partitions.
+    """
+    if "request_ts" in parsed.columns and "day" in parsed.columns:
+        return with_display_time(with_hour_key(parsed))
     ts = A.request_time(F.col("time_local"))
     timed = parsed.select("*", F.explode(F.array(ts)).alias("request_ts"))
     return with_display_time(with_hour_key(timed)).withColumn("day", A.day_of(F.col("request_ts")))
@@ -108,14 +116,14 @@ def filter_pages(parsed: DataFrame, pages: DataFrame, page_col: str = "page") ->
 def valid_lines(lines: DataFrame, *columns: str) -> DataFrame:
     """Distinct valid requests, narrowed to ``columns`` before the de-duplicating shuffle."""
     parsed = filter_valid_requests(parse_combined_log(lines))
-    return distinct_lines(parsed.select("file_name", "byte_offset", *columns))
+    return each_line_once(parsed, *columns)
 
 
 def valid_page_lines(lines: DataFrame, pages: DataFrame, *columns: str) -> DataFrame:
     """Distinct valid requests to tracked pages, narrowed to ``columns``."""
     parsed = filter_pages(filter_valid_requests(parse_combined_log(lines)), pages)
     cols = list(dict.fromkeys(["request", *columns]))
-    return distinct_lines(parsed.select("file_name", "byte_offset", *cols))
+    return each_line_once(parsed, *cols)
 
 
 def timed_valid_lines(lines: DataFrame, *columns: str) -> DataFrame:
@@ -123,4 +131,4 @@ def timed_valid_lines(lines: DataFrame, *columns: str) -> DataFrame:
     parsed = with_request_time(filter_valid_requests(parse_combined_log(lines)))
     parsed = parsed.filter(F.col("request_ts").isNotNull())
     cols = list(dict.fromkeys(["request_ts", "hour_key", "day", *columns]))
-    return distinct_lines(parsed.select("file_name", "byte_offset", *cols))
+    return each_line_once(parsed, *cols)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions import applog as AP
-from loglens.operators.lines import distinct_lines
+from loglens.operators.lines import each_line_once, line_position
 
 # Offsets are bucketed by this many bytes when attaching trace lines to record heads,
 # so a very large file is spread over many tasks.
@@ -19,7 +19,7 @@ def parse_app_log(lines: DataFrame, sep: str = AP.FIELD_SEP, item_sep: str = AP.
     ``sep`` separates fields and ``item_sep`` the items of the ``time`` array.
     """
     fields = AP.app_log_fields(F.col("value"), sep, item_sep)
-    return distinct_lines(lines.select("file_name", "byte_offset", *fields))
+    return each_line_once(lines, *fields)
 
 
 def level_counts(table_rows: DataFrame) -> DataFrame:
@@ -35,10 +35,10 @@ def errors_by_class(lines: DataFrame) -> DataFrame:
     """ERROR and FATAL records per date, level and logging class."""
     t = AP.app_tokens(F.col("value"))
     rows = lines.select(
-        "file_name", "byte_offset", F.get(t, 0).alias("rdate"), F.get(t, 2).alias("type"),
+        *line_position(lines), F.get(t, 0).alias("rdate"), F.get(t, 2).alias("type"),
         F.regexp_replace(AP.first_nonempty_after(t, 2), r":\z", "").alias("class_name"),
     ).filter(AP.valid_date(F.col("rdate")) & F.col("type").isin(*AP.ERROR_LEVELS))
-    return distinct_lines(rows).groupBy("rdate", "type", "class_name").agg(F.count(F.lit(1)).alias("n_records"))
+    return each_line_once(rows, "rdate", "type", "class_name").groupBy("rdate", "type", "class_name").agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def error_rate_by_hour(lines: DataFrame) -> DataFrame:
@@ -46,11 +46,11 @@ def error_rate_by_hour(lines: DataFrame) -> DataFrame:
     v = F.col("value")
     rows = lines.filter(AP.valid_record_time(F.substr(v, F.lit(1), F.lit(19))) & (F.substr(v, F.lit(20), F.lit(1)) == ","))
     level = AP.first_nonempty_after(AP.app_tokens(v), 1)
-    rows = distinct_lines(rows.select(
-        "file_name", "byte_offset", AP.service_of(F.col("file_name")).alias("service"),
+    rows = each_line_once(
+        rows, AP.service_of(F.col("file_name")).alias("service"),
         F.substr(v, F.lit(1), F.lit(13)).alias("hour"),
         F.upper(level).isin(*AP.ERROR_LEVELS).alias("is_error"),
-    ))
+    )
     return (
         rows.groupBy("service", "hour")
         .agg(F.count(F.lit(1)).alias("records"), F.count_if("is_error").alias("errors"))
@@ -73,7 +73,7 @@ def stack_traces(lines: DataFrame, bucket_bytes: int = TRACE_BUCKET_BYTES) -> Da
     buckets, and the pieces are combined per head.  Both branches read the
     same columns, so the lines are shuffled once.
     """
-    rows = distinct_lines(lines.select("file_name", "byte_offset", "value"))
+    rows = each_line_once(lines, "value")
     value, offset = F.col("value"), F.col("byte_offset")
     is_head = value.rlike(AP.HEAD_SHAPE) & AP.valid_date(F.substr(value, F.lit(1), F.lit(10)))
     # The offset is never null; the coalesce lets the optimizer know it.
@@ -173,12 +173,9 @@ def message_templates(lines: DataFrame) -> DataFrame:
     """
     v = F.col("value")
     recs = lines.filter(AP.valid_record_time(F.substr(v, F.lit(1), F.lit(19))))
-    recs = distinct_lines(recs.select(
-        "file_name", "byte_offset",
-        F.upper(F.regexp_extract(v, r"^\S+ \S+ +(\S+)", 1)).alias("level"),
+    recs = each_line_once(recs, F.upper(F.regexp_extract(v, r"^\S+ \S+ +(\S+)", 1)).alias("level"),
         F.regexp_extract(v, r"^\S+ \S+ +\S+ +\S+ ?(.*)$", 1).alias("message"),
-        AP.service_of(F.col("file_name")).alias("service"),
-    ))
+        AP.service_of(F.col("file_name")).alias("service"))
     templ = recs.withColumn("template", message_template(F.col("message")))
     return templ.groupBy("level", "template").agg(
         F.count(F.lit(1)).alias("n_records"),
@@ -218,10 +215,8 @@ def error_bursts(lines: DataFrame, window_seconds: int = BURST_WINDOW_SECONDS,
     The batch counterpart of the streaming alerts, without an arrival
     cut-off: every record counts.  Two-phase counts per (service, window).
     """
-    rows = distinct_lines(
-        error_records(lines, window_seconds).filter(F.col("is_error")).select("file_name", "byte_offset", "service",
+    rows = each_line_once(error_records(lines, window_seconds).filter(F.col("is_error")), "service",
                                                                              "window_s")
-    )
     counts = rows.groupBy("service", "window_s").agg(F.count(F.lit(1)).alias("errors"))
     return counts.filter(F.col("errors") >= min_errors).select(
         "service", F.timestamp_seconds("window_s").alias("window_start"),

@@ -12,7 +12,7 @@ from loglens.operators.access_log import (
     timed_valid_lines,
     with_request_time,
 )
-from loglens.operators.lines import distinct_lines
+from loglens.operators.lines import each_line_once
 
 # An hour is anomalous when its views lie this many standard deviations from the prediction.
 ANOMALY_Z = 3.0
@@ -74,9 +74,7 @@ def crawler_client_detection(lines: DataFrame) -> DataFrame:
     parsed = with_request_time(parse_combined_log(lines)).filter(F.col("reject_reason").isNull()
                                                                   | (F.col("reject_reason") != "malformed"))
     full_agent = F.regexp_extract(F.col("value"), FULL_AGENT_PATTERN, 1)
-    rows = distinct_lines(parsed.select(
-        "file_name", "byte_offset", "remote_addr", "request", full_agent.alias("agent"), "valid", "request_ts",
-    ))
+    rows = each_line_once(parsed, "remote_addr", "request", full_agent.alias("agent"), "valid", "request_ts")
     feats = rows.groupBy("remote_addr").agg(
         F.count(F.lit(1)).alias("requests"),
         F.avg(F.col("agent").rlike(BOT_AGENT_PATTERN).cast("double")).alias("bot_agent_share"),
@@ -109,10 +107,8 @@ def crawler_traffic_share(lines: DataFrame, pages: DataFrame) -> DataFrame:
         "remote_addr", F.lit(True).alias("crawler")
     )
     parsed = with_request_time(filter_pages(filter_valid_requests(parse_combined_log(lines)), pages))
-    rows = distinct_lines(
-        parsed.filter(F.col("request_ts").isNotNull()).select("file_name", "byte_offset", "day", "request",
+    rows = each_line_once(parsed.filter(F.col("request_ts").isNotNull()), "day", "request",
                                                                "remote_addr")
-    )
     per_ip = rows.groupBy("day", "request", "remote_addr").agg(F.count(F.lit(1)).alias("n"))
     tagged = per_ip.join(crawlers, "remote_addr", "left")
     is_crawler = F.coalesce(F.col("crawler"), F.lit(False))

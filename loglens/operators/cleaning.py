@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import common as C
-from loglens.operators.lines import distinct_lines
+from loglens.operators.lines import each_line_once, line_position
 
 CLEAN_COLUMNS = ["remote_addr", "time_local", "request_line", "status", "body_bytes_sent"]
 
@@ -41,11 +41,11 @@ def clean_access_log(lines: DataFrame, strip_protocol: bool = False) -> DataFram
     request = C.strip_request_method(F.col("request_line"))
     if strip_protocol:
         request = C.strip_request_protocol(request)
-    cleaned = parsed.select(
-        C.file_day(F.col("file_name")).alias("day"), "file_name", "byte_offset",
+    cleaned = each_line_once(
+        parsed, C.file_day(F.col("file_name")).alias("day"),
         "remote_addr", "time_local", request.alias("request_line"), "status", "body_bytes_sent",
     )
-    return distinct_lines(cleaned)
+    return cleaned.select("day", *line_position(parsed), *CLEAN_COLUMNS)
 
 
 def clean_log_counts(lines: DataFrame) -> DataFrame:
@@ -56,9 +56,7 @@ def clean_log_counts(lines: DataFrame) -> DataFrame:
         .when(F.col("request_line").startswith(C.STATIC_PREFIX), F.lit("static"))
         .otherwise(F.lit("kept"))
     )
-    rows = distinct_lines(
-        parsed.select("file_name", "byte_offset", C.file_day(F.col("file_name")).alias("day"), outcome.alias("o"))
-    )
+    rows = each_line_once(parsed, C.file_day(F.col("file_name")).alias("day"), outcome.alias("o"))
     return rows.groupBy("day").agg(
         F.count_if(F.col("o") == "malformed").alias("malformed"),
         F.count_if(F.col("o") == "static").alias("static"),

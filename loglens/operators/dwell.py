@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from loglens.functions import feeds as FD
 from loglens.functions.common import file_day
-from loglens.operators.lines import distinct_lines
+from loglens.operators.lines import each_line_once, line_position
 
 DEFAULT_CUTS = "09-17-24"
 # Gaps this long or longer are not counted as dwell time.
@@ -43,6 +43,12 @@ def require_known_feeds(lines: DataFrame) -> None:
         raise ValueError(f"feed file of unknown type: {bad[0].file_name!r}")
 
 
+def with_known_feed(lines: DataFrame) -> DataFrame:
+    """Add ``feed``; a line whose file name starts with neither ``POS`` nor ``NET`` fails the job."""
+    unknown = F.raise_error(F.concat(F.lit("feed file of unknown type: "), F.col("file_name"))).cast("string")
+    return lines.withColumn("feed", F.coalesce(FD.feed_of(F.col("file_name")), unknown))
+
+
 def file_dates(lines: DataFrame) -> DataFrame:
     """Distinct ``yyyy-MM-dd`` dates named by the feed files.
 
@@ -53,11 +59,6 @@ def file_dates(lines: DataFrame) -> DataFrame:
     return lines.select(file_date(F.col("file_name")).alias("date")).filter(F.col("date").isNotNull()).distinct()
 
 
-def line_position_columns(df: DataFrame) -> list[str]:
-    """The columns that say where a line came from, as present in ``df``."""
-    return [c for c in ("file_name", "byte_offset", "block_start", "line_id") if c in df.columns]
-
-
 def parse_location_feed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Project either feed layout to ``feed, subject, position, time`` and a ``__short`` flag.
 
@@ -67,7 +68,7 @@ def parse_location_feed(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     not count).  ``keep`` names input columns to carry along.
     """
     feed_col = F.col("feed") if "feed" in lines.columns else FD.feed_of(F.col("file_name"))
-    where = line_position_columns(lines)
+    where = line_position(lines)
     # Fields and feed come out of a one-element generator so that filters on the
     # projected columns are not pushed below it with copies of the split.
     split = lines.select(
@@ -153,7 +154,7 @@ def classify(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str | Column | No
         .when(hour >= slots.last_cut, F.lit("out_of_range"))
     )
     out = rows.select(
-        *line_position_columns(rows), *keep, "feed",
+        *line_position(rows), *keep, "feed",
         "subject", "position", "time",
         (day if date is not None else F.when(~F.col("__short"), day)).alias("date"),
         reason.alias("reject_reason"),
@@ -179,7 +180,7 @@ def accepted_observations(lines: DataFrame, cuts: str = DEFAULT_CUTS, date: str
         # an exact pre-filter that reaches the scan before any line is split.
         lines = lines.filter(F.col("value").contains(date))
     c = classify(lines, cuts, date).filter(F.col("reject_reason").isNull())
-    rows = distinct_lines(c.select("file_name", "byte_offset", "date", "subject", "position", "slot", "epoch"))
+    rows = each_line_once(c, "date", "subject", "position", "slot", "epoch")
     if date is None:
         named = file_dates(lines) if named_dates is None else named_dates.select("date")
         rows = rows.join(F.broadcast(named), "date", "left_semi")
@@ -274,7 +275,7 @@ def reject_counts_all_dates(lines: DataFrame, cuts: str = DEFAULT_CUTS) -> DataF
     have none) gives both the per-date counts and, summed, the global ones,
     without pairing lines with dates.
     """
-    c = distinct_lines(classify(lines, cuts).select("file_name", "byte_offset", "date", "reject_reason"))
+    c = each_line_once(classify(lines, cuts), "date", "reject_reason")
     by_date = c.groupBy("date").agg(
         F.count_if(F.col("reject_reason").isNull()).alias("accepted"),
         F.count_if(F.col("reject_reason") == "bad_time").alias("bad_time"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.common import file_day
@@ -25,6 +25,22 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def line_position(df: DataFrame) -> list[str]:
+    """The columns that say where a line came from, as present in ``df``."""
+    return [c for c in (*LINE_KEY, "block_start", "line_id") if c in df.columns]
+
+
+def each_line_once(df: DataFrame, *columns: str | Column) -> DataFrame:
+    """``columns`` of every line, after the columns of its position.
+
+    Landed lines may have been delivered twice, so their copies are removed.
+    Lines without the landed key (text files read directly, the stored request
+    table) are there once already and need no shuffle.
+    """
+    rows = df.select(*line_position(df), *columns)
+    return distinct_lines(rows) if set(LINE_KEY) <= set(df.columns) else rows
+
+
 def distinct_delivered_lines(lines: DataFrame) -> DataFrame:
     """De-duplicate a landed table, counting how many copies each line had."""
     return lines.groupBy(*LINE_KEY).agg(

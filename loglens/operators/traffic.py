@@ -23,7 +23,7 @@ from loglens.operators.access_log import (
     valid_page_lines,
     with_request_time,
 )
-from loglens.operators.lines import distinct_lines
+from loglens.operators.lines import each_line_once
 from loglens.operators.topk import top_k, top_k_per_group
 
 
@@ -87,7 +87,7 @@ def daily_traffic_summary(lines: DataFrame) -> DataFrame:
     each map task), then per day, so no distinct-count expansion is needed.
     """
     parsed = with_request_time(parse_combined_log(lines)).filter(F.col("request_ts").isNotNull())
-    rows = distinct_lines(parsed.select("file_name", "byte_offset", "day", "remote_addr", "valid", "reject_reason"))
+    rows = each_line_once(parsed, "day", "remote_addr", "valid", "reject_reason")
     per_ip = rows.groupBy("day", "remote_addr").agg(
         F.count_if(F.col("valid")).alias("v"),
         F.count_if(F.col("reject_reason") == "http_error").alias("e"),
@@ -104,7 +104,7 @@ def daily_traffic_summary(lines: DataFrame) -> DataFrame:
 def status_by_hour(lines: DataFrame) -> DataFrame:
     """Lines per hour and status text, whatever the status."""
     parsed = with_request_time(parse_combined_log(lines)).filter(F.col("hour_key").isNotNull())
-    rows = distinct_lines(parsed.select("file_name", "byte_offset", "hour_key", "status"))
+    rows = each_line_once(parsed, "hour_key", "status")
     return rows.groupBy(F.col("hour_key").alias("hour"), "status").agg(F.count(F.lit(1)).alias("n_lines"))
 
 
@@ -148,9 +148,7 @@ def referrer_page_flows(lines: DataFrame, pages: DataFrame) -> DataFrame:
 def page_views_by_section(lines: DataFrame, pages: DataFrame) -> DataFrame:
     """Valid views and distinct visitors per site section and day."""
     parsed = with_request_time(filter_pages(parse_combined_log(lines).filter(F.col("valid")), pages))
-    rows = distinct_lines(
-        parsed.filter(F.col("request_ts").isNotNull()).select("file_name", "byte_offset", "request", "day", "remote_addr")
-    )
+    rows = each_line_once(parsed.filter(F.col("request_ts").isNotNull()), "request", "day", "remote_addr")
     sections = pages.select(F.col("page").alias("request"), "section")
     return (
         rows.join(sections, "request")
@@ -176,7 +174,7 @@ def new_vs_returning_ips(lines: DataFrame) -> DataFrame:
 def not_found_paths(lines: DataFrame) -> DataFrame:
     """Requests answered with status ``404``: hits and distinct clients per path."""
     parsed = parse_combined_log(lines).filter(F.col("status") == "404")
-    rows = distinct_lines(parsed.select("file_name", "byte_offset", "request", "remote_addr"))
+    rows = each_line_once(parsed, "request", "remote_addr")
     return rows.groupBy("request").agg(
         F.count(F.lit(1)).alias("hits"), F.count_distinct("remote_addr").alias("unique_ips")
     )
@@ -241,9 +239,7 @@ def views_by_browser_family(lines: DataFrame) -> DataFrame:
     rather than once per request.
     """
     parsed = filter_valid_requests(parse_combined_log(lines))
-    rows = distinct_lines(parsed.select(
-        "file_name", "byte_offset", F.regexp_extract(F.col("value"), FULL_AGENT_PATTERN, 1).alias("agent")
-    ))
+    rows = each_line_once(parsed, F.regexp_extract(F.col("value"), FULL_AGENT_PATTERN, 1).alias("agent"))
     per_agent = rows.groupBy("agent").agg(F.count(F.lit(1)).alias("views"))
     return per_agent.groupBy(browser_family(F.col("agent")).alias("browser_family")).agg(
         F.sum("views").cast("long").alias("views"), F.count(F.lit(1)).alias("agents")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.operators import cleaning as CL
-from loglens.operators.lines import distinct_lines
+from loglens.operators.lines import distinct_lines, line_position
 from loglens.sinks import refuse_overlap, write_partitioned_text
 from loglens.sources.tables import read_lines, table_path
 
@@ -43,7 +43,7 @@ def run_clean_access_log(spark: SparkSession, lines: DataFrame, output: str, str
     """
     refuse_overlap(output, inputs)
     cleaned = CL.clean_access_log(lines, strip_protocol)
-    write_partitioned_text(cleaned, output, "day", CL.CLEAN_COLUMNS, "\t", order_by=["file_name", "byte_offset"])
+    write_partitioned_text(cleaned, output, "day", CL.CLEAN_COLUMNS, "\t", order_by=line_position(lines))
     counts = CL.clean_log_counts(lines).filter(F.col("kept") == 0).select("day")
     for row in counts.toLocalIterator():
         spark.createDataFrame([], "value string").write.mode("overwrite").text(os.path.join(output, f"day={row.day}"))

@@ -7,6 +7,11 @@ folder, runs until every available file is processed, and returns the
 resulting table as a batch DataFrame.  Restarting with the same folders
 continues where the last run stopped, without losing or repeating lines.
 
+A file may land again at any time, so Spark's state keeps the key of every
+counted line, on disk.  It grows with the lines: about the size of their file
+names and offsets.  Counts are kept in Spark's state too; each batch writes the
+counts that it changed.
+
 Lateness is judged by arrival: a line counts for its hour (or ten-minute
 window) only when its file landed before the hour's end plus the allowed
 delay.  That rule depends on the line alone, so the result is the same
@@ -24,9 +29,9 @@ from pyspark.sql import functions as F
 from loglens.operators import access_log as AL
 from loglens.operators import app_log as AO
 from loglens.operators import dwell as DW
-from loglens.operators.joins import keep_keys
 from loglens.session import use_wall_clock
-from loglens.streaming.state import LineStore, Snapshots
+from loglens.sources.tables import LINE_KEY
+from loglens.streaming.state import BatchTable, use_disk_state
 
 PARSED_STREAM_COLUMNS = [
     "file_name", "byte_offset", "remote_addr", "time_local", "request", "status", "valid", "reject_reason",
@@ -36,12 +41,19 @@ HOUR_CLOSE_DELAY_SECONDS = 6 * 3600
 ALERT_WINDOW_SECONDS = 600
 ALERT_DELAY_SECONDS = 70 * 60
 ALERT_MIN_ERRORS = 5
+CLOSED_HOUR_SCHEMA = "hour string, views bigint"
+ALERT_SCHEMA = "service string, window_start timestamp, errors bigint"
+
 
+def run_stream(rows: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None], mode: str = "update") -> None:
+    """Process every available file behind ``rows`` with ``handle(batch, batch_id)``, then stop.
 
-def run_stream(source: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
-    """Process every available file of ``source`` with ``handle(batch, batch_id)``, then stop."""
+    ``handle`` reads its batch once: every reading runs the stateful steps again.
+    """
+    use_disk_state(rows.sparkSession)
     query = (
-        source.writeStream.foreachBatch(handle)
+        rows.writeStream.foreachBatch(handle)
+        .outputMode(mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -49,37 +61,24 @@ def run_stream(source: DataFrame, checkpoint: str, handle: Callable[[DataFrame,
     query.awaitTermination()
 
 
-def _parsed(lines: DataFrame) -> DataFrame:
-    timed = AL.with_request_time(AL.parse_combined_log(lines))
-    return timed.select(*PARSED_STREAM_COLUMNS, "request_ts", "hour_key", "http_user_agent")
-
-
 def stream_parse_access_log(spark: SparkSession, source: DataFrame, state: str, checkpoint: str) -> DataFrame:
     """Append each newly landed access-log line, parsed, to the request table (exactly once)."""
     use_wall_clock(spark)
-    store = LineStore(spark, os.path.join(state, "requests"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.add(_parsed(batch), batch_id)
-
-    run_stream(source, checkpoint, handle)
-    return store.all().select(*PARSED_STREAM_COLUMNS)
+    rows = AL.parse_combined_log(source).select(*PARSED_STREAM_COLUMNS).dropDuplicates(LINE_KEY)
+    table = BatchTable(spark, os.path.join(state, "requests"), rows.schema)
+    run_stream(rows, checkpoint, table.write, "append")
+    return table.read().drop("batch")
 
 
 def stream_page_views(spark: SparkSession, source: DataFrame, pages: DataFrame, state: str,
                       checkpoint: str) -> DataFrame:
-    """Running valid views per tracked page; each version adds only lines no earlier batch held."""
+    """Running valid views per tracked page; a line that lands again isn't counted again."""
     use_wall_clock(spark)
-    store = LineStore(spark, os.path.join(state, "requests"))
-    counts = Snapshots(spark, os.path.join(state, "page_views"), ["request"], ["views"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        new = store.add(_parsed(batch), batch_id)
-        delta = keep_keys(new.filter(F.col("valid")), pages, "request", "page")
-        counts.add(delta.groupBy("request").agg(F.count(F.lit(1)).alias("views")), batch_id)
-
-    run_stream(source, checkpoint, handle)
-    return counts.current().filter(F.col("views") > 0)
+    views = AL.filter_pages(AL.filter_valid_requests(AL.parse_combined_log(source)), pages)
+    counts = views.dropDuplicates(LINE_KEY).groupBy("request").agg(F.count(F.lit(1)).alias("views"))
+    table = BatchTable(spark, os.path.join(state, "page_views"), counts.schema)
+    run_stream(counts, checkpoint, table.write)
+    return table.latest(["request"])
 
 
 def stream_hourly_views_watermark(spark: SparkSession, source: DataFrame, state: str, checkpoint: str,
@@ -87,42 +86,35 @@ def stream_hourly_views_watermark(spark: SparkSession, source: DataFrame, state:
     """Hourly valid views, each hour closing ``delay_seconds`` after it ends; later lines count as late.
 
     A line is on time when its file's arrival time is known and before the
-    end of the line's hour plus the delay.  An hour is closed (final) once a
-    file arrives after that point; :func:`closed_hours` lists those.
+    end of the line's hour plus the delay.  Once a counted line has arrived after
+    that point, the hour is closed and handed on; see :func:`closed_hours`.
     """
     use_wall_clock(spark)
-    store = LineStore(spark, os.path.join(state, "requests"))
-    counts = Snapshots(spark, os.path.join(state, "hourly"), ["hour"], ["views", "late_lines"])
-    clock = Snapshots(spark, os.path.join(state, "clock"), ["k"], ["arrived_s"])
+    valid = AL.with_request_time(AL.filter_valid_requests(AL.parse_combined_log(source)))
+    lines = valid.filter(F.col("hour_key").isNotNull()).dropDuplicates(LINE_KEY)
+    close_at = F.unix_seconds(F.date_trunc("hour", "request_ts")) + 3600 + delay_seconds
+    arrived = F.unix_seconds(F.col("arrived_at").cast("timestamp"))
+    on_time = F.coalesce(arrived < close_at, F.lit(False))
+    counts = lines.groupBy(F.col("hour_key").alias("hour")).agg(
+        F.count_if(on_time).alias("views"), F.count_if(~on_time).alias("late_lines"),
+        F.max(arrived).alias("arrived_s"), F.max(close_at).alias("close_at"),
+    )
+    table = BatchTable(spark, os.path.join(state, "hourly"), counts.schema)
+    closed = BatchTable(spark, os.path.join(state, "closed_hours"), CLOSED_HOUR_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = store.add(_parsed(batch), batch_id)
-        timed = new.filter(F.col("valid") & F.col("hour_key").isNotNull())
-        close_at = F.unix_seconds(F.date_trunc("hour", "request_ts")) + 3600 + delay_seconds
-        arrived = F.unix_seconds(F.col("arrived_at").cast("timestamp"))
-        on_time = F.coalesce(arrived < close_at, F.lit(False))
-        delta = timed.groupBy(F.col("hour_key").alias("hour")).agg(
-            F.count_if(on_time).alias("views"), F.count_if(~on_time).alias("late_lines")
-        )
-        counts.add(delta, batch_id)
-        latest = new.agg(F.max(arrived).alias("a")).select(F.lit(0).alias("k"), F.coalesce("a", F.lit(0)).alias("arrived_s"))
-        prev = clock.latest(before=batch_id)
-        if prev is not None:
-            latest = latest.unionByName(prev.select("k", "arrived_s")).groupBy("k").agg(
-                F.max("arrived_s").alias("arrived_s"))
-        latest.write.mode("overwrite").parquet(os.path.join(clock.path, f"v={batch_id}"))
-
-    run_stream(source, checkpoint, handle)
-    return counts.current()
-
-
-def closed_hours(spark: SparkSession, state: str, delay_seconds: int = HOUR_CLOSE_DELAY_SECONDS) -> DataFrame:
-    """Hours already final: the stream's arrival clock has passed their end plus the delay."""
-    counts = Snapshots(spark, os.path.join(state, "hourly"), ["hour"], ["views", "late_lines"]).current()
-    now = Snapshots(spark, os.path.join(state, "clock"), ["k"], ["arrived_s"]).current().select(
-        F.max("arrived_s")).scalar()
-    end = F.unix_seconds(F.to_timestamp(F.col("hour"), "yyyyMMddHH")) + 3600 + delay_seconds
-    return counts.filter(end <= now)
+        table.write(batch, batch_id)
+        hours = table.latest(["hour"], until=batch_id)
+        now = hours.select(F.max("arrived_s")).scalar()
+        closed.write_new(hours.filter(F.col("close_at") <= now), ["hour"], batch_id)
+
+    run_stream(counts, checkpoint, handle)
+    return table.latest(["hour"]).select("hour", "views", "late_lines")
+
+
+def closed_hours(spark: SparkSession, state: str) -> DataFrame:
+    """Closed hours with their views, each once, with the ``batch`` that closed it."""
+    return BatchTable(spark, os.path.join(state, "closed_hours"), CLOSED_HOUR_SCHEMA).read()
 
 
 def stream_app_error_alerts(spark: SparkSession, source: DataFrame, state: str, checkpoint: str,
@@ -130,39 +122,42 @@ def stream_app_error_alerts(spark: SparkSession, source: DataFrame, state: str,
     """Service and ten-minute window pairs with at least ``min_errors`` error records that arrived in time.
 
     An error line is used when its file arrived before the window start plus
-    70 minutes.  Counts per window are kept as versioned snapshots; a window
-    is reported once its count reaches the threshold.
+    70 minutes.  The batch in which a window reaches the threshold hands on its
+    alert; see :func:`raised_alerts`.  The result has the final counts.
     """
     use_wall_clock(spark)
-    store = LineStore(spark, os.path.join(state, "records"))
-    counts = Snapshots(spark, os.path.join(state, "windows"), ["service", "window_s"], ["errors"])
+    arrived = F.unix_seconds(F.col("arrived_at").cast("timestamp"))
+    used = AO.error_records(source, ALERT_WINDOW_SECONDS).filter(
+        F.col("is_error") & (arrived < F.col("window_s") + ALERT_DELAY_SECONDS))
+    counts = used.dropDuplicates(LINE_KEY).groupBy(
+        "service", F.timestamp_seconds("window_s").alias("window_start")).agg(F.count(F.lit(1)).alias("errors"))
+    table = BatchTable(spark, os.path.join(state, "windows"), counts.schema)
+    alerts = BatchTable(spark, os.path.join(state, "alerts"), ALERT_SCHEMA)
+    keys = ["service", "window_start"]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = store.add(AO.error_records(batch, ALERT_WINDOW_SECONDS).filter(F.col("is_error")), batch_id)
-        arrived = F.unix_seconds(F.col("arrived_at").cast("timestamp"))
-        used = new.filter(arrived.isNotNull() & (arrived < F.col("window_s") + ALERT_DELAY_SECONDS))
-        counts.add(used.groupBy("service", "window_s").agg(F.count(F.lit(1)).alias("errors")), batch_id)
-
-    run_stream(source, checkpoint, handle)
-    return counts.current().filter(F.col("errors") >= min_errors).select(
-        "service", F.timestamp_seconds("window_s").alias("window_start"), "errors"
-    )
+        table.write(batch, batch_id)
+        changed = table.read().filter((F.col("batch") == batch_id) & (F.col("errors") >= min_errors))
+        alerts.write_new(changed.drop("batch"), keys, batch_id)
+
+    run_stream(counts, checkpoint, handle)
+    return table.latest(keys).filter(F.col("errors") >= min_errors)
+
+
+def raised_alerts(spark: SparkSession, state: str) -> DataFrame:
+    """Alerts as they were raised, one per service and window, with the ``batch`` that raised each."""
+    return BatchTable(spark, os.path.join(state, "alerts"), ALERT_SCHEMA).read()
 
 
 def stream_feed_quality(spark: SparkSession, source: DataFrame, state: str, checkpoint: str,
                         cuts: str = DW.DEFAULT_CUTS) -> DataFrame:
     """Running line counts per file day, feed and reason, each day's files checked against that day."""
-    store = LineStore(spark, os.path.join(state, "lines"))
-    counts = Snapshots(spark, os.path.join(state, "quality"), ["date", "feed", "reject_reason"], ["n_lines"])
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        DW.require_known_feeds(batch)
-        new = store.add(batch.select("file_name", "byte_offset", "value"), batch_id)
-        c = DW.classify(new, cuts, DW.file_date(F.col("file_name"))).filter(F.col("date").isNotNull())
-        counts.add(c.groupBy("date", "feed", "reject_reason").agg(F.count(F.lit(1)).alias("n_lines")), batch_id)
-
-    run_stream(source, checkpoint, handle)
-    return counts.current()
+    lines = DW.classify(DW.with_known_feed(source), cuts, DW.file_date(F.col("file_name")))
+    counts = lines.filter(F.col("date").isNotNull()).dropDuplicates(LINE_KEY).groupBy(
+        "date", "feed", "reject_reason").agg(F.count(F.lit(1)).alias("n_lines"))
+    table = BatchTable(spark, os.path.join(state, "quality"), counts.schema)
+    run_stream(counts, checkpoint, table.write)
+    return table.latest(["date", "feed", "reject_reason"])
 
 
 def touched_dates(lines: DataFrame) -> DataFrame:
@@ -204,30 +199,27 @@ def stream_dwell_time(spark: SparkSession, source: DataFrame, state: str, checkp
                       cuts: str = DW.DEFAULT_CUTS) -> DataFrame:
     """Dwell per date, subject, position and slot, kept current as feed files land.
 
-    Each batch stores its new lines and recomputes the dates its files name,
-    and the day before each, from all lines so far; those date partitions of
-    the dwell table are replaced.  Other dates stay as they are.
-
+    Each batch stores its new lines and recomputes the dates that they bear on
+    from all lines so far; those date partitions of the dwell table are replaced.
     A date's dwell depends only on lines whose time falls on that date, so
-    lines are stored partitioned by that date and a batch reads only the
-    dates it recomputes.  The dates named by the files so far (which decide
-    what dates are reported at all) are kept in a small versioned table.
+    lines are stored by that date and a batch reads only the dates it recomputes.
     """
-    store = LineStore(spark, os.path.join(state, "lines"), partition_by=["obs_date"])
-    named = Snapshots(spark, os.path.join(state, "named_dates"), ["date"], ["lines"])
+    tagged = DW.with_known_feed(source)
+    rows = tagged.select(*LINE_KEY, "value", "feed", DW.observation_date(tagged).alias("obs_date")).dropDuplicates(LINE_KEY)
+    store = BatchTable(spark, os.path.join(state, "lines"), rows.schema, partition_by=["obs_date"])
+    named = BatchTable(spark, os.path.join(state, "named_dates"), "date string")
     table = os.path.join(state, "dwell")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        DW.require_known_feeds(batch)
-        rows = batch.select("file_name", "byte_offset", "value", DW.observation_date(batch).alias("obs_date"))
-        new = store.add(rows, batch_id)
-        named.add(new.select(DW.file_date(F.col("file_name")).alias("date")).filter(F.col("date").isNotNull())
-                  .groupBy("date").agg(F.count(F.lit(1)).alias("lines")), batch_id)
+        store.write(batch, batch_id)
+        so_far = store.read().filter(F.col("batch") <= batch_id)
+        new = so_far.filter(F.col("batch") == batch_id)
+        named.write(DW.file_dates(new), batch_id)
         touched = touched_dates(new)
         # Dates come from file names and the calendar: a few per batch.
         days = [r.date for r in touched.collect()]
-        lines = store.all().filter(F.col("obs_date").isin(days)).drop("obs_date")
-        replace_dwell_dates(spark, lines, touched, table, cuts, named_dates=named.current())
+        lines = so_far.filter(F.col("obs_date").isin(days)).drop("obs_date", "batch")
+        replace_dwell_dates(spark, lines, touched, table, cuts, named_dates=named.read().select("date").distinct())
 
-    run_stream(source, checkpoint, handle)
+    run_stream(rows, checkpoint, handle, "append")
     return read_dwell_table(spark, table)

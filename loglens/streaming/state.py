@@ -1,147 +1,57 @@
-"""Batch-keyed storage used by the streaming and incremental jobs.
-
-``LineStore``: the distinct lines seen so far, one folder per micro-batch
-(``batch=<id>``).  A batch keeps only lines whose key no earlier batch
-stored, then overwrites its own folder; replaying a batch id therefore
-rewrites the same rows and never duplicates them.  Every stored line carries
-a key bucket (a hash of its file name into a fixed number of buckets) and
-each batch's files are clustered by it, so the check against earlier
-batches reads only the buckets the new batch touches: Parquet row-group
-statistics skip the rest as the store grows.
-
-``Snapshots``: a small aggregate table (per page, hour, window...) stored as
-one full version per batch (``v=<id>``).  A batch reads the latest earlier
-version, adds its delta and writes its own version.  Aggregates are tiny
-next to the lines, so a full copy per batch is cheap and keeps replays exact.
-"""
+"""Tables that a stream's micro-batches write, one folder per batch."""
 
 from __future__ import annotations
 
 import os
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from loglens.session import path_exists as _exists
-from loglens.sources.tables import LINE_KEY
-
-
-# Number of key buckets of a line store; the bucket list of one batch is at most this long.
-KEY_BUCKETS = 1024
+from loglens.session import path_exists
 
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-def key_bucket(file_name: Column, buckets: int = KEY_BUCKETS) -> Column:
-    """A stable bucket in ``[0, buckets)`` for a landed file name."""
-    return F.pmod(F.xxhash64(file_name), F.lit(buckets)).cast("int")
 
+def use_disk_state(spark: SparkSession) -> None:
+    """Keep the state of streams on the executors' disks; it holds the key of every line seen so far."""
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKS_DB)
 
-def _complete_versions(spark: SparkSession, path: str) -> list[int]:
-    """``<id>`` of every ``v=<id>`` folder under ``path`` that holds a ``_SUCCESS`` marker.
-
-    Only folder names are listed, so finding the newest version costs one
-    listing however many versions and rows were written before.
-    """
-    if not _exists(spark, path):
-        return []
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("v=") and name[2:].isdigit():
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-    return out
 
+class BatchTable:
+    """Rows of all micro-batches; a batch that runs again replaces its own folder.
 
-class LineStore:
-    """Distinct lines by key, one folder per batch; ``partition_by`` adds text partition columns.
-
-    Partition columns let readers prune whole folders (for example lines by
-    observation date); they are read back as text whatever their values look
-    like.
+    The schema is given, so that batches without rows, or cut short while
+    they were written, don't hinder reading.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = tuple(LINE_KEY),
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str,
                  partition_by: Sequence[str] = ()):
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
-        self.partition_by = list(partition_by)
-        self.schema: StructType | None = None
-
-    def _read(self, path: str) -> DataFrame:
-        # A folder without rows may hold no file to take a schema from.
-        reader = self.spark.read
-        if self.schema is not None:
-            batch = [StructField("batch", LongType())] if path == self.path else []
-            reader = reader.schema(StructType([*self.schema, *batch]))
-        df = reader.parquet(path)
-        for c in self.partition_by:
-            df = df.withColumn(c, F.col(c).cast("string"))
-        return df
+        self.spark, self.path, self.partition_by = spark, path, list(partition_by)
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
-    def earlier(self, batch_id: int, buckets: Sequence[int] | None = None) -> DataFrame | None:
-        """Rows stored by batches before ``batch_id``, optionally only from the given key buckets."""
-        if not _exists(self.spark, self.path):
-            return None
-        seen = self._read(self.path).filter(F.col("batch") < batch_id)
-        if buckets is not None:
-            seen = seen.filter(F.col("kb").isin(list(buckets)))
-        return seen
-
-    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store the rows whose key is new; return them (read back from storage)."""
-        fresh = rows.dropDuplicates(self.key).withColumn("kb", key_bucket(F.col("file_name")))
-        self.schema = fresh.schema
-        if _exists(self.spark, self.path):
-            # At most KEY_BUCKETS small integers reach the driver.
-            touched = [r.kb for r in rows.select(key_bucket(F.col("file_name")).alias("kb")).distinct().collect()]
-            seen = self.earlier(batch_id, touched)
-            fresh = fresh.join(seen.select(*self.key), self.key, "left_anti")
-        target = os.path.join(self.path, f"batch={batch_id}")
-        out = fresh.sortWithinPartitions(*self.partition_by, "kb", *self.key).write.mode("overwrite")
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        out = rows.select(*self.schema.names).write.mode("overwrite")
         if self.partition_by:
             out = out.partitionBy(*self.partition_by)
-        out.parquet(target)
-        return self._read(target).drop("kb")
-
-    def all(self) -> DataFrame:
-        return self._read(self.path).drop("batch", "kb")
-
-
-class Snapshots:
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], sums: Sequence[str]):
-        self.spark = spark
-        self.path = path
-        self.keys = list(keys)
-        self.sums = list(sums)
-
-    def versions(self) -> list[int]:
-        """Ids of the complete versions (folders with a success marker), from the folder listing."""
-        return _complete_versions(self.spark, self.path)
-
-    def latest(self, before: int | None = None) -> DataFrame | None:
-        """The newest complete version (below ``before`` when given), read from its folder alone."""
-        ids = [v for v in self.versions() if before is None or v < before]
-        if not ids:
-            return None
-        return self.spark.read.parquet(os.path.join(self.path, f"v={max(ids)}"))
-
-    def add(self, delta: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id`` = latest earlier version + ``delta`` (summed by key)."""
-        prev = self.latest(before=batch_id)
-        merged = delta.select(*self.keys, *self.sums)
-        if prev is not None:
-            merged = prev.select(*self.keys, *self.sums).unionByName(merged)
-        merged = merged.groupBy(*self.keys).agg(*[F.sum(c).cast("long").alias(c) for c in self.sums])
-        merged.write.mode("overwrite").parquet(os.path.join(self.path, f"v={batch_id}"))
-
-    def current(self) -> DataFrame:
-        out = self.latest()
-        if out is None:
-            raise RuntimeError(f"no snapshot written under {self.path}")
-        return out
+        out.parquet(os.path.join(self.path, f"batch={batch_id}"))
+
+    def read(self) -> DataFrame:
+        """All rows with their ``batch``."""
+        schema = StructType([*self.schema, StructField("batch", LongType())])
+        if not path_exists(self.spark, self.path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path)
+
+    def latest(self, keys: Sequence[str], until: int | None = None) -> DataFrame:
+        """The newest row of each key, of batches up to ``until`` if given."""
+        rows = self.read() if until is None else self.read().filter(F.col("batch") <= until)
+        values = [c for c in self.schema.names if c not in keys]
+        newest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch").alias("newest"))
+        return newest.select(*keys, "newest.*")
+
+    def write_new(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
+        """Write the rows whose key no earlier batch wrote."""
+        earlier = self.read().filter(F.col("batch") < batch_id).select(*keys)
+        self.write(rows.join(earlier, list(keys), "left_anti"), batch_id)

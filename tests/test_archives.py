@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loglens.operators.compaction import merged_lines, ordered_lines, write_compacted
-from loglens.sources.archives import archive_read_failures, scan_log_archives
+from loglens.sources.archives import archive_read_failures, read_archives, scan_log_archives
 from tests.helpers import line_table
 
 A = b"line one\nline two\n"
@@ -70,6 +70,19 @@ def test_damaged_archives_reported(spark):
     assert bad == {"a/cut.zip", "a/cut.tar.gz", "a/cut.gz"}
 
 
+@pytest.mark.parametrize("cut", [1, 8, 12])
+def test_slightly_cut_archives_from_a_folder_yield_nothing(spark, scratch, cut):
+    whole = _targz({"logs/access.log": A, "logs/empty": b""})
+    for name, data in (("whole.tar.gz", whole), ("cut.tar.gz", whole[:-cut])):
+        with open(os.path.join(scratch, name), "wb") as out:
+            out.write(data)
+    packed = read_archives(spark, scratch)
+    assert [(r.member, r.line_no, r.value) for r in scan_log_archives(packed).orderBy("line_no").collect()] == [
+        ("logs/access.log", 1, "line one"), ("logs/access.log", 2, "line two")]
+    status = {r.archive_name.rsplit("/", 1)[1]: (r.readable, r.members) for r in archive_read_failures(packed).collect()}
+    assert status == {"whole.tar.gz": (True, 2), "cut.tar.gz": (False, 0)}
+
+
 def test_no_python_outside_archive_reader(spark, sf0001):
     from loglens.plans import traffic
     plan = traffic.page_view_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()

@@ -9,7 +9,6 @@ from loglens.operators.access_log import parse_combined_log
 from loglens.operators.behaviour import traffic_anomaly_hours
 from loglens.operators.cleaning import parse_common_log
 from loglens.plans.access import run_load_parsed_access_log
-from loglens.streaming.state import LineStore
 from tests.helpers import line_table
 
 
@@ -32,14 +31,6 @@ def test_request_table_equals_one_load_in_any_order(spark, scratch):
         assert sorted((r.file_name, r.byte_offset) for r in spark.read.parquet(table).collect()) == expected
 
 
-def test_line_store_takes_a_batch_without_new_lines(spark, scratch):
-    rows = spark.createDataFrame([("f", 0, "x", "2026-03-05")], "file_name string, byte_offset long, value string, obs_date string")
-    store = LineStore(spark, os.path.join(scratch, "lines"), partition_by=["obs_date"])
-    assert store.add(rows, 0).count() == 1
-    again = LineStore(spark, os.path.join(scratch, "lines"), partition_by=["obs_date"])
-    assert again.add(rows, 1).count() == 0 and again.all().count() == 1
-
-
 def test_carriage_return_and_long_status(spark):
     line = '192.0.2.8 - - [05/Mar/2026:10:00:00 +0800] "GET /a HTTP/1.1" 200 1'
     assert [r.matched for r in parse_common_log(line_table(spark, [("a.20260305", line), ("b.20260305", line + "\r")]))

@@ -9,6 +9,7 @@ from loglens.operators import traffic as T
 from loglens.plans import incremental as INC
 from loglens.sources.tables import LINE_SCHEMA, stream_lines
 from loglens.streaming import jobs as SJ
+from loglens.streaming.state import BatchTable
 from tests.helpers import pages_table
 
 
@@ -49,13 +50,57 @@ def test_stream_parse_and_page_views_restart(spark, scratch):
 
 
 def test_replayed_batch_is_idempotent(spark, scratch):
-    from loglens.streaming.state import LineStore
     rows = spark.createDataFrame(files(5), LINE_SCHEMA)
-    store = LineStore(spark, os.path.join(scratch, "store"))
-    store.add(rows, 0)
-    store.add(rows, 1)
-    store.add(rows, 1)
-    assert store.all().count() == 6
+    table = BatchTable(spark, os.path.join(scratch, "lines"), rows.schema)
+    table.write(rows, 0)
+    table.write(rows, 0)
+    assert table.read().count() == 6
+    table.write_new(rows.union(spark.createDataFrame([("new", 0, "x", None)], LINE_SCHEMA)), ["file_name", "byte_offset"], 1)
+    assert [r.file_name for r in table.read().filter("batch = 1").collect()] == ["new"]
+
+
+def test_streams_take_a_landing_without_new_lines_and_a_cut_short_batch(spark, scratch):
+    os.makedirs(os.path.join(scratch, "access_log.parquet"))
+    land(spark, scratch, "d05", files(5))
+    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+    # What a first batch leaves when it is killed while writing.
+    os.makedirs(os.path.join(state, "requests", "batch=0", "_temporary", "0"))
+    for _ in range(2):
+        got = SJ.stream_parse_access_log(spark, stream_lines(spark, scratch, "access_log"), state, ckpt)
+        assert sorted(r.byte_offset for r in got.collect()) == [0, 100, 200, 300, 400, 500]
+        land(spark, scratch, "d05_again", files(5))
+
+
+def test_each_closed_hour_is_handed_on_once(spark, scratch):
+    os.makedirs(os.path.join(scratch, "access_log.parquet"))
+    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+
+    def landing(name, hour, arrived_hour, offset=0):
+        land(spark, scratch, name, [(f"f{hour}", offset, req("192.0.2.1", "/", f"05/Mar/2026:{hour:02d}:15:00"),
+                                     dt.datetime(2026, 3, 5, arrived_hour))])
+        SJ.stream_hourly_views_watermark(spark, stream_lines(spark, scratch, "access_log"), state, ckpt)
+        return sorted((r.hour, r.views, r.batch) for r in SJ.closed_hours(spark, state).collect())
+
+    assert landing("a", 1, 2) == []
+    assert landing("b", 7, 8) == [("2026030501", 1, 1)]  # hour 1 closed at 8
+    assert landing("c", 1, 9, 100) == [("2026030501", 1, 1)]  # a late line changes nothing
+    assert landing("d", 13, 14) == [("2026030501", 1, 1), ("2026030507", 1, 3)]
+
+
+def test_each_alert_is_raised_once(spark, scratch):
+    folder = os.path.join(scratch, "app_log_lines.parquet")
+    state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
+
+    def landing(first, n):
+        rows = [("svc/app.log", i, f"2026-03-05 10:0{i % 10}:00,000 ERROR Made.Up: failed", dt.datetime(2026, 3, 5, 10, 30))
+                for i in range(first, first + n)]
+        spark.createDataFrame(rows, LINE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        out = SJ.stream_app_error_alerts(spark, stream_lines(spark, scratch, "app_log_lines"), state, ckpt)
+        return [r.errors for r in out.collect()], [(r.errors, r.batch) for r in SJ.raised_alerts(spark, state).collect()]
+
+    assert landing(0, 4) == ([], [])
+    assert landing(2, 4) == ([6], [(6, 1)])  # two of the four lines came before
+    assert landing(6, 3) == ([9], [(6, 1)])
 
 
 def test_hourly_watermark_late_lines(spark, scratch):
@@ -148,14 +193,10 @@ def test_stream_dwell_over_many_batches_and_a_restart(spark, scratch):
     assert {r.date for r in got.collect()} == {"2026-03-05", "2026-03-06", "2026-03-07"}
 
 
-def test_snapshots_pick_the_newest_complete_version(spark, scratch):
-    from loglens.streaming.state import Snapshots
-    snaps = Snapshots(spark, os.path.join(scratch, "counts"), ["k"], ["n"])
-    for batch, n in [(0, 1), (1, 2), (3, 4)]:
-        snaps.add(spark.createDataFrame([("a", n)], "k string, n long"), batch)
-    # A folder left by a write that never finished has no success marker and is ignored.
-    os.makedirs(os.path.join(scratch, "counts", "v=7"))
-    assert snaps.versions() and sorted(snaps.versions()) == [0, 1, 3]
-    assert snaps.current().collect()[0].n == 7
-    assert snaps.latest(before=3).collect()[0].n == 3
-    assert snaps.latest(before=0) is None
+def test_newest_row_of_each_key(spark, scratch):
+    table = BatchTable(spark, os.path.join(scratch, "counts"), "k string, n long")
+    assert table.latest(["k"]).count() == 0
+    for batch, rows in enumerate([[("a", 1), (None, 5)], [("b", 2)], [("a", 3)]]):
+        table.write(spark.createDataFrame(rows, "k string, n long"), batch)
+    assert {r.k: r.n for r in table.latest(["k"]).collect()} == {"a": 3, "b": 2, None: 5}
+    assert {r.k: r.n for r in table.latest(["k"], until=1).collect()} == {"a": 1, "b": 2, None: 5}
