@@ -19,7 +19,6 @@ from loglens.operators.access_log import (
     valid_lines,
     valid_page_lines,
 )
-from loglens.operators.lines import distinct_lines
 
 # Relative standard deviation of the distinct-count sketches.
 DISTINCT_RSD = 0.01
@@ -88,8 +87,3 @@ def sampled_page_views(lines: DataFrame, pages: DataFrame, fraction: float = 0.0
     """Views per tracked page estimated from a ``fraction`` sample of the lines."""
     rows = valid_page_lines(sample_lines(lines, fraction, seed), pages)
     return rows.groupBy("request").agg((F.count(F.lit(1)) / F.lit(fraction)).alias("estimated_views"))
-
-
-def exact_page_counts(lines: DataFrame, pages: DataFrame) -> DataFrame:
-    """Exact valid views per tracked page (for checking estimates)."""
-    return distinct_lines(valid_page_lines(lines, pages)).groupBy("request").count()
