@@ -6,9 +6,9 @@ tree mixes the estimates of all depths by how well each explained the training t
 The text begins after start marks and closes with an end mark, so the probabilities of all
 texts add up to one.
 
-The tree holds the contexts and next bytes whose share of the training bytes is at least
-one in ``max_contexts``; there are at most that many of each depth, whatever the input.
-All counts are taken over the whole training text.
+The tree holds every context of the training text.  Its counts stay in a distributed table:
+each task weighs the subtrees of some three-byte contexts, and only the nodes of shorter
+contexts, whose number the alphabet bounds, are brought together to link them.
 """
 
 from __future__ import annotations
@@ -16,17 +16,23 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm.common import crc_fold, documents, map_batches
+from loglens.llm.common import crc_fold, documents
 from loglens.session import work_dir
 
 DEPTH = 5
-MAX_CONTEXTS = 1 << 23
+# Contexts of up to so many bytes link the subtrees of longer ones.
+TOP = 2
+# Grams whose subtrees one task weighs, and bytes of texts scored together, about.
+PART_GRAMS = 1 << 20
+CHUNK_BYTES = 1 << 25
 # Neither value occurs in UTF-8.
 START, END = b"\xfe", b"\xff"
 # Most words whose counts every task holds; the counts of others are joined.
@@ -55,23 +61,52 @@ def utf8(column: pa.Array) -> list[bytes]:
     return column.fill_null("").cast(pa.binary()).to_pylist()
 
 
-def count_grams(docs: DataFrame, depth: int) -> DataFrame:
-    """``gram, n``: how often each byte follows each context of ``depth`` bytes."""
+def deal_chunks(docs: DataFrame) -> DataFrame:
+    """Adds ``chunk``, equal for neighbouring texts of ``CHUNK_BYTES`` in all; ``docs`` has distinct ``row`` numbers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, waiting = (np.zeros(0, np.uint64), np.zeros(0, np.int64)), []
+        chunk, size = None, 0
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                keys = text_grams(utf8(batch.column("text").slice(start, 500)), depth)[0]
-                waiting.append(np.unique(keys, return_counts=True))
-                if sum(len(k) for k, _ in waiting) > 1 << 20:
-                    total, waiting = sum_keys(*map(np.concatenate, zip(total, *waiting))), []
-        keys, n = map(np.concatenate, zip(total, *waiting))
-        if len(keys):
-            keys, n = sum_keys(keys, n)
-            yield pa.RecordBatch.from_pydict({"gram": keys.view(np.int64), "n": n})
+            chunks = []
+            lengths = pc.fill_null(pc.binary_length(batch.column("text")), 0)
+            for row, length in zip(batch.column("row").to_pylist(), lengths.to_pylist()):
+                if chunk is None or size + length > CHUNK_BYTES:
+                    chunk, size = row, 0
+                size += length
+                chunks.append(chunk)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(chunks, pa.int64())], names=[*batch.schema.names, "chunk"])
 
-    return docs.select("text").mapInArrow(run, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return docs.mapInArrow(run, docs.withColumn("chunk", F.lit(0).cast("long")).schema)
+
+
+def count_grams(docs: DataFrame) -> DataFrame:
+    """``chunk, gram, n``: how often each byte follows each context of ``DEPTH`` bytes.
+
+    A gram has one row for each task that read texts of the chunk.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def rows() -> pa.RecordBatch:
+            keys, n = sum_keys(*map(np.concatenate, zip(*held)))
+            return pa.RecordBatch.from_pydict({"chunk": np.full(len(keys), chunk), "gram": keys.view(np.int64), "n": n})
+
+        chunk, held = None, []
+        for batch in batches:
+            chunks = batch.column("chunk").to_numpy()
+            cuts = {*range(0, len(chunks), 500), *(np.flatnonzero(chunks[1:] != chunks[:-1]) + 1).tolist(), len(chunks)}
+            for start, end in pairwise(sorted(cuts)):
+                if held and chunks[start] != chunk:
+                    yield rows()
+                    held = []
+                chunk = chunks[start]
+                keys = text_grams(utf8(batch.column("text").slice(start, end - start)), DEPTH)[0]
+                held.append(np.unique(keys, return_counts=True))
+                if sum(len(k) for k, _ in held[1:]) > 1 << 20:
+                    held = [sum_keys(*map(np.concatenate, zip(*held)))]
+        if held:
+            yield rows()
+
+    return docs.select("chunk", "text").mapInArrow(run, "chunk long, gram long, n long")
 
 
 def log_kt(ones: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -82,99 +117,104 @@ def log_kt(ones: np.ndarray, total: np.ndarray) -> np.ndarray:
         series = (y - 0.5) * np.log(y) - y + 0.5 * math.log(2 * math.pi) + 1 / (12 * y) - 1 / (360 * y**3)
         return series - sum(np.log(x + i) for i in range(8))
 
-    return log_gamma(ones + 0.5) + log_gamma(total - ones + 0.5) - log_gamma(total + 1.0) - math.log(math.pi)
-
-
-class ContextTree:
-    """Probabilities of a byte after its context, from counts by depth: ``(keys, n)`` for 0, 1, ... bytes."""
-
-    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
-        self.depth = len(levels) - 1
-        self.nodes = [self._mix(levels, bit) for bit in range(8)]
-        self.keys = levels[-1][0]
-        self.log10 = self._walk(self.keys)
-
-    @staticmethod
-    def _mix(levels: list[tuple[np.ndarray, np.ndarray]], bit: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """For one of the eight decisions: each depth's nodes and the chance of a 1 where the path ends there."""
-        nodes, ones, total, parent = [], [], [], []
-        for depth, (keys, n) in enumerate(levels):
-            ids = keys >> np.uint64(8 - bit)
-            first = np.flatnonzero(np.concatenate(([True], ids[1:] != ids[:-1])))[:len(keys)]
-            nodes.append(ids[first])
-            total.append(np.add.reduceat(n, first).astype(float) if len(n) else n.astype(float))
-            set_bits = n * ((keys >> np.uint64(7 - bit)) & np.uint64(1)).astype(np.int64)
-            ones.append(np.add.reduceat(set_bits, first).astype(float) if len(n) else n.astype(float))
-            if depth:
-                above = nodes[-1] & np.uint64((1 << 8 * (depth - 1) + bit) - 1)
-                parent.append(np.searchsorted(nodes[depth - 1], above))
-        own = [log_kt(o, t) for o, t in zip(ones, total)]
-        # Contexts that the tree doesn't hold share one more branch below each node.
-        other = [(ones[d] - np.bincount(p, ones[d + 1], len(ones[d])), total[d] - np.bincount(p, total[d + 1], len(ones[d])))
-                 for d, p in enumerate(parent)]
-        mixed, weight = own[-1], []
-        for depth in range(len(parent) - 1, -1, -1):
-            below = np.bincount(parent[depth], mixed, len(own[depth])) + log_kt(*other[depth])
-            mixed = np.logaddexp(own[depth], below) - math.log(2)
-            weight.insert(0, np.exp(own[depth] - math.log(2) - mixed))
-        out, rest, done = [], np.ones(len(nodes[0])), np.zeros(len(nodes[0]))
-        for depth, ids in enumerate(nodes):
-            estimate = (ones[depth] + 0.5) / (total[depth] + 1)
-            if depth == len(parent):
-                out.append((ids, (done + rest * estimate).astype(np.float32)))
-                break
-            done, rest = done + rest * weight[depth] * estimate, rest * (1 - weight[depth])
-            out.append((ids, (done + rest * (other[depth][0] + 0.5) / (other[depth][1] + 1)).astype(np.float32)))
-            done, rest = done[parent[depth]], rest[parent[depth]]
-        return out
-
-    def _walk(self, keys: np.ndarray) -> np.ndarray:
-        """Base-10 logarithms of the probabilities, each decision by the longest context in the tree."""
-        out = np.zeros(len(keys))
-        for bit in range(8):
-            chance, left = np.full(len(keys), 0.5), np.arange(len(keys))
-            for depth in range(self.depth, -1, -1):
-                nodes, ones = self.nodes[bit][depth]
-                if len(nodes) and len(left):
-                    wanted = (keys[left] & np.uint64((1 << 8 * (depth + 1)) - 1)) >> np.uint64(8 - bit)
-                    at = np.minimum(np.searchsorted(nodes, wanted), len(nodes) - 1)
-                    hit = nodes[at] == wanted
-                    chance[left[hit]] = ones[at[hit]]
-                    left = left[~hit]
-            set_bit = (keys >> np.uint64(7 - bit)) & np.uint64(1) == 1
-            out += np.log10(np.where(set_bit, chance, 1 - chance))
-        return out
-
-    def score(self, texts: list[bytes]) -> np.ndarray:
-        """Base-10 logarithm of each text's probability, its end included."""
-        keys, ends = text_grams(texts, self.depth)
-        if not len(self.keys):
-            return np.add.reduceat(self._walk(keys), ends[:-1])
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        out = self.log10[at]
-        other = np.flatnonzero(self.keys[at] != keys)
-        out[other] = self._walk(keys[other])
-        return np.add.reduceat(out, ends[:-1])
-
-
-def learn_tree(docs: DataFrame, depth: int = DEPTH, max_contexts: int = MAX_CONTEXTS) -> ContextTree:
-    """The tree of all texts of ``docs`` (a null text is empty); without rows every byte is equally likely.
-
-    At most ``(depth + 1) * max_contexts`` counts reach the driver.
+    known = log_gamma(ones + 0.5) + log_gamma(total - ones + 0.5) - log_gamma(total + 1.0) - math.log(math.pi)
+    return np.where(total > 0, known, 0.0)
+
+
+def shorten(ids: np.ndarray, depth: int, bit: int, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The nodes with only ``depth`` bytes of context, each old node's place among them, and sums of ``values``."""
+    ids, place = np.unique(ids & np.uint64((1 << 8 * depth + bit) - 1), return_inverse=True)
+    return ids, place, *(np.bincount(place, v, len(ids)) for v in values)
+
+
+def mix(ids: np.ndarray, ones: np.ndarray, total: np.ndarray, bit: int, longest: int, shortest: int,
+        below: np.ndarray | None = None) -> tuple[tuple[np.ndarray, ...], np.ndarray, np.ndarray]:
+    """Weighs the estimates of the depths from ``longest`` to ``shortest`` for one of the eight decisions.
+
+    ``ids`` are the nodes of the longest contexts and ``below`` what the tree under them
+    makes of the training text, if it goes on.  Returns the shortest contexts' nodes, ones,
+    totals and mixed log probabilities; and for each of ``ids`` the chance of a 1 from these
+    depths and the weight that is left for longer contexts.
     """
-    spark = docs.sparkSession
+    steps = []
+    for depth in range(longest, shortest - 1, -1):
+        own = log_kt(ones, total)
+        mixed = own if below is None else np.logaddexp(own, below) - math.log(2)
+        weight = np.ones(len(own)) if below is None else np.exp(own - math.log(2) - mixed)
+        steps.append([weight, (ones + 0.5) / (total + 1), slice(None)])
+        if depth > shortest:
+            ids, steps[-1][2], ones, total, below = shorten(ids, depth - 1, bit, ones, total, mixed)
+    done, rest = np.zeros(len(ids)), np.ones(len(ids))
+    for weight, estimate, parent in reversed(steps):
+        done, rest = done[parent], rest[parent]
+        done, rest = done + rest * weight * estimate, rest * (1 - weight)
+    return (ids, ones, total, mixed), done, rest
+
+
+def decisions(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, list[tuple[np.ndarray, ...]]]:
+    """One task's grams; for each decision whether it is a 1, its node's place, and the nodes with ones and totals."""
+    columns = [(b.column("gram").to_numpy(), b.column("n").to_numpy()) for b in batches]
+    keys, n = map(np.concatenate, zip((np.zeros(0, np.int64), np.zeros(0, np.int64)), *columns))
+    keys, out = keys.astype(np.uint64), []
+    for bit in range(8):
+        is_one = keys >> np.uint64(7 - bit) & np.uint64(1) == 1
+        ids, place, ones, total = shorten(keys >> np.uint64(8 - bit), DEPTH, bit, n * is_one, n)
+        out.append((is_one, place, ids, ones, total))
+    return keys, out
+
+
+def score_grams(grams: DataFrame) -> DataFrame:
+    """``gram, log10``: the logarithm of each byte's probability after its context.
+
+    ``grams`` has ``gram, n`` with distinct grams; those that the training text lacks have 0.
+    """
+    spark = grams.sparkSession
     path = work_dir(spark, "grams")
-    count_grams(docs, depth).write.parquet(path)
+    grams.write.parquet(path)
     grams = spark.read.parquet(path)
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = [(F.lit(d).alias("depth"), F.col("gram").bitwiseAND(F.lit((1 << 8 * (d + 1)) - 1)).alias("key"), "n")
-              for d in range(depth + 1)]
-    wide = grams.select(F.explode(F.array(*(F.struct(*(c if not isinstance(c, str) else F.col(c) for c in level))
-                                            for level in levels))).alias("row")).select("row.*")
-    held = (wide.groupBy("depth", "key").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= total / max_contexts).toArrow().sort_by([("depth", "ascending"), ("key", "ascending")]))
-    of, keys, n = (held.column(c).to_numpy() for c in ("depth", "key", "n"))
-    return ContextTree([(keys[of == d].astype(np.uint64), n[of == d]) for d in range(depth + 1)])
+    parts = max(spark.sparkContext.defaultParallelism, grams.count() // PART_GRAMS)
+    subtree = F.col("gram").bitwiseAND(F.lit((1 << 8 * (TOP + 2)) - 256))
+    grams = grams.repartition(parts, subtree)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bit, (_, _, *nodes) in enumerate(decisions(batches)[1]):
+            (ids, ones, total, mixed), _, _ = mix(*nodes, bit, DEPTH, TOP + 1)
+            ids, _, ones, total, mixed = shorten(ids, TOP, bit, ones, total, mixed)
+            yield pa.RecordBatch.from_pydict({"bit": np.full(len(ids), bit, np.int32), "node": ids.view(np.int64),
+                                              "ones": ones, "total": total, "below": mixed})
+
+    linked = (grams.mapInArrow(gather, "bit int, node long, ones double, total double, below double")
+              .groupBy("bit", "node").agg(*(F.sum(c).alias(c) for c in ("ones", "total", "below"))).toArrow()
+              .sort_by([("bit", "ascending"), ("node", "ascending")]))
+    of, ids, *sums = (linked.column(c).to_numpy() for c in ("bit", "node", "ones", "total", "below"))
+    top = []
+    for bit in range(8):
+        nodes, (ones, total, below) = ids[of == bit].astype(np.uint64), (s[of == bit] for s in sums)
+        top.append((nodes, *mix(nodes, ones, total, bit, TOP, 0, below)[1:]))
+    shared = spark.sparkContext.broadcast(top)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, found = decisions(batches)
+        out = np.zeros(len(keys))
+        for bit, (is_one, place, *nodes) in enumerate(found):
+            if len(keys):
+                above, done, rest = shared.value[bit]
+                at = np.searchsorted(above, nodes[0] & np.uint64((1 << 8 * TOP + bit) - 1))
+                chance = (done[at] + rest[at] * mix(*nodes, bit, DEPTH, TOP + 1)[1])[place]
+                out += np.log10(np.where(is_one, chance, 1 - chance))
+        yield pa.RecordBatch.from_pydict({"gram": keys.view(np.int64), "log10": out})
+
+    return grams.mapInArrow(score, "gram long, log10 double")
+
+
+def learn_grams(training: DataFrame, asked: DataFrame) -> DataFrame:
+    """``gram, log10`` for the grams of ``asked`` under the tree of all texts of ``training``.
+
+    A null text is empty; without rows every byte is equally likely.
+    """
+    counts = count_grams(training.select(F.lit(0).cast("long").alias("chunk"), "text")).select("gram", "n")
+    new = asked.select("gram", F.lit(0).cast("long").alias("n"))
+    return score_grams(counts.unionByName(new).groupBy("gram").agg(F.sum("n").alias("n")))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -219,17 +259,26 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     text is empty; rows are scored one by one, so repeated rows and keys stay as they are.
     """
     spark = docs.sparkSession
-    tree = learn_tree(training)
+    # Written once: the row numbers and chunks then stay the same for all uses.
+    path = work_dir(spark, "texts")
+    deal_chunks(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")).write.parquet(path)
+    texts = spark.read.parquet(path)
+    path = work_dir(spark, "asked")
+    count_grams(texts).select("chunk", "gram").write.parquet(path)
+    asked = spark.read.parquet(path)
+    answers = asked.join(learn_grams(training, asked), "gram")
     path = work_dir(spark, "words")
     count_words(training).write.parquet(path)
     words = spark.read.parquet(path)
     common, _ = common_words(words)
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
-    shared = spark.sparkContext.broadcast((tree, {w: math.log10(n + 1) for w, n in common.items()}))
+    shared = spark.sparkContext.broadcast({w: math.log10(n + 1) for w, n in common.items()})
 
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        model, logs = shared.value
+    def run(batch: pa.Table, grams: np.ndarray, log10: np.ndarray) -> pa.Table:
+        logs = shared.value
         texts = utf8(batch.column("text"))
+        keys, ends = text_grams(texts, DEPTH)
+        score = np.add.reduceat(log10[np.searchsorted(grams, keys)], ends[:-1])
         n, known, base, rare = [], [], [], []
         for text in texts:
             tokens = [*text.lower().split(), END_WORD]
@@ -238,17 +287,22 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
             n.append(len(tokens))
             known.append(len(tokens) - len(rare[-1]))
             base.append(sum(f for f in found if f is not None))
-        return pa.RecordBatch.from_pydict({
+        return pa.table({
             "row": batch.column("row"), "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
             "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(known, pa.int64()),
-            "logs": pa.array(base, pa.float64()), "score": pa.array(model.score(texts), pa.float64()),
+            "logs": pa.array(base, pa.float64()), "score": pa.array(score, pa.float64()),
             "rare": pa.array(rare, pa.list_(pa.binary()))})
 
-    # Written once: the row numbers then stay the same for both uses.
+    def run_chunk(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, log10 = (answers.column(c).to_numpy() for c in ("gram", "log10"))
+        order = np.argsort(grams)
+        grams, log10 = grams[order].astype(np.uint64), log10[order]
+        return pa.concat_tables(run(rows.slice(start, 500), grams, log10) for start in range(0, rows.num_rows, 500))
+
     path = work_dir(spark, "scores")
-    map_batches(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text"), run,
-                "row long, doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, "
-                "rare array<binary>", rows=500).write.parquet(path)
+    texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+        run_chunk, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, "
+        "rare array<binary>").write.parquet(path)
     scored = spark.read.parquet(path)
     rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word")
             .groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("more")))

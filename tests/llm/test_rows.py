@@ -4,6 +4,8 @@ import hashlib
 import os
 import re
 from collections import Counter
+from functools import lru_cache
+from math import lgamma, log, pi
 
 import numpy as np
 import pytest
@@ -80,23 +82,75 @@ def test_languages_on_held_out_texts(spark):
     assert {(r.lang_pred, r.score) for r in odd.collect()} == {("und", 0.0)}
 
 
-@pytest.mark.parametrize("share", [1 << 30, 40])
-def test_context_tree_is_a_distribution(share):
-    texts = [b"abracadabra", b"abraham", b"", b"barbara and abby"] * 5
-    keys, _ = context_tree.text_grams(texts, 2)
-    levels = []
-    for depth in range(3):
-        found, n = context_tree.sum_keys(keys & np.uint64((1 << 8 * (depth + 1)) - 1), np.ones(len(keys), np.int64))
-        held = n >= len(keys) / share
-        levels.append((found[held], n[held]))
-    tree = context_tree.ContextTree(levels)
-    for context in (b"ab", b"zz", b"\xfe\xfe", b"ra"):
-        all_next = np.array([int.from_bytes(context + bytes([b]), "big") for b in range(256)], np.uint64)
-        assert abs(np.sum(10 ** tree._walk(all_next)) - 1) < 1e-4
-    good, bad = tree.score([b"abraham", b"qwxzjkv"])
+def test_context_tree_is_a_distribution(spark):
+    docs = table(spark, ["abracadabra", "abraham", "", "barbara and abby"] * 5)
+    contexts = (b"racab", b"zzzzz", b"\xfe\xfe\xfe\xfe\xfe", b"abbra", b"\xfeabra")
+    asked = [(int.from_bytes(context + bytes([b]), "big"),) for context in contexts for b in range(256)]
+    found = {r.gram: r.log10 for r in context_tree.learn_grams(docs, spark.createDataFrame(asked, "gram long")).collect()}
+    for start in range(0, len(asked), 256):
+        assert abs(sum(10 ** found[gram] for gram, in asked[start:start + 256]) - 1) < 1e-9
+    texts = spark.createDataFrame([(1, True, "abraham"), (2, True, "qwxzjkv")], "doc_id long, held_out boolean, text string")
+    good, bad = (r.score for r in context_tree.score_documents(texts, docs).orderBy("doc_id").collect())
     assert good > bad
 
 
+def plain_weighting(training, text, depth=context_tree.DEPTH):
+    """The text's log10 probability by the recursive definition, with every context."""
+    counts = Counter()
+    for data in (b"\xfe" * depth + t.encode() + b"\xff" for t in training):
+        for i in range(depth, len(data)):
+            bits = f"{data[i]:08b}"
+            counts.update((data[i - d:i], bits[:b], bits[b]) for d in range(depth + 1) for b in range(8))
+    children = {}
+    for context, bits, _ in counts:
+        if context:
+            children.setdefault((context[1:], bits), set()).add(context)
+
+    @lru_cache(None)
+    def own(context, bits):
+        a, b = counts[context, bits, "0"], counts[context, bits, "1"]
+        return lgamma(a + 0.5) + lgamma(b + 0.5) - lgamma(a + b + 1) - log(pi)
+
+    @lru_cache(None)
+    def mixed(context, bits):
+        if len(context) == depth:
+            return own(context, bits)
+        return np.logaddexp(own(context, bits), sum(mixed(c, bits) for c in children.get((context, bits), ()))) - log(2)
+
+    def chance(before, bits, d):
+        context = before[len(before) - d:]
+        a, b = counts[context, bits, "0"], counts[context, bits, "1"]
+        if d == depth:
+            return (b + 0.5) / (a + b + 1)
+        weight = np.exp(own(context, bits) - log(2) - mixed(context, bits))
+        return weight * (b + 0.5) / (a + b + 1) + (1 - weight) * chance(before, bits, d + 1)
+
+    data, total = b"\xfe" * depth + text.encode() + b"\xff", 0.0
+    for i in range(depth, len(data)):
+        bits = f"{data[i]:08b}"
+        for b in range(8):
+            one = chance(data[i - depth:i], bits[:b], 0)
+            total += np.log10(one if bits[b] == "1" else 1 - one)
+    return total
+
+
+def test_context_tree_equals_the_recursive_definition(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "CHUNK_BYTES", 300)
+    training = [ENGLISH] * 40 + ["Zwölf Boxkämpfer jagen Viktor"]
+    texts = ["Boxkämpfer jagen", "the cat", "", "日本 qq", ENGLISH]
+    docs = spark.createDataFrame([(i, True, t) for i, t in enumerate(texts)], "doc_id long, held_out boolean, text string")
+    found = context_tree.score_documents(docs, spark.createDataFrame([(t,) for t in training], "text string")).collect()
+    assert {r.doc_id: r.score for r in found} == pytest.approx({i: plain_weighting(training, t) for i, t in enumerate(texts)}, abs=1e-5)
+
+
+def test_rare_contexts_count_in_a_long_training_text(spark):
+    rare = "Zwölf Boxkämpfer jagen Viktor"
+    training = spark.range(200).selectExpr("repeat('a b ', 25000) text").union(spark.createDataFrame([(rare,)], "text string"))
+    docs = spark.createDataFrame([(1, True, rare), (2, True, rare[::-1])], "doc_id long, held_out boolean, text string")
+    known, turned = (r.score for r in context_tree.score_documents(docs, training).orderBy("doc_id").collect())
+    assert known > turned + 5
+
+
 def test_base_scores_equal_a_plain_count(spark):
     texts = ODD + ["the cat the dog"] * 3
     docs = table(spark, texts).selectExpr("doc_id", "text", "false held_out")
