@@ -86,6 +86,15 @@ def test_benchmark_items_are_found_with_changed_words(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 7), (2, 3)}
 
 
+def test_long_benchmark_items_are_found(spark):
+    items = [(i, made_up(300 + i, n, 5000)) for i, n in enumerate((24, 49, 150, 400, 1500))]
+    docs = [(i, f"{made_up(i, 31 + i, 5000)} {text} {made_up(-i, 40, 5000)}") for i, text in items]
+    docs += [(i, made_up(i, 100, 5000)) for i in range(5, 60)]
+    found = latent_decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                              spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(5)}
+
+
 def test_shards_hold_every_row_once(spark):
     rows = [(i % 5, made_up(i % 9, 20)) for i in range(203)] + [(None, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
