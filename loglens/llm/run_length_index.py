@@ -7,6 +7,10 @@ segments in suffix order, cut into runs.  The length of the match with the neigh
 suffix is sampled at the ends of the runs only.  In text order it falls by one per byte
 between samples, so a single sweep streams the match lengths of all positions, and every
 match of ``length`` bytes marks its bytes.
+
+Anchors with more segments than an index holds, such as those of a passage that many texts
+share, have none: the strings of ``length`` bytes around them are dealt out and counted by
+hashes of the whole string.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ LENGTH = 200
 ANCHOR = 50
 # Bits of the filter that tells which anchors occur again.
 FILTER_BITS = 1 << 27
-# Bytes of segments in one index.
+# Bytes of segments in one index, about; no anchor has more in it.
 INDEX_BYTES = 1 << 19
 
 
@@ -39,13 +43,18 @@ def slide(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
     return values
 
 
+def window_hashes(data: np.ndarray, size: int, letters: np.ndarray = LETTERS) -> np.ndarray:
+    """A hash of the ``size`` bytes that start at each place."""
+    up, down = powers(len(data) + 1)
+    prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum(letters[data] * up[:-1])))
+    return mix((prefix[size:] - prefix[:-size]) * down[:len(data) - size + 1])
+
+
 def anchors(data: np.ndarray, length: int = LENGTH, size: int = ANCHOR) -> tuple[np.ndarray, np.ndarray]:
     """Places and hashes of the k-grams that are the smallest of a string of ``length`` bytes."""
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    up, down = powers(len(data) + 1)
-    prefix = np.concatenate((np.zeros(1, np.uint64), np.cumsum(LETTERS[data] * up[:-1])))
-    hashes = mix((prefix[size:] - prefix[:-size]) * down[:len(data) - size + 1])
+    hashes = window_hashes(data, size)
     width = length - size + 1
     smallest = slide(hashes, width, np.minimum)
     around = np.concatenate((np.zeros(width - 1, np.uint64), smallest, np.zeros(width - 1, np.uint64)))
@@ -194,6 +203,52 @@ def index_groups(table: pa.Table) -> pa.Table:
                      "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32())})
 
 
+def count_strings(distinct: DataFrame) -> DataFrame:
+    """The repeated spans of distinct segments, like ``index_groups``, without gathering an anchor's segments.
+
+    Only strings that occur once are traced back to their segment, so a string that all
+    segments share is a partial count in each task and no more.
+    """
+
+    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
+        segment = batch.column("segment").to_pylist()
+        sizes = np.array([len(s) for s in segment], np.int64)
+        data = np.frombuffer(b"".join(segment), np.uint8)
+        owner = np.repeat(np.arange(len(segment)), sizes)
+        start = np.arange(len(data)) - (np.cumsum(sizes) - sizes)[owner]
+        places = np.flatnonzero(start <= sizes[owner] - LENGTH)
+        owner, start = owner[places], start[places]
+        # Two hashes of 64 bits, as billions of strings may be compared.
+        first, second = (window_hashes(data, LENGTH, letters)[places].view(np.int64) if len(places) else places
+                         for letters in (LETTERS, mix(LETTERS)))
+        return pa.RecordBatch.from_pydict({
+            "anchor": batch.column("anchor").to_numpy()[owner], "first": first, "second": second,
+            "segment_id": batch.column("segment_id").to_numpy()[owner], "start": pa.array(start, pa.int32()),
+            "copies": batch.column("copies").to_numpy()[owner]})
+
+    def join(batch: pa.RecordBatch) -> pa.RecordBatch:
+        ids, first, last = [], [], []
+        for segment_id, size, single in zip(*(c.to_pylist() for c in batch.columns)):
+            again = np.ones(size - LENGTH + 1, bool)
+            again[single or []] = False
+            starts = np.flatnonzero(again)
+            if len(starts):
+                gaps = np.flatnonzero(np.diff(starts) > LENGTH)
+                first += starts[[0, *(gaps + 1)]].tolist()
+                last += (starts[[*gaps, -1]] + LENGTH).tolist()
+                ids += [segment_id] * (len(gaps) + 1)
+        return pa.RecordBatch.from_pydict({"segment_id": pa.array(ids, pa.int64()), "start": pa.array(first, pa.int32()),
+                                           "end": pa.array(last, pa.int32())})
+
+    single = (map_batches(distinct.select("anchor", "segment_id", "segment", "copies"), cut,
+                          "anchor long, first long, second long, segment_id long, start int, copies long")
+              .groupBy("anchor", "first", "second")
+              .agg(F.sum("copies").alias("n"), F.min("segment_id").alias("segment_id"), F.min("start").alias("start"))
+              .where("n = 1").groupBy("segment_id").agg(F.collect_list("start").alias("single")))
+    sizes = distinct.select("segment_id", F.octet_length("segment").alias("size"))
+    return map_batches(sizes.join(single, "segment_id", "left"), join, "segment_id long, start int, end int")
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """``text_id, spans`` (``start`` and ``end`` in bytes, apart and in order) for texts with repeated passages.
 
@@ -206,12 +261,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     path = work_dir(spark, "segments")
     cut_segments(docs).withColumn("segment_id", F.xxhash64("anchor", "segment")).write.option("compression", "zstd").parquet(path)
     cut = spark.read.parquet(path)
-    distinct = cut.groupBy("anchor", "segment_id", "segment").agg(F.count("*").alias("copies"))
+    sizes = cut.groupBy("anchor").agg(F.sum(F.octet_length("segment")).alias("size"))
+    path = work_dir(spark, "large-anchors")
+    sizes.where(F.col("size") > INDEX_BYTES).write.parquet(path)
+    large = spark.read.parquet(path)
+
+    def distinct(how: str) -> DataFrame:
+        return cut.join(large, "anchor", how).groupBy("anchor", "segment_id", "segment").agg(F.count("*").alias("copies"))
+
     # Anchors share an index of a few megabytes; its suffixes are ordered by anchor first.
     size = cut.agg(F.sum(F.octet_length("segment"))).first()[0] or 0
     parts = max(1, size // INDEX_BYTES)
-    spans = (distinct.withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(parts))).groupBy("part")
-             .applyInArrow(index_groups, "segment_id long, start int, end int"))
+    spans = (distinct("left_anti").withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(parts))).groupBy("part")
+             .applyInArrow(index_groups, "segment_id long, start int, end int")
+             .unionByName(count_strings(distinct("left_semi"))))
     placed = (cut.select("text_id", "at", "segment_id").distinct().join(spans, "segment_id")
               .select("text_id", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end")))
     return placed.groupBy("text_id").agg(merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))

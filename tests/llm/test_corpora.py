@@ -5,6 +5,7 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -60,7 +61,19 @@ def test_components_of_chains_and_rings(spark):
     assert len(found) == 60 and len({found[n] for n in names[:40]}) == 1 and len(set(found.values())) == 2
 
 
-def test_repeated_passages_equal_all_substrings(spark):
+@pytest.mark.parametrize("index_bytes", [run_length_index.INDEX_BYTES, 1500])
+def test_repeated_passages_equal_all_substrings(spark, monkeypatch, index_bytes):
+    index = run_length_index.index_groups
+
+    def small_index(table):
+        held = Counter()
+        for anchor, segment in zip(table.column("anchor").to_pylist(), table.column("segment").to_pylist()):
+            held[anchor] += len(segment)
+        assert max(held.values()) <= index_bytes
+        return index(table)
+
+    monkeypatch.setattr(run_length_index, "INDEX_BYTES", index_bytes)
+    monkeypatch.setattr(run_length_index, "index_groups", small_index)
     rng, shared = random.Random(5), made_up(50, 60)
     texts = [None, "", "short", "ab" * 300, "é" * 250, *(f"{made_up(i, rng.randrange(5, 60))} {shared[rng.randrange(150):]} {made_up(-i, 30)}" for i in range(1, 20))]
     texts += texts[-3:]
