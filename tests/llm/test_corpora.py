@@ -108,6 +108,15 @@ def test_long_benchmark_items_are_found(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(5)}
 
 
+def test_items_with_words_outside_the_fitted_sample_are_found(spark, monkeypatch):
+    monkeypatch.setattr(latent_decontamination, "FIT_DOCUMENTS", 5)
+    items = [(i, made_up(500 + i, 25, 10**6)) for i in range(20)]
+    docs = [(i, f"{made_up(i, 40)} {text} {made_up(-i, 40)}") for i, text in items] + [(i, made_up(i, 100)) for i in range(20, 100)]
+    found = latent_decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                              spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(20)}
+
+
 def test_shards_hold_every_row_once(spark):
     rows = [(i % 5, made_up(i % 9, 20)) for i in range(203)] + [(None, None)]
     df = spark.createDataFrame(rows, "doc_id long, text string")
