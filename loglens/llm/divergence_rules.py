@@ -23,8 +23,6 @@ SYMBOLS = "[#*$%&|<>]+"
 CLASSES = {"lower": r"\p{Ll}+", "space": SPACE, "upper": r"\p{Lu}+", "digit": r"\p{N}+", "symbol": SYMBOLS,
            "stop": r"[.,]+", "call": "[!?]+"}
 COMMON_WORDS = 8
-# The most frequent languages that have references of their own; others are compared with all documents.
-LANGUAGES = 1000
 RESULTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
            "class_distance", "word_distance")
 MIN_CHARS, MIN_WORDS = 200, 50
@@ -81,18 +79,16 @@ def repeated_words(words: str) -> Column:
 
 
 def language_references(docs: DataFrame) -> DataFrame:
-    """One row per language: class shares, common words and their shares.
-
-    One more row, with a null language and without words, has the class shares of all documents.
-    """
+    """One row per language: class shares, common words and their shares."""
     classes = range(len(CLASSES) + 1)
     sums = [F.sum(F.col("_classes")[i]).alias(f"c{i}") for i in classes]
     chars = F.greatest(reduce(add, (F.col(f"c{i}") for i in classes)), F.lit(1))
-    totals = class_sizes(docs).rollup("lang").agg(*sums, F.grouping("lang").alias("all"))
-    words = (docs.where("lang is not null").select(F.col("lang").alias("of"), F.explode(text_words()).alias("word"))
+    docs = docs.where("lang is not null")
+    totals = class_sizes(docs).groupBy("lang").agg(*sums)
+    words = (docs.select(F.col("lang").alias("of"), F.explode(text_words()).alias("word"))
              .groupBy("of").agg(F.count("*").alias("words"), F.expr(f"approx_top_k(word, {COMMON_WORDS}, 4096)").alias("top")))
-    return (totals.where("lang is not null or all = 1").join(words, F.col("lang") == F.col("of"), "left")
-            .select("lang", "words", F.array(*(F.col(f"c{i}") / chars for i in classes)).alias("class_shares"),
+    return (totals.join(words, F.col("lang") == F.col("of"), "left")
+            .select("lang", F.array(*(F.col(f"c{i}") / chars for i in classes)).alias("class_shares"),
                     F.col("top.item").alias("common"),
                     F.transform("top.count", lambda n: n / F.col("words")).alias("word_shares")))
 
@@ -101,22 +97,18 @@ def judge(docs: DataFrame) -> DataFrame:
     """``docs`` (with ``text`` and ``lang``) with the counts, ``base_failed``, ``kept`` and both distances.
 
     Fails the base rules: under 50 words, or more than half of the words in repeated
-    three-word windows.  A distance is null for texts too short for it, and the words' one
-    also without a reference for the language; it then rejects nothing.  Rows are judged
+    three-word windows.  A distance is null for texts too short for it and for texts without
+    a language; it then rejects nothing.  Rows are judged
     one by one, so repeated rows get equal verdicts.
     """
     docs = docs.drop(*RESULTS)
     reference = F.struct("class_shares", "common", "word_shares")
     spark = docs.sparkSession
-    path = work_dir(spark, "references")  # read twice below, gathered once
+    path = work_dir(spark, "references")  # their size, known once written, decides how they are joined
     language_references(docs).write.parquet(path)
-    references = spark.read.parquet(path)
-    own = F.broadcast(references.where("lang is not null").orderBy(F.desc("words"), "lang").limit(LANGUAGES)
-                      .select(F.col("lang").alias("_lang"), reference.alias("_own")))
-    rest = F.broadcast(references.where("lang is null").select(reference.alias("_all")))
+    references = spark.read.parquet(path).select(F.col("lang").alias("_lang"), reference.alias("_ref"))
     rows = compute_once(class_sizes(docs), "_words", text_words())
-    rows = (rows.join(own, F.col("lang") == F.col("_lang"), "left").join(rest, how="left")
-            .withColumn("_ref", F.coalesce("_own", "_all")))
+    rows = rows.join(references, F.col("lang") == F.col("_lang"), "left")
     n_words = F.size("_words").cast("long")
     shares = [F.coalesce((n_words - F.size(F.array_remove("_words", F.get("_ref.common", F.lit(k))))) / F.greatest(n_words, F.lit(1)), F.lit(0.0))
               for k in range(COMMON_WORDS)]
@@ -134,8 +126,8 @@ def judge(docs: DataFrame) -> DataFrame:
         "word_chars": chars - F.col("_classes")[list(CLASSES).index("space")],
         "n_symbols": F.col("_classes")[list(CLASSES).index("symbol")]})
     rows = compute_once(rows, "_distance", F.struct(
-        F.when(chars >= MIN_CHARS, js_distance([F.col("_classes")[i] / chars for i in classes],
-                                               [F.col("_ref.class_shares")[i] for i in classes])).alias("of_classes"),
+        F.when((chars >= MIN_CHARS) & F.col("_ref").isNotNull(), js_distance(
+            [F.col("_classes")[i] / chars for i in classes], [F.col("_ref.class_shares")[i] for i in classes])).alias("of_classes"),
         F.when((F.col("n_words") >= MIN_WORDS) & F.col("_ref.common").isNotNull(),
                js_distance(with_others("_found.words"), with_others("_ref.word_shares"))).alias("of_words")))
     class_distance, word_distance = F.col("_distance.of_classes"), F.col("_distance.of_words")

@@ -50,6 +50,14 @@ def test_quality_rejects_other_distributions(spark):
     assert {r.doc_id for r in rows.collect() if r.kept} == set(range(30))
 
 
+def test_every_language_has_its_own_reference(spark):
+    docs = spark.range(1100).selectExpr("id doc_id", "repeat(concat('w', id, ' and '), 60) text", "concat('l', id) lang")
+    other = spark.createDataFrame([(-1, " ".join(f"日本{i}語テキスト" for i in range(60)), None)], "doc_id long, text string, lang string")
+    rows = divergence_rules.judge(docs.union(other)).collect()
+    assert all(r.class_distance < 1e-6 and r.word_distance < 1e-6 for r in rows if r.lang)
+    assert [(r.kept, r.class_distance, r.word_distance) for r in rows if not r.lang] == [(True, None, None)]
+
+
 def test_empty_tables(spark):
     empty = table(spark, ["x"]).where("false")
     assert divergence_rules.judge(empty).count() == 0
