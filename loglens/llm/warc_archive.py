@@ -1,6 +1,6 @@
 """Web archives written as WARC files and read back as a table of payload chunks.
 
-Reading never holds a whole record: each payload arrives as rows of a record identifier
+Writing compresses payloads in slices, and reading never holds a whole record: each payload arrives as rows of a record identifier
 and a chunk number, and every row carries the payload's length and SHA-1 digest so far.
 The last chunk of a record therefore tells both for the whole payload.  A payload that
 occurs again is stored once; its other records are ``revisit`` records that name the
@@ -16,6 +16,7 @@ import io
 import os
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from datetime import UTC, datetime
 
@@ -56,19 +57,22 @@ def with_references(pages: DataFrame) -> DataFrame:
             .drop("first_id"))
 
 
-def record(page_id, url: str | None, payload: bytes, digest: str, refers_to, date: str) -> bytes:
-    """One WARC record; a revisit keeps the HTTP headers, with the payload's length, but no payload."""
+def record(page_id, url: str | None, payload: memoryview, digest: str, refers_to, date: str) -> Iterator[bytes | memoryview]:
+    """One WARC record in parts of bounded size; a revisit keeps the HTTP headers, with the payload's length, but no payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
-    body = http.encode() + (payload if refers_to is None else b"")
+    stored = payload if refers_to is None else payload[:0]
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
             f"WARC-Record-ID: <{ID_PREFIX}{'' if page_id is None else page_id}>", f"WARC-Date: {date}",
             "WARC-Payload-Digest: sha1:" + base64.b32encode(bytes.fromhex(digest)).decode(),
-            "Content-Type: application/http; msgtype=response", f"Content-Length: {len(body)}"]
+            "Content-Type: application/http; msgtype=response", f"Content-Length: {len(http) + len(stored)}"]
     if url is not None:  # control characters and spaces can't stand in a header's address
         head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url))
     if refers_to is not None:
         head += [f"WARC-Refers-To: <{ID_PREFIX}{refers_to}>", f"WARC-Profile: {PROFILE}"]
-    return "\r\n".join([*head, "", ""]).encode("utf-8") + body + b"\r\n\r\n"
+    yield "\r\n".join([*head, "", http]).encode("utf-8")
+    for start in range(0, len(stored), CHUNK_BYTES):
+        yield stored[start:start + CHUNK_BYTES]
+    yield b"\r\n\r\n"
 
 
 def write_archives(pages: DataFrame, folder: str, date: datetime | None = None) -> DataFrame:
@@ -95,8 +99,11 @@ def write_archives(pages: DataFrame, folder: str, date: datetime | None = None)
                     path, n = f"{root}/{uuid.uuid4().hex}.warc.gz", 0
                     out = system.open_output_stream(path, compression=None)
                 # Each record is a gzip member of its own, as readers of archives expect.
-                out.write(gzip.compress(record(page_id.as_py(), url.as_py(), payload.as_py().encode("utf-8"),
-                                               digest.as_py(), refers_to.as_py(), stamp), 1))
+                member = zlib.compressobj(1, wbits=31)
+                for part in record(page_id.as_py(), url.as_py(), memoryview(payload.as_buffer()), digest.as_py(),
+                                   refers_to.as_py(), stamp):
+                    out.write(member.compress(part))
+                out.write(member.flush())
                 n += 1
                 if out.tell() > FILE_BYTES:
                     yield close()

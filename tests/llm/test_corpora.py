@@ -1,6 +1,7 @@
 """Operators that compare, order or store whole tables, against brute force and exact round trips."""
 
 import hashlib
+import io
 import random
 from collections import Counter, defaultdict
 
@@ -146,6 +147,14 @@ def test_archives_read_back_in_chunks(spark):
     assert last[1].record_type == "revisit" and last[1].refers_to.endswith(":2") and last[1].payload_bytes == len(page.encode())
 
 
+def test_large_payloads_are_written_in_slices():
+    page = bytes(range(256)) * 20_000
+    parts = list(warc_archive.record(1, "u", memoryview(page), hashlib.sha1(page).hexdigest(), None, "2026-01-01T00:00:00Z"))
+    assert max(map(len, parts)) <= warc_archive.CHUNK_BYTES
+    (*_, last), = [list(warc_archive.read_records(io.BytesIO(b"".join(parts))))]
+    assert last[6:] == (len(page), hashlib.sha1(page).hexdigest(), True)
+
+
 def test_pipeline_keeps_columns_and_decodes(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     odd = docs.limit(3).withColumn("text", F.lit(None).cast("string")).unionByName(docs.limit(5)).unionByName(docs).withColumn("kept", F.lit("x"))
