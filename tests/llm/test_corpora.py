@@ -110,12 +110,12 @@ def test_long_benchmark_items_are_found(spark):
 
 
 def test_items_with_words_outside_the_fitted_sample_are_found(spark, monkeypatch):
-    monkeypatch.setattr(latent_decontamination, "FIT_DOCUMENTS", 5)
-    items = [(i, made_up(500 + i, 25, 10**6)) for i in range(20)]
-    docs = [(i, f"{made_up(i, 40)} {text} {made_up(-i, 40)}") for i, text in items] + [(i, made_up(i, 100)) for i in range(20, 100)]
-    found = latent_decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
-                                              spark.createDataFrame(items, "item_id long, text string"))
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, i) for i in range(20)}
+    monkeypatch.setattr(latent_decontamination, "FIT_DOCUMENTS", 25)
+    items = [(i, made_up(500 + i, 25, 10**6 if i < 20 else 8)) for i in range(40)]
+    docs = [(i, f"{made_up(i, 40, 8)} {items[i][1] if i < 20 else ''} {made_up(-i, 40, 8)}") for i in range(100)]
+    search = latent_decontamination.fit_search(spark.createDataFrame(docs, "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id long, text string"), rank=8)
+    assert {(i, item) for i, text in docs for item, _ in search.find(text) if item < 20} == {(i, i) for i in range(20)}
 
 
 def test_shards_hold_every_row_once(spark):
