@@ -12,6 +12,20 @@ from pyspark.sql import functions as F
 # White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
 WORD = r"[^\x20\x09-\x0D]+"
 
+# Letters and all bytes of other alphabets stay as they are, the rest becomes a space; A-Z in lower case.
+LETTERS = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)).lower()
+
+
+def letter_runs(text: bytes, size: int) -> Iterator[list[bytes]]:
+    """Runs of letters of a UTF-8 text, A-Z in lower case, in lists from about ``size`` bytes each."""
+    start = 0
+    while start < len(text):
+        end = min(start + size, len(text))
+        while end < len(text) and LETTERS[text[end]] != 32:  # no run is cut
+            end += 1
+        yield text[start:end].translate(LETTERS).split()
+        start = end
+
 
 def documents(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(base_dir, "documents.parquet"))
