@@ -23,9 +23,9 @@ DISPLAY_TIME_FORMAT = "yyyy.MM.dd:HH:mm:ss"
 # Strict shape of the time text: two-digit day, English month, four-digit year.
 ACCESS_TIME_SHAPE = r"^\d{2}/(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)/\d{4}:\d{2}:\d{2}:\d{2}$"
 # A status is an integer when it is an optional sign followed by decimal digits.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # A byte count is usable when it is a non-negative decimal integer.
-BYTES_TEXT = r"^[0-9]+$"
+BYTES_TEXT = r"^[0-9]+\z"
 
 
 def access_tokens(value: Column) -> Column:

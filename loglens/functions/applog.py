@@ -20,6 +20,8 @@ HEAD_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]"
 # Levels counted as errors (compared without case where the job says so).
 ERROR_LEVELS = ("ERROR", "FATAL")
 CAUSE_PREFIX = "Caused by: "
+# A trace line that names a code location.
+FRAME_PREFIX = "\tat "
 
 
 # The table's field separator and the separator of items inside its array column.
@@ -62,6 +64,22 @@ def first_nonempty_after(tokens: Column, index: int) -> Column:
     return F.get(F.filter(rest, lambda x: x != ""), 0)
 
 
+def exception_type(trace_line: Column) -> Column:
+    """A trace's first line up to its first colon; null when it is a code location or continuation."""
+    return F.when(~trace_line.startswith("\t"), F.substring_index(trace_line, ":", 1))
+
+
+def frame_location(frame: Column) -> Column:
+    """The code location that a trace line names, without its source file and line."""
+    return F.substring_index(F.substr(frame, F.lit(len(FRAME_PREFIX) + 1)), "(", 1)
+
+
+def trace_time(text: Column) -> Column:
+    """A record's time from its first 19 characters, with a space or ``T`` in the middle; null if not valid."""
+    plain = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2})T", "$1 ")
+    return F.when(valid_record_time(plain), F.try_to_timestamp(plain, F.lit("yyyy-MM-dd HH:mm:ss")))
+
+
 def service_of(file_name: Column) -> Column:
     """The file name's last path segment up to its first dot."""
     return F.substring_index(F.regexp_extract(file_name, r"([^/]*)$", 1), ".", 1)

@@ -59,8 +59,17 @@ def error_rate_by_hour(lines: DataFrame) -> DataFrame:
 
 
 def stack_traces(lines: DataFrame, bucket_bytes: int = TRACE_BUCKET_BYTES) -> DataFrame:
+    """One row per record with trace lines: their number, the first one and the root cause."""
+    return traced_records(lines, bucket_bytes).select("file_name", "head_offset", "n_trace_lines", "exception", "root_cause")
+
+
+def traced_records(lines: DataFrame, bucket_bytes: int = TRACE_BUCKET_BYTES) -> DataFrame:
     """One row per record head followed by trace lines in the same file.
 
+    ``head_time`` is the head's first 19 characters, ``exception`` its first trace
+    line, ``frame`` the first one that names a code location and ``root_cause``
+    the text of the last cause.
+
     Every non-empty line that is not a head belongs to the nearest head
     before it (by byte offset); lines before a file's first head, and empty
     lines, belong to nobody.
@@ -91,9 +100,11 @@ def stack_traces(lines: DataFrame, bucket_bytes: int = TRACE_BUCKET_BYTES) -> Da
         F.count_if(is_trace).alias("n"),
         F.min(F.when(is_trace, F.struct(offset.alias("at"), value.alias("text")))).alias("first"),
         F.max(F.when(is_cause, F.struct(offset.alias("at"), cause_text.alias("text")))).alias("cause"),
+        F.min(F.when(is_trace & value.startswith(AP.FRAME_PREFIX), F.struct(offset.alias("at"), value.alias("text")))).alias("frame"),
+        F.max(F.when(F.col("is_head"), F.substr(value, F.lit(1), F.lit(19)))).alias("head_time"),
     )
     own = parts.filter(F.col("local_head").isNotNull()).select(
-        "file_name", F.col("local_head").alias("head_offset"), "n", "first", "cause"
+        "file_name", F.col("local_head").alias("head_offset"), "n", "first", "cause", "frame", "head_time"
     )
     orphan = F.col("local_head").isNull()
     per_bucket = parts.groupBy("file_name", "bucket").agg(
@@ -101,20 +112,36 @@ def stack_traces(lines: DataFrame, bucket_bytes: int = TRACE_BUCKET_BYTES) -> Da
         F.max(F.when(orphan, F.col("n"))).alias("n"),
         F.max(F.when(orphan, F.col("first"))).alias("first"),
         F.max(F.when(orphan, F.col("cause"))).alias("cause"),
+        F.max(F.when(orphan, F.col("frame"))).alias("frame"),
     )
     before = Window.partitionBy("file_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     handed = per_bucket.withColumn("head_offset", F.max("last_head").over(before)).filter(
         F.col("head_offset").isNotNull() & (F.col("n") > 0)
-    ).select("file_name", "head_offset", "n", "first", "cause")
+    ).select("file_name", "head_offset", "n", "first", "cause", "frame", F.lit(None).cast("string").alias("head_time"))
     combined = own.unionByName(handed).groupBy("file_name", "head_offset").agg(
-        F.sum("n").alias("n_trace_lines"), F.min("first").alias("first"), F.max("cause").alias("cause")
+        F.sum("n").alias("n_trace_lines"), F.min("first").alias("first"), F.max("cause").alias("cause"),
+        F.min("frame").alias("frame"), F.max("head_time").alias("head_time"),
     )
     return combined.filter(F.col("n_trace_lines") > 0).select(
-        "file_name", "head_offset", F.col("n_trace_lines").cast("long").alias("n_trace_lines"),
-        F.col("first.text").alias("exception"), F.col("cause.text").alias("root_cause"),
+        "file_name", "head_offset", "head_time", F.col("n_trace_lines").cast("long").alias("n_trace_lines"),
+        F.col("first.text").alias("exception"), F.col("cause.text").alias("root_cause"), F.col("frame.text").alias("frame"),
     )
 
 
+def error_groups(lines: DataFrame) -> DataFrame:
+    """Records with a stack trace grouped into bugs, whatever their messages and line numbers.
+
+    A bug is the exception's type and the first code location of its trace; either may be
+    null, as a value of its own.  Times are those at the start of the records.
+    """
+    at = AP.trace_time(F.col("head_time"))
+    rows = traced_records(lines).select(AP.exception_type(F.col("exception")).alias("exception_type"), AP.frame_location(F.col("frame")).alias("location"),
+                                        F.substring_index("file_name", "/", 1).alias("node"), at.alias("at"))
+    per_node = rows.groupBy("exception_type", "location", "node").agg(F.count("*").alias("n"), F.min("at").alias("a"), F.max("at").alias("b"))
+    return per_node.groupBy("exception_type", "location").agg(
+        F.sum("n").cast("long").alias("occurrences"), F.count("*").alias("nodes"), F.min("a").alias("first_seen"), F.max("b").alias("last_seen"))
+
+
 def filter_app_log(table_rows: DataFrame, level: str, date: str) -> DataFrame:
     """Rows whose ``type`` equals ``level`` and ``rdate`` equals ``date`` exactly.
 

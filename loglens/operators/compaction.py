@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loglens.operators.lines import distinct_lines
-from loglens.operators.ordered import sequence_number
+from loglens.operators.lines import distinct_lines, line_position
+from loglens.operators.ordered import sequence_number, total_before
 
 # Offsets are bucketed by this many bytes when numbering lines, so one huge file spreads over tasks.
 SEQ_BUCKET_BYTES = 1 << 26
@@ -39,12 +39,43 @@ def merged_lines(lines: DataFrame, trailer: str | None = None, bucket_bytes: int
     )
 
 
+def folder_rows(lines: DataFrame, files: DataFrame, trailer: str | None = None) -> DataFrame:
+    """Lines of plain files (see :func:`loglens.sources.text.scan_folder`) and a trailer row after each file."""
+    if trailer is None:
+        return lines
+    return lines.unionByName(files.select("file_name", F.lit(TRAILER_OFFSET).alias("block_start"),
+                                          F.lit(0).cast("long").alias("line_id"), F.lit(trailer).alias("value")))
+
+
+def merged_files(lines: DataFrame, files: DataFrame, trailer: str | None = None) -> DataFrame:
+    """Lines of plain files as one log: ``seq, file_name, line_no, value``.
+
+    Files follow each other in byte order of their names.  ``seq`` counts all
+    rows and ``line_no`` the lines of a file, both from 1; a trailer has no
+    ``line_no``.  Each split of a file counts its own lines, and the lines
+    before it are the sum over earlier splits, so a file of any size is
+    numbered without bringing its lines together.  The lines are read twice;
+    should the second reading split a file elsewhere, the job fails rather than
+    number wrongly.
+    """
+    split = ["file_name", "block_start"]
+    counts = folder_rows(lines, files, trailer).groupBy(*split).agg(F.min("line_id").alias("first"), F.count("*").alias("n"))
+    counts = total_before(counts, split, "n").withColumn("file_start", F.min("before").over(Window.partitionBy("file_name")))
+    counts = counts.select(F.struct(*split).alias("split"), "first", "before", "file_start")
+    rows = folder_rows(lines, files, trailer)
+    rows = rows.join(counts, F.struct(*split) == F.col("split"), "left")
+    moved = F.raise_error(F.concat(F.lit("file was split differently when read again: "), F.col("file_name"))).cast("long")
+    seq = F.coalesce("before", moved) + F.col("line_id") - F.col("first") + 1
+    return rows.select(seq.alias("seq"), "file_name", F.when(F.col("block_start") != TRAILER_OFFSET, seq - F.col("file_start")).alias("line_no"), "value")
+
+
 def write_compacted(rows: DataFrame, output: str, n_files: int) -> None:
-    """Write ``n_files`` text files whose lines follow (file name, byte offset) across files.
+    """Write ``n_files`` text files whose lines follow each other by file name and place in the file.
 
     Range partitioning on the line position gives each file one contiguous
     stretch of the order, so no global numbering is needed.  An existing
     folder is refused.
     """
-    body = rows.repartitionByRange(n_files, "file_name", "byte_offset").sortWithinPartitions("file_name", "byte_offset")
+    order = line_position(rows)
+    body = rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
     body.select("value").write.mode("errorifexists").text(output)

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loglens.session import stored
+
 
 def carry_forward_max(df: DataFrame, group_cols: Sequence[str], bucket: Column, order_col: str,
                       value: Column, out_col: str) -> DataFrame:
@@ -39,14 +41,29 @@ def carry_forward_max(df: DataFrame, group_cols: Sequence[str], bucket: Column,
     )
 
 
+def total_before(counts: DataFrame, order: Sequence[str], n: str, out_col: str = "before") -> DataFrame:
+    """Add ``out_col``: the sum of ``n`` over all rows before this one in the order of the whole table.
+
+    Rows are dealt by range and summed up inside each range; only the sums of
+    the ranges, one row per task, are ordered as a whole.  The ranges are
+    stored first, since other readings could draw them elsewhere.
+    """
+    dealt = stored(counts.repartitionByRange(*order).withColumn("__part", F.spark_partition_id()), "totals")
+    inside = Window.partitionBy("__part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    parts = dealt.groupBy("__part").agg(F.sum(n).alias("__n"))
+    earlier = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select("__part", F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__earlier"))
+    total = F.col("__earlier") + F.coalesce(F.sum(n).over(inside), F.lit(0))
+    return dealt.join(parts, "__part").withColumn(out_col, total).drop("__part", "__earlier")
+
+
 def sequence_number(df: DataFrame, group_col: str, order_col: str, bucket_width: int,
                     out_col: str = "seq") -> DataFrame:
     """1-based position of each row in the order ``(group_col, order_col)`` over the whole table.
 
     Rows are numbered inside ``(group, order bucket)``; a one-row-per-bucket
-    count table gets running totals in key order and is joined back.  Only
-    that small count table is ever ordered as a whole; the rows themselves
-    stay spread over tasks.  ``(group_col, order_col)`` must be unique.
+    count table gets running totals in key order (:func:`total_before`) and is
+    joined back, so the rows stay spread over tasks.  ``(group_col, order_col)`` must be unique.
     """
     b = F.floor(F.col(order_col) / bucket_width)
     with_b = df.withColumn("__b", b)
@@ -54,8 +71,7 @@ def sequence_number(df: DataFrame, group_col: str, order_col: str, bucket_width:
         "__i", F.row_number().over(Window.partitionBy(group_col, "__b").orderBy(order_col))
     )
     counts = with_b.groupBy(group_col, "__b").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(group_col, "__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.withColumn("__before", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
+    offsets = total_before(counts, [group_col, "__b"], "__n", "__before").drop("__n")
     return inner.join(offsets, [group_col, "__b"]).withColumn(
         out_col, (F.col("__before") + F.col("__i")).cast("long")
     ).drop("__b", "__i", "__before")

@@ -80,6 +80,50 @@ def views_by_referrer_domain(lines: DataFrame) -> DataFrame:
     )
 
 
+def web_reports(parsed: DataFrame, pages: DataFrame) -> DataFrame:
+    """All web reports in one pass over parsed requests: ``report, key, n``.
+
+    ``page_views`` and ``unique_ips`` per tracked page, ``hourly_views``, ``browsers`` by
+    user-agent prefix and ``referrers`` by domain, from valid requests.  Each request
+    becomes one row per report that it counts for; they are summed up per
+    client only where clients are counted, and inside each map task first.
+    """
+    listed = pages.select(F.col("page").alias("request"), F.lit(True).alias("tracked")).distinct()
+    rows = filter_valid_requests(parsed).join(listed, "request", "left")
+
+    def entry(report: str, key: Column, client: Column | None = None) -> Column:
+        client = F.lit(None).cast("string") if client is None else client
+        return F.struct(F.lit(report).alias("report"), key.alias("key"), client.alias("client"))
+
+    page = F.when(F.col("tracked"), F.col("request"))
+    entries = F.array(entry("page_views", page), entry("unique_ips", page, F.col("remote_addr")), entry("hourly_views", F.col("hour_key")),
+                      entry("browsers", F.col("http_user_agent")), entry("referrers", A.referrer_domain(F.col("http_referer"))))
+    counts = rows.select(F.inline(entries)).where("key is not null").groupBy("report", "key", "client").agg(F.count("*").alias("n"))
+    n = F.sum(F.when(F.col("report") == "unique_ips", 1).otherwise(F.col("n")))
+    return counts.groupBy("report", "key").agg(n.cast("long").alias("n"))
+
+
+def weekly_page_review(requests: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each tracked page's week: views, visitors, errors, and last week's views.
+
+    ``requests`` comes from the stored request table.  Every page has a row for each week
+    in which the site was used at all; weeks start on Monday.  ``previous_views`` is null
+    where the week before has no such rows.
+    """
+    week = F.date_trunc("week", "request_ts").cast("date")
+    timed = requests.where("request_ts is not null").withColumn("week_start", week)
+    per_client = filter_pages(timed, pages).groupBy("week_start", "request", "remote_addr").agg(
+        F.count_if("valid").alias("v"), F.count_if(F.col("reject_reason") == "http_error").alias("e"))
+    counts = per_client.groupBy("week_start", "request").agg(
+        F.sum("v").alias("views"), F.count_if(F.col("v") > 0).alias("unique_ips"), F.sum("e").alias("errors"))
+    # The report itself is the grid of weeks and pages.
+    grid = timed.where("valid").select("week_start").distinct().crossJoin(pages.select(F.col("page").alias("request")).distinct())
+    filled = grid.join(counts, ["week_start", "request"], "left").fillna(0, ["views", "unique_ips", "errors"])
+    order = Window.partitionBy("request").orderBy("week_start")
+    before = F.when(F.date_add(F.lag("week_start").over(order), 7) == F.col("week_start"), F.lag("views").over(order))
+    return filled.withColumn("previous_views", before)
+
+
 def daily_traffic_summary(lines: DataFrame) -> DataFrame:
     """Per day: valid views, distinct valid addresses, http errors and bad statuses.
 

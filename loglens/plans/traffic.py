@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loglens.operators import search
 from loglens.operators import traffic as T
 from loglens.session import use_wall_clock
 from loglens.sinks import write_report
@@ -111,6 +112,12 @@ def new_vs_returning_ips(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.new_vs_returning_ips(read_lines(spark, base_dir, "access_log"))
 
 
+def search_terms(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search terms on the site and in referring searches, with requests and visitors."""
+    use_wall_clock(spark)
+    return search.search_terms(read_lines(spark, base_dir, "access_log"))
+
+
 def not_found_paths(spark: SparkSession, base_dir: str) -> DataFrame:
     use_wall_clock(spark)
     return T.not_found_paths(read_lines(spark, base_dir, "access_log"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 # Target size of one shuffle partition; adaptive execution merges smaller ones up to it.
@@ -72,7 +72,21 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, "loglens", *parts, uuid.uuid4().hex)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written below the shared work folder and read back: computed once, and safe when executors are lost."""
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists in the storage that its path names."""
     hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def full_path(spark: SparkSession, path: str) -> str:
+    """The path from the root of its store, for a path relative to the working folder too."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return store.makeQualified(hadoop_path).toUri().getPath()

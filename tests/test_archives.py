@@ -36,6 +36,10 @@ def _targz(members):
     return buf.getvalue()
 
 
+def _tar(members):
+    return gzip.decompress(_targz(members))
+
+
 def archives(spark):
     good_zip = _zip({"logs/h/access.log.20260308.0": A, "logs/h/access.log.20260308.1": B})
     rows = [
@@ -83,6 +87,20 @@ def test_slightly_cut_archives_from_a_folder_yield_nothing(spark, scratch, cut):
     assert status == {"whole.tar.gz": (True, 2), "cut.tar.gz": (False, 0)}
 
 
+def test_plain_tars_are_read_and_cut_ones_are_not(spark):
+    whole = _tar({"logs/a.log": A * 200, "logs/b.log": B})
+    end = len(whole.rstrip(b"\0"))
+    # Cut for the test: inside the last member, after it, and inside the end that every tar has.
+    cuts = {"inside": whole[:end - 5], "after": whole[:-(-end // 512) * 512], "end": whole[:-(-end // 512) * 512 + 600]}
+    table = spark.createDataFrame([("whole.tar", whole), *((f"{k}.tar", v) for k, v in cuts.items()), ("empty.tar", bytes(10240))],
+                                  "archive_name string, content binary")
+    lines = scan_log_archives(table).orderBy("member", "line_no").collect()
+    assert [r.value for r in lines] == ["line one", "line two"] * 200 + ["only", "no final newline"]
+    assert {r.archive_name for r in lines} == {"whole.tar"}
+    status = {r.archive_name: (r.readable, r.members) for r in archive_read_failures(table).collect()}
+    assert status == {"whole.tar": (True, 2), "empty.tar": (True, 0), **{f"{k}.tar": (False, 0) for k in cuts}}
+
+
 def test_no_python_outside_archive_reader(spark, sf0001):
     from loglens.plans import traffic
     plan = traffic.page_view_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
