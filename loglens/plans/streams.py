@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loglens.session import use_wall_clock, work_dir
 from loglens.sources.tables import read_table, stream_lines
 from loglens.streaming import jobs as SJ
+from loglens.streaming import new_errors
 
 
 def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -54,3 +55,9 @@ def stream_feed_quality(spark: SparkSession, base_dir: str) -> DataFrame:
 def stream_dwell_time(spark: SparkSession, base_dir: str) -> DataFrame:
     state, ckpt = _folders(spark, "dwell_time")
     return SJ.stream_dwell_time(spark, stream_lines(spark, base_dir, "feed_lines"), state, ckpt)
+
+
+def stream_new_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each kind of application error once, announced as soon as its first record's trace is whole."""
+    state, ckpt = _folders(spark, "new_errors")
+    return new_errors.stream_new_errors(spark, stream_lines(spark, base_dir, "app_log_lines"), state, ckpt)

@@ -52,6 +52,6 @@ class BatchTable:
         return newest.select(*keys, "newest.*")
 
     def write_new(self, rows: DataFrame, keys: Sequence[str], batch_id: int) -> None:
-        """Write the rows whose key no earlier batch wrote."""
-        earlier = self.read().filter(F.col("batch") < batch_id).select(*keys)
-        self.write(rows.join(earlier, list(keys), "left_anti"), batch_id)
+        """Write the rows whose key no earlier batch wrote; nulls are keys too."""
+        earlier = self.read().filter(F.col("batch") < batch_id).select(F.struct(*keys).alias("__written")).distinct()
+        self.write(rows.join(earlier, F.struct(*keys).eqNullSafe(F.col("__written")), "left_anti"), batch_id)
