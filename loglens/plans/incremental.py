@@ -8,6 +8,10 @@ line landed so far, and overwrites only their partitions of the target table
 (dynamic partition overwrite).  Recomputing from distinct lines makes a
 replayed batch, or a file that lands twice, change nothing.
 
+What has landed is best kept by day: :func:`land_access_lines` stores a landing in
+the request table and :func:`loglens.streaming.jobs.land_feed_lines` in a table of feed
+lines, and both then read only the days that the landing touches.
+
 :func:`apply_hourly_batch`, :func:`apply_daily_page_views_batch` and
 :func:`apply_dwell_batch` are the steps a scheduler runs when files land;
 :func:`replay_batches` applies them one landing at a time.
@@ -28,7 +32,8 @@ from pyspark.sql import functions as F
 
 from loglens.operators import access_log as AL
 from loglens.operators import dwell as DW
-from loglens.operators.lines import distinct_lines
+from loglens.operators.lines import distinct_lines, each_line_once
+from loglens.plans.access import on_days, run_load_parsed_access_log, stored_requests
 from loglens.session import use_wall_clock, work_dir
 from loglens.sources.tables import read_lines, read_table
 from loglens.streaming.jobs import read_dwell_table, replace_dwell_dates, touched_dates
@@ -60,17 +65,26 @@ def _read_partitioned(spark: SparkSession, table: str, schema: str, columns: lis
 
 def _valid_hours(lines: DataFrame) -> DataFrame:
     timed = AL.with_request_time(AL.filter_valid_requests(AL.parse_combined_log(lines)))
-    return distinct_lines(timed.filter(F.col("hour_key").isNotNull()).select("file_name", "byte_offset", "hour_key"))
+    return each_line_once(timed.filter(F.col("hour_key").isNotNull()), "hour_key", "day")
+
+
+def _on_touched_days(landed: DataFrame, touched: DataFrame) -> DataFrame:
+    """``landed`` without the days that no touched row has, if it is stored by day; the others' folders aren't read."""
+    if "day" not in landed.columns:
+        return landed
+    return landed.where(on_days(F.col("day"), [r.day for r in touched.select("day").distinct().collect()]))
+
+
+def touched_hours(batch: DataFrame, landed: DataFrame) -> DataFrame:
+    """Views of the hours that ``batch`` touches; ``landed`` are raw lines or the stored requests."""
+    hours = _valid_hours(batch).select("hour_key", "day").distinct()
+    rows = _valid_hours(_on_touched_days(landed, hours)).join(F.broadcast(hours.drop("day")), "hour_key", "left_semi")
+    return rows.groupBy(F.col("hour_key").alias("hour")).agg(F.count(F.lit(1)).alias("views"))
 
 
 def apply_hourly_batch(batch: DataFrame, landed: DataFrame, table: str) -> None:
     """Recompute the hours ``batch`` touches from ``landed`` and replace them in ``table``."""
-    hours = _valid_hours(batch).select("hour_key").distinct()
-    counts = (
-        _valid_hours(landed).join(F.broadcast(hours), "hour_key", "left_semi")
-        .groupBy(F.col("hour_key").alias("hour")).agg(F.count(F.lit(1)).alias("views"))
-    )
-    _overwrite_partitions(counts, table, "hour")
+    _overwrite_partitions(touched_hours(batch, landed), table, "hour")
 
 
 def merge_hourly_views(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
@@ -90,17 +104,30 @@ def merge_hourly_views(spark: SparkSession, base_dir: str, table: str | None = N
 
 def _valid_page_days(lines: DataFrame, pages: DataFrame) -> DataFrame:
     timed = AL.with_request_time(AL.filter_pages(AL.filter_valid_requests(AL.parse_combined_log(lines)), pages))
-    return distinct_lines(timed.filter(F.col("day").isNotNull()).select("file_name", "byte_offset", "day", "request"))
+    return each_line_once(timed.filter(F.col("day").isNotNull()), "day", "request")
+
+
+def touched_page_days(batch: DataFrame, landed: DataFrame, pages: DataFrame) -> DataFrame:
+    """Views of every tracked page on the days that ``batch`` touches; ``landed`` as in :func:`touched_hours`."""
+    days = _valid_page_days(batch, pages).select("day").distinct()
+    rows = _valid_page_days(_on_touched_days(landed, days), pages).join(F.broadcast(days), "day", "left_semi")
+    return rows.groupBy("day", "request").agg(F.count(F.lit(1)).alias("views"))
 
 
 def apply_daily_page_views_batch(batch: DataFrame, landed: DataFrame, pages: DataFrame, table: str) -> None:
     """Recompute every tracked page of the days ``batch`` touches and replace those days."""
-    days = _valid_page_days(batch, pages).select("day").distinct()
-    counts = (
-        _valid_page_days(landed, pages).join(F.broadcast(days), "day", "left_semi")
-        .groupBy("day", "request").agg(F.count(F.lit(1)).alias("views"))
-    )
-    _overwrite_partitions(counts, table, "day")
+    _overwrite_partitions(touched_page_days(batch, landed, pages), table, "day")
+
+
+def land_access_lines(spark: SparkSession, batch: DataFrame, requests: str, hourly: str, daily: str, pages: DataFrame) -> None:
+    """Store a landing in the request table and bring the hourly and daily tables up to date.
+
+    Reads the landing and the stored days that it touches, however long the history is.
+    """
+    run_load_parsed_access_log(spark, batch, requests)
+    landed = stored_requests(spark, requests)
+    apply_hourly_batch(batch, landed, hourly)
+    apply_daily_page_views_batch(batch, landed, pages, daily)
 
 
 def merge_daily_page_views(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:

@@ -205,21 +205,33 @@ def stream_dwell_time(spark: SparkSession, source: DataFrame, state: str, checkp
     lines are stored by that date and a batch reads only the dates it recomputes.
     """
     tagged = DW.with_known_feed(source)
-    rows = tagged.select(*LINE_KEY, "value", "feed", DW.observation_date(tagged).alias("obs_date")).dropDuplicates(LINE_KEY)
-    store = BatchTable(spark, os.path.join(state, "lines"), rows.schema, partition_by=["obs_date"])
-    named = BatchTable(spark, os.path.join(state, "named_dates"), "date string")
+    rows = tagged.select(*LINE_KEY, "value", "feed").dropDuplicates(LINE_KEY)
     table = os.path.join(state, "dwell")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch, batch_id)
-        so_far = store.read().filter(F.col("batch") <= batch_id)
-        new = so_far.filter(F.col("batch") == batch_id)
-        named.write(DW.file_dates(new), batch_id)
-        touched = touched_dates(new)
-        # Dates come from file names and the calendar: a few per batch.
-        days = [r.date for r in touched.collect()]
-        lines = so_far.filter(F.col("obs_date").isin(days)).drop("obs_date", "batch")
-        replace_dwell_dates(spark, lines, touched, table, cuts, named_dates=named.read().select("date").distinct())
-
-    run_stream(rows, checkpoint, handle, "append")
+    run_stream(rows, checkpoint, lambda batch, batch_id: land_feed_lines(spark, batch, batch_id, state, table, cuts), "append")
     return read_dwell_table(spark, table)
+
+
+def feed_store(spark: SparkSession, state: str) -> tuple[BatchTable, BatchTable]:
+    """The feed lines landed so far, by the date of their time, and the dates that their files name."""
+    lines = BatchTable(spark, os.path.join(state, "lines"), "file_name string, byte_offset long, value string, feed string, obs_date string",
+                       partition_by=["obs_date"])
+    return lines, BatchTable(spark, os.path.join(state, "named_dates"), "date string")
+
+
+def land_feed_lines(spark: SparkSession, lines: DataFrame, landing: int, state: str, table: str, cuts: str = DW.DEFAULT_CUTS) -> None:
+    """Store a landing's feed lines below ``state`` and replace the dates in the dwell ``table`` that they bear on.
+
+    Only the stored lines of those dates are read again.  ``landing`` grows from landing to
+    landing; one that runs again replaces its own lines.
+    """
+    store, named = feed_store(spark, state)
+    tagged = lines if "feed" in lines.columns else DW.with_known_feed(lines)
+    store.write(tagged.withColumn("obs_date", DW.observation_date(tagged)), landing)
+    so_far = store.read().filter(F.col("batch") <= landing)
+    new = so_far.filter(F.col("batch") == landing)
+    named.write(DW.file_dates(new), landing)
+    touched = touched_dates(new)
+    # Dates come from file names and the calendar: a few per landing.
+    days = [r.date for r in touched.collect()]
+    lines = so_far.filter(F.col("obs_date").isin(days)).drop("obs_date", "batch")
+    replace_dwell_dates(spark, lines, touched, table, cuts, named_dates=named.read().select("date").distinct())
