@@ -14,7 +14,7 @@ BUCKET_BYTES = 1 << 26
 def named_date(file_name: Column) -> Column:
     """The last valid date in a file's name, as it is written there; null without one."""
     found = F.regexp_extract_all(file_name, F.lit(NAMED_DATE), F.lit(1))
-    return F.element_at(F.filter(found, lambda d: as_day(d).isNotNull()), F.lit(-1))
+    return F.try_element_at(F.filter(found, lambda d: as_day(d).isNotNull()), F.lit(-1))
 
 
 def as_day(text: Column) -> Column:
