@@ -100,6 +100,22 @@ def test_benchmark_items_are_found_with_changed_words(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(0, 7), (2, 3)}
 
 
+def test_benchmarks_without_words_match_nothing(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, None)], "doc_id long, text string")
+    for items in ([], [(1, None), (2, ""), (3, " ,.")]):
+        assert latent_decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).count() == 0
+    items = spark.createDataFrame([(1, "one two three")], "item_id long, text string")
+    assert latent_decontamination.find_leaks(docs.where("false"), items).count() == 0
+
+
+def test_leading_directions_equal_the_decomposition():
+    rng = np.random.default_rng(8)
+    matrix = rng.standard_normal((200, 60)) * 0.5 ** np.arange(60)
+    start = rng.standard_normal((60, 20))
+    found = latent_decontamination.leading_directions(matrix.T @ (matrix @ start), start, 5)
+    assert np.allclose(np.abs(np.linalg.svd(matrix)[2][:5] @ found), np.eye(5), atol=1e-3)
+
+
 def test_long_benchmark_items_are_found(spark):
     items = [(i, made_up(300 + i, n, 5000)) for i, n in enumerate((24, 49, 150, 400, 1500))]
     docs = [(i, f"{made_up(i, 31 + i, 5000)} {text} {made_up(-i, 40, 5000)}") for i, text in items]
