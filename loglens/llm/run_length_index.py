@@ -8,15 +8,19 @@ suffix is sampled at the ends of the runs only.  In text order it falls by one p
 between samples, so a single sweep streams the match lengths of all positions, and every
 match of ``length`` bytes marks its bytes.
 
-Anchors with more segments than an index holds, such as those of a passage that many texts
-share, have none: the strings of ``length`` bytes around them are dealt out and counted by
-hashes of the whole string.
+An anchor with more segments than an index holds, such as one in a passage that many texts
+share, is replaced by longer ones: its segments are cut again around k-grams that have more
+of the string in them, up to the whole string, so that equal strings still meet and all
+others part.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
@@ -25,12 +29,14 @@ from loglens.llm.common import documents, map_batches
 from loglens.llm.hashing import LETTERS, mix, powers
 from loglens.session import work_dir
 
+SEGMENTS = "text_id long, anchor long, at int, once boolean, segment binary"
 LENGTH = 200
 ANCHOR = 50
 # Bits of the filter that tells which anchors occur again.
 FILTER_BITS = 1 << 27
-# Bytes of segments in one index, about; no anchor has more in it.
+# Bytes of segments in one index, about; an anchor that has more is replaced by these longer ones in turn.
 INDEX_BYTES = 1 << 19
+LONGER_ANCHORS = (125, 180, LENGTH)
 
 
 def slide(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
@@ -63,15 +69,18 @@ def anchors(data: np.ndarray, length: int = LENGTH, size: int = ANCHOR) -> tuple
 
 
 def segments(places: np.ndarray, hashes: np.ndarray, size: int, length: int = LENGTH,
-             anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, start and end of the bytes that strings around equal anchors cover; overlapping ones are one."""
+             anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, start and end of the bytes that strings around equal anchors cover; overlapping ones are one.
+
+    The last array tells where only one anchor lies inside, so that no string can occur twice there.
+    """
     order = np.lexsort((places, hashes))
     hashes, places = hashes[order], places[order]
     starts, ends = np.maximum(places - (length - anchor), 0), np.minimum(places + length, size)
     new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (starts[1:] >= ends[:-1])))[:len(places)]
     first = np.flatnonzero(new)
     last = np.concatenate((first[1:], [len(places)]))[:len(first)] - 1
-    return hashes[first], starts[first], ends[last]
+    return hashes[first], starts[first], ends[last], first == last
 
 
 def suffix_order(data: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -173,80 +182,65 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
 
 
 def cut_segments(docs: DataFrame) -> DataFrame:
-    """``text_id, anchor, at, segment`` around every anchor that occurs more than once."""
+    """``text_id, anchor, at, once, segment`` around every anchor that occurs more than once."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs.select("text")))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, keys, at, out = [], [], [], []
+        ids, keys, at, single, out = [], [], [], [], []
         for text_id, text in zip(batch.column("text_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
             places, hashes = anchors(np.frombuffer(text, np.uint8))
             bits = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
             many = shared.value[bits // 64] >> bits % 64 & 1 == 1
-            hashes, starts, ends = segments(places[many], hashes[many], len(text))
+            hashes, starts, ends, once = segments(places[many], hashes[many], len(text))
             ids += [text_id] * len(hashes)
             keys.append(hashes.view(np.int64))
             at += starts.tolist()
+            single += once.tolist()
             out += [text[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
         return pa.RecordBatch.from_pydict({
             "text_id": pa.array(ids, pa.int64()), "anchor": np.concatenate([np.zeros(0, np.int64), *keys]),
-            "at": pa.array(at, pa.int32()), "segment": pa.array(out, pa.binary())})
+            "at": pa.array(at, pa.int32()), "once": pa.array(single, pa.bool_()), "segment": pa.array(out, pa.binary())})
 
-    return map_batches(docs.select("text_id", "text"), run, "text_id long, anchor long, at int, segment binary", rows=500)
+    return map_batches(docs.select("text_id", "text"), run, SEGMENTS, rows=500)
 
 
-def index_groups(table: pa.Table) -> pa.Table:
-    """The repeated spans of the distinct segments of some anchors."""
-    segment = table.column("segment").to_pylist()
-    _, groups = np.unique(table.column("anchor").to_numpy(), return_inverse=True)
-    owner, start, end = repeated_spans(segment, groups, table.column("copies").to_numpy())
-    return pa.table({"segment_id": table.column("segment_id").to_numpy()[owner],
-                     "start": pa.array(start, pa.int32()), "end": pa.array(end, pa.int32())})
+def cut_again(cut: DataFrame, size: int) -> DataFrame:
+    """The segments of ``cut`` cut around anchors of ``size`` bytes; those of different anchors stay apart."""
 
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        row, keys, at, single, out = [], [], [], [], []
+        old = batch.column("anchor").to_numpy().view(np.uint64)
+        for i, segment in enumerate(batch.column("segment").to_pylist()):
+            hashes, starts, ends, once = segments(*anchors(np.frombuffer(segment, np.uint8), LENGTH, size), len(segment), LENGTH, size)
+            row += [i] * len(hashes)
+            keys.append(mix(hashes ^ mix(old[i:i + 1])))
+            at.append(starts)
+            single.append(once)
+            out += [segment[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
+        row = np.array(row, np.int64)
+        return pa.RecordBatch.from_pydict({
+            "text_id": batch.column("text_id").to_numpy()[row], "anchor": np.concatenate([np.zeros(0, np.uint64), *keys]).view(np.int64),
+            "at": (batch.column("at").to_numpy()[row] + np.concatenate([np.zeros(0, np.int64), *at])).astype(np.int32),
+            "once": np.concatenate([np.zeros(0, bool), *single]), "segment": pa.array(out, pa.binary())})
 
-def count_strings(distinct: DataFrame) -> DataFrame:
-    """The repeated spans of distinct segments, like ``index_groups``, without gathering an anchor's segments.
+    return map_batches(cut.select("text_id", "anchor", "at", "segment"), run, SEGMENTS, rows=2000)
 
-    Only strings that occur once are traced back to their segment, so a string that all
-    segments share is a partial count in each task and no more.
-    """
 
-    def cut(batch: pa.RecordBatch) -> pa.RecordBatch:
-        segment = batch.column("segment").to_pylist()
-        sizes = np.array([len(s) for s in segment], np.int64)
-        data = np.frombuffer(b"".join(segment), np.uint8)
-        owner = np.repeat(np.arange(len(segment)), sizes)
-        start = np.arange(len(data)) - (np.cumsum(sizes) - sizes)[owner]
-        places = np.flatnonzero(start <= sizes[owner] - LENGTH)
-        owner, start = owner[places], start[places]
-        # Two hashes of 64 bits, as billions of strings may be compared.
-        first, second = (window_hashes(data, LENGTH, letters)[places].view(np.int64) if len(places) else places
-                         for letters in (LETTERS, mix(LETTERS)))
-        return pa.RecordBatch.from_pydict({
-            "anchor": batch.column("anchor").to_numpy()[owner], "first": first, "second": second,
-            "segment_id": batch.column("segment_id").to_numpy()[owner], "start": pa.array(start, pa.int32()),
-            "copies": batch.column("copies").to_numpy()[owner]})
-
-    def join(batch: pa.RecordBatch) -> pa.RecordBatch:
-        ids, first, last = [], [], []
-        for segment_id, size, single in zip(*(c.to_pylist() for c in batch.columns)):
-            again = np.ones(size - LENGTH + 1, bool)
-            again[single or []] = False
-            starts = np.flatnonzero(again)
-            if len(starts):
-                gaps = np.flatnonzero(np.diff(starts) > LENGTH)
-                first += starts[[0, *(gaps + 1)]].tolist()
-                last += (starts[[*gaps, -1]] + LENGTH).tolist()
-                ids += [segment_id] * (len(gaps) + 1)
-        return pa.RecordBatch.from_pydict({"segment_id": pa.array(ids, pa.int64()), "start": pa.array(first, pa.int32()),
-                                           "end": pa.array(last, pa.int32())})
-
-    single = (map_batches(distinct.select("anchor", "segment_id", "segment", "copies"), cut,
-                          "anchor long, first long, second long, segment_id long, start int, copies long")
-              .groupBy("anchor", "first", "second")
-              .agg(F.sum("copies").alias("n"), F.min("segment_id").alias("segment_id"), F.min("start").alias("start"))
-              .where("n = 1").groupBy("segment_id").agg(F.collect_list("start").alias("single")))
-    sizes = distinct.select("segment_id", F.octet_length("segment").alias("size"))
-    return map_batches(sizes.join(single, "segment_id", "left"), join, "segment_id long, start int, end int")
+def index_groups(table: pa.Table) -> pa.Table:
+    """The repeated spans of the distinct segments of some anchors."""
+    sizes = pc.binary_length(table.column("segment")).to_numpy()
+    _, groups = np.unique(table.column("anchor").to_numpy(), return_inverse=True)
+    copies, ids = table.column("copies").to_numpy(), table.column("segment_id").to_numpy()
+    # An anchor's only segment needs no index: if it has copies it is repeated whole, else it must hold the anchor twice.
+    alone = np.bincount(groups)[groups] == 1
+    whole = np.flatnonzero(alone & (copies > 1))
+    rest = np.flatnonzero(~alone | (copies == 1) & ~table.column("once").to_numpy())
+    owner, start, end = (np.zeros(0, np.int64),) * 3
+    if len(rest):
+        owner, start, end = repeated_spans(table.column("segment").take(pa.array(rest)).to_pylist(), groups[rest], copies[rest])
+    return pa.table({"segment_id": np.concatenate([ids[whole], ids[rest][owner]]),
+                     "start": np.concatenate([np.zeros(len(whole), np.int32), start.astype(np.int32)]),
+                     "end": np.concatenate([sizes[whole].astype(np.int32), end.astype(np.int32)])})
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -257,24 +251,31 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     equal for equal texts only, and ``text``; nulls and short texts have no passages.
     """
     spark = docs.sparkSession
-    docs = docs.where(F.octet_length("text") >= LENGTH)
-    path = work_dir(spark, "segments")
-    cut_segments(docs).withColumn("segment_id", F.xxhash64("anchor", "segment")).write.option("compression", "zstd").parquet(path)
-    cut = spark.read.parquet(path)
-    sizes = cut.groupBy("anchor").agg(F.sum(F.octet_length("segment")).alias("size"))
-    path = work_dir(spark, "large-anchors")
-    sizes.where(F.col("size") > INDEX_BYTES).write.parquet(path)
-    large = spark.read.parquet(path)
-
-    def distinct(how: str) -> DataFrame:
-        return cut.join(large, "anchor", how).groupBy("anchor", "segment_id", "segment").agg(F.count("*").alias("copies"))
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = work_dir(spark, name)
+        rows.write.option("compression", "zstd").parquet(path)
+        return spark.read.parquet(path)
+
+    def identified(cut: DataFrame) -> DataFrame:
+        return stored(cut.withColumn("segment_id", F.xxhash64("anchor", "segment")), "segments")
+
+    cut, ready = identified(cut_segments(docs.where(F.octet_length("text") >= LENGTH))), []
+    for longer in LONGER_ANCHORS:
+        distinct = cut.groupBy("anchor", "segment_id").agg(F.max(F.octet_length("segment")).alias("size"))
+        large = stored(distinct.groupBy("anchor").agg(F.sum("size").alias("size")).where(F.col("size") > INDEX_BYTES).select("anchor"), "large-anchors")
+        if large.isEmpty():
+            break
+        ready.append(cut.join(large, "anchor", "left_anti"))
+        cut = identified(cut_again(cut.join(large, "anchor", "left_semi"), longer))
+    cut = reduce(DataFrame.unionByName, ready, cut)
 
     # Anchors share an index of a few megabytes; its suffixes are ordered by anchor first.
     size = cut.agg(F.sum(F.octet_length("segment"))).first()[0] or 0
     parts = max(1, size // INDEX_BYTES)
-    spans = (distinct("left_anti").withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(parts))).groupBy("part")
-             .applyInArrow(index_groups, "segment_id long, start int, end int")
-             .unionByName(count_strings(distinct("left_semi"))))
+    spans = (cut.groupBy("anchor", "segment_id", "once", "segment").agg(F.count("*").alias("copies"))
+             .withColumn("part", F.pmod(F.xxhash64("anchor"), F.lit(parts))).groupBy("part")
+             .applyInArrow(index_groups, "segment_id long, start int, end int"))
     placed = (cut.select("text_id", "at", "segment_id").distinct().join(spans, "segment_id")
               .select("text_id", (F.col("at") + F.col("start")).alias("start"), (F.col("at") + F.col("end")).alias("end")))
     return placed.groupBy("text_id").agg(merge_spans(F.collect_set(F.struct("start", "end"))).alias("spans"))

@@ -89,6 +89,18 @@ def test_repeated_passages_equal_all_substrings(spark, monkeypatch, index_bytes)
         assert bytes(row.rest) == bytes(b for i, b in enumerate(text) if i not in gone)
 
 
+def test_passages_that_many_texts_share_are_cut_finer(spark, monkeypatch):
+    monkeypatch.setattr(run_length_index, "INDEX_BYTES", 3000)
+    shared = made_up(70, 70)
+    texts = {i: f"{made_up(i, 40)} {shared if i % 3 == 0 else made_up(5000 + i, 60)} {made_up(1000 + i, 40)}".encode() for i in range(240)}
+    rows = run_length_index.remove_passages(spark.createDataFrame([(i, t.decode(), "x", "y") for i, t in texts.items()], "doc_id long, text string, once string, anchor string"))
+    often = Counter(t[i:i + 200] for t in texts.values() for i in range(len(t) - 199))
+    for row in rows.collect():
+        text = texts[row.doc_id]
+        gone = {i + k for i in range(len(text) - 199) if often[text[i:i + 200]] > 1 for k in range(200)}
+        assert bytes(row.rest) == bytes(b for i, b in enumerate(text) if i not in gone) and (row.doc_id % 3 == 0) == bool(gone)
+
+
 def test_benchmark_items_are_found_with_changed_words(spark):
     items = [(i, made_up(100 + i, 25, 5000)) for i in range(20)] + [(98, None), (99, "")]
     changed = items[3][1].split()
