@@ -91,7 +91,7 @@ def test_repeated_passages_equal_all_substrings(spark, monkeypatch, index_bytes)
 
 def test_passages_that_many_texts_share_are_cut_finer(spark, monkeypatch):
     monkeypatch.setattr(run_length_index, "INDEX_BYTES", 3000)
-    shared = made_up(70, 70)
+    shared = made_up(9999, 70)
     texts = {i: f"{made_up(i, 40)} {shared if i % 3 == 0 else made_up(5000 + i, 60)} {made_up(1000 + i, 40)}".encode() for i in range(240)}
     rows = run_length_index.remove_passages(spark.createDataFrame([(i, t.decode(), "x", "y") for i, t in texts.items()], "doc_id long, text string, once string, anchor string"))
     often = Counter(t[i:i + 200] for t in texts.values() for i in range(len(t) - 199))
