@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -57,6 +57,28 @@ def sum_keys(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return keys[first], np.add.reduceat(n[order], first)
 
 
+def gram_finder(grams: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
+    """Finds the places of keys among the sorted, distinct ``grams``, which hold them all.
+
+    A table addressed by hash answers for most keys; those that lost their cell to another gram are searched for.
+    """
+    shift = np.uint64(62 - len(grams).bit_length())
+
+    def cell(keys: np.ndarray) -> np.ndarray:
+        return keys * np.uint64(0x9E3779B97F4A7C15) >> shift
+
+    cells = np.zeros(1 << 64 - int(shift), np.int32)
+    cells[cell(grams)] = np.arange(len(grams), dtype=np.int32)
+
+    def find(keys: np.ndarray) -> np.ndarray:
+        place = cells[cell(keys)]
+        missed = np.flatnonzero(grams[place] != keys)
+        place[missed] = np.searchsorted(grams, keys[missed])
+        return place
+
+    return find
+
+
 def utf8(column: pa.Array) -> list[bytes]:
     return column.fill_null("").cast(pa.binary()).to_pylist()
 
@@ -82,7 +104,8 @@ def deal_chunks(docs: DataFrame) -> DataFrame:
 def count_grams(docs: DataFrame) -> DataFrame:
     """``chunk, gram, n``: how often each byte follows each context of ``DEPTH`` bytes.
 
-    A gram has one row for each task that read texts of the chunk.
+    Texts whose ``held_out`` is true or null add their grams, but nothing to ``n``.  A gram has one
+    row for each task that read texts of the chunk.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,14 +122,19 @@ def count_grams(docs: DataFrame) -> DataFrame:
                     yield rows()
                     held = []
                 chunk = chunks[start]
-                keys = text_grams(utf8(batch.column("text").slice(start, end - start)), DEPTH)[0]
-                held.append(np.unique(keys, return_counts=True))
+                rows_here = batch.slice(start, end - start)
+                is_out = pc.fill_null(rows_here.column("held_out"), True)
+                for out in (False, True):
+                    texts = utf8(rows_here.column("text").filter(pc.equal(is_out, out)))
+                    if texts:
+                        keys, n = np.unique(text_grams(texts, DEPTH)[0], return_counts=True)
+                        held.append((keys, n * (not out)))
                 if sum(len(k) for k, _ in held[1:]) > 1 << 20:
                     held = [sum_keys(*map(np.concatenate, zip(*held)))]
         if held:
             yield rows()
 
-    return docs.select("chunk", "text").mapInArrow(run, "chunk long, gram long, n long")
+    return docs.select("chunk", "held_out", "text").mapInArrow(run, "chunk long, gram long, n long")
 
 
 def log_kt(ones: np.ndarray, total: np.ndarray) -> np.ndarray:
@@ -207,14 +235,18 @@ def score_grams(grams: DataFrame) -> DataFrame:
     return grams.mapInArrow(score, "gram long, log10 double")
 
 
-def learn_grams(training: DataFrame, asked: DataFrame) -> DataFrame:
+def learn_grams(training: DataFrame | None, asked: DataFrame) -> DataFrame:
     """``gram, log10`` for the grams of ``asked`` under the tree of all texts of ``training``.
 
-    A null text is empty; without rows every byte is equally likely.
+    Without ``training``, the tree is that of the counts ``n`` in ``asked``.  A null text is
+    empty; without rows every byte is equally likely.
     """
-    counts = count_grams(training.select(F.lit(0).cast("long").alias("chunk"), "text")).select("gram", "n")
-    new = asked.select("gram", F.lit(0).cast("long").alias("n"))
-    return score_grams(counts.unionByName(new).groupBy("gram").agg(F.sum("n").alias("n")))
+    if training is None:
+        counts = asked.select("gram", "n")
+    else:
+        texts = training.select(F.lit(0).cast("long").alias("chunk"), F.lit(False).alias("held_out"), "text")
+        counts = count_grams(texts).select("gram", "n").unionByName(asked.select("gram", F.lit(0).cast("long").alias("n")))
+    return score_grams(counts.groupBy("gram").agg(F.sum("n").alias("n")))
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -251,11 +283,12 @@ def common_words(words: DataFrame, most: int = COMMON_WORDS) -> tuple[dict[bytes
     return dict(zip(table.column("word").to_pylist(), table.column("n").to_pylist())), limit
 
 
-def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, training: DataFrame | None = None) -> DataFrame:
     """``docs`` columns ``doc_id`` and ``held_out`` with both models' log10 probabilities of each text.
 
+    The models learn from the texts of ``training``, or else from those of ``docs`` that are not ``held_out``.
     ``base_score`` is a word model with one added to every count; ``score`` is the context
-    tree's.  ``n_known`` counts the words (and the end) that occur in ``training``.  A null
+    tree's.  ``n_known`` counts the words (and the end) that the models learnt.  A null
     text is empty; rows are scored one by one, so repeated rows and keys stay as they are.
     """
     spark = docs.sparkSession
@@ -264,29 +297,29 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     deal_chunks(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")).write.parquet(path)
     texts = spark.read.parquet(path)
     path = work_dir(spark, "asked")
-    count_grams(texts).select("chunk", "gram").write.parquet(path)
+    count_grams(texts).write.parquet(path)
     asked = spark.read.parquet(path)
-    answers = asked.join(learn_grams(training, asked), "gram")
+    answers = asked.select("chunk", "gram").join(learn_grams(training, asked), "gram")
     path = work_dir(spark, "words")
-    count_words(training).write.parquet(path)
+    count_words(texts.where("not held_out") if training is None else training).write.parquet(path)
     words = spark.read.parquet(path)
     common, _ = common_words(words)
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     shared = spark.sparkContext.broadcast({w: math.log10(n + 1) for w, n in common.items()})
 
-    def run(batch: pa.Table, grams: np.ndarray, log10: np.ndarray) -> pa.Table:
+    def run(batch: pa.Table, find: Callable[[np.ndarray], np.ndarray], log10: np.ndarray) -> pa.Table:
         logs = shared.value
         texts = utf8(batch.column("text"))
         keys, ends = text_grams(texts, DEPTH)
-        score = np.add.reduceat(log10[np.searchsorted(grams, keys)], ends[:-1])
+        score = np.add.reduceat(log10[find(keys)], ends[:-1])
         n, known, base, rare = [], [], [], []
         for text in texts:
             tokens = [*text.lower().split(), END_WORD]
-            found = [logs.get(t) for t in tokens]
-            rare.append([t for t, f in zip(tokens, found) if f is None])
+            found = [*map(logs.get, tokens)]
+            rare.append([t for t, f in zip(tokens, found) if f is None] if None in found else [])
             n.append(len(tokens))
             known.append(len(tokens) - len(rare[-1]))
-            base.append(sum(f for f in found if f is not None))
+            base.append(math.fsum(filter(None, found)))
         return pa.table({
             "row": batch.column("row"), "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
             "n_tokens": pa.array(n, pa.int64()), "n_known": pa.array(known, pa.int64()),
@@ -296,8 +329,8 @@ def score_documents(docs: DataFrame, training: DataFrame) -> DataFrame:
     def run_chunk(rows: pa.Table, answers: pa.Table) -> pa.Table:
         grams, log10 = (answers.column(c).to_numpy() for c in ("gram", "log10"))
         order = np.argsort(grams)
-        grams, log10 = grams[order].astype(np.uint64), log10[order]
-        return pa.concat_tables(run(rows.slice(start, 500), grams, log10) for start in range(0, rows.num_rows, 500))
+        find, log10 = gram_finder(grams[order].astype(np.uint64)), log10[order]
+        return pa.concat_tables(run(rows.slice(start, 500), find, log10) for start in range(0, rows.num_rows, 500))
 
     path = work_dir(spark, "scores")
     texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
@@ -318,4 +351,4 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's probability under models of the documents outside one fold of seven."""
     docs = documents(spark, base_dir).select("doc_id", "text").withColumn(
         "held_out", crc_fold(F.col("doc_id"), 7) == 2)
-    return score_documents(docs, docs.where(~F.col("held_out")))
+    return score_documents(docs)

@@ -151,6 +151,21 @@ def test_context_tree_equals_the_recursive_definition(spark, monkeypatch):
     assert {r.doc_id: r.score for r in found} == pytest.approx({i: plain_weighting(training, t) for i, t in enumerate(texts)}, abs=1e-5)
 
 
+def test_context_tree_learns_from_texts_that_are_not_held_out(spark, monkeypatch):
+    monkeypatch.setattr(context_tree, "CHUNK_BYTES", 300)
+    texts = [(i, i % 3 == 1, t) for i, t in enumerate([*ODD, ENGLISH, "the cat", None, "Boxkämpfer", ENGLISH, "the cat"])]
+    docs = spark.createDataFrame(texts, "doc_id long, held_out boolean, text string")
+    one, two = (sorted(context_tree.score_documents(*args).collect()) for args in ((docs,), (docs, docs.where("not held_out"))))
+    assert [r[:5] for r in one] == [r[:5] for r in two] and len(one) == len(texts)
+    assert [x for r in one for x in r[5:]] == pytest.approx([x for r in two for x in r[5:]], abs=1e-6)
+
+
+def test_grams_are_found_beside_others_of_their_cell():
+    grams = np.unique(np.random.default_rng(5).integers(0, 1 << 48, 5000, np.uint64))
+    asked = np.random.default_rng(6).integers(0, len(grams), 20000)
+    assert (context_tree.gram_finder(grams)(grams[asked]) == asked).all()
+
+
 def test_rare_contexts_count_in_a_long_training_text(spark):
     rare = "Zwölf Boxkämpfer jagen Viktor"
     training = spark.range(200).selectExpr("repeat('a b ', 25000) text").union(spark.createDataFrame([(rare,)], "text string"))
