@@ -83,6 +83,13 @@ def utf8(column: pa.Array) -> list[bytes]:
     return column.fill_null("").cast(pa.binary()).to_pylist()
 
 
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back; these tables are as large as the texts, so they are packed tightly."""
+    path = work_dir(df.sparkSession, name)
+    df.write.option("compression", "zstd").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def deal_chunks(docs: DataFrame) -> DataFrame:
     """Adds ``chunk``, equal for neighbouring texts of ``CHUNK_BYTES`` in all; ``docs`` has distinct ``row`` numbers."""
 
@@ -197,9 +204,7 @@ def score_grams(grams: DataFrame) -> DataFrame:
     ``grams`` has ``gram, n`` with distinct grams; those that the training text lacks have 0.
     """
     spark = grams.sparkSession
-    path = work_dir(spark, "grams")
-    grams.write.parquet(path)
-    grams = spark.read.parquet(path)
+    grams = keep(grams, "grams")
     parts = max(spark.sparkContext.defaultParallelism, grams.count() // PART_GRAMS)
     subtree = F.col("gram").bitwiseAND(F.lit((1 << 8 * (TOP + 2)) - 256))
     grams = grams.repartition(parts, subtree)
@@ -293,16 +298,10 @@ def score_documents(docs: DataFrame, training: DataFrame | None = None) -> DataF
     """
     spark = docs.sparkSession
     # Written once: the row numbers and chunks then stay the same for all uses.
-    path = work_dir(spark, "texts")
-    deal_chunks(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")).write.parquet(path)
-    texts = spark.read.parquet(path)
-    path = work_dir(spark, "asked")
-    count_grams(texts).write.parquet(path)
-    asked = spark.read.parquet(path)
+    texts = keep(deal_chunks(docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "held_out", "text")), "texts")
+    asked = keep(count_grams(texts), "asked")
     answers = asked.select("chunk", "gram").join(learn_grams(training, asked), "gram")
-    path = work_dir(spark, "words")
-    count_words(texts.where("not held_out") if training is None else training).write.parquet(path)
-    words = spark.read.parquet(path)
+    words = keep(count_words(texts.where("not held_out") if training is None else training), "words")
     common, _ = common_words(words)
     totals = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     shared = spark.sparkContext.broadcast({w: math.log10(n + 1) for w, n in common.items()})
@@ -332,11 +331,9 @@ def score_documents(docs: DataFrame, training: DataFrame | None = None) -> DataF
         find, log10 = gram_finder(grams[order].astype(np.uint64)), log10[order]
         return pa.concat_tables(run(rows.slice(start, 500), find, log10) for start in range(0, rows.num_rows, 500))
 
-    path = work_dir(spark, "scores")
-    texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
+    scored = keep(texts.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(
         run_chunk, "row long, doc_id long, held_out boolean, n_tokens long, n_known long, logs double, score double, "
-        "rare array<binary>").write.parquet(path)
-    scored = spark.read.parquet(path)
+        "rare array<binary>"), "scores")
     rare = (scored.select("row", F.explode("rare").alias("word")).join(words, "word")
             .groupBy("row").agg(F.count("*").alias("found"), F.sum(F.log10(F.col("n") + 1)).alias("more")))
     each = math.log10(totals.n + totals.distinct + 1)
