@@ -117,40 +117,60 @@ def write_archives(pages: DataFrame, folder: str, date: datetime | None = None)
     return pages.sparkSession.read.parquet(table)
 
 
-def headers(stream: io.BufferedIOBase) -> tuple[dict[str, str], int]:
-    """Header fields by lower-case name up to the empty line, and the bytes read."""
+def headers(stream: io.BufferedIOBase, most: int = -1) -> tuple[dict[str, str], int]:
+    """Header fields by lower-case name up to the empty line, and the bytes read, at most ``most`` unless negative."""
     found, size = {}, 0
-    while line := stream.readline():
+    while line := stream.readline(most - size if most >= 0 else -1):
         size += len(line)
-        if line == b"\r\n":
+        if not line.strip(b"\r\n"):
             break
-        name, _, value = line.decode("utf-8").partition(":")
-        found[name.lower()] = value.strip()
+        name, _, value = line.decode("utf-8", "replace").partition(":")
+        found[name.strip().lower()] = value.strip()
     return found, size
 
 
+def stated_sha1(head: dict[str, str]) -> str | None:
+    """The payload's SHA-1 digest that a record states, in hex; null if it states none or of another kind."""
+    kind, _, value = head.get("warc-payload-digest", "").partition(":")
+    if kind.lower() != "sha1":
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
 def read_records(stream: io.BufferedIOBase, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple]:
-    """The chunk rows of one archive; an empty payload has one empty chunk."""
-    while stream.readline():  # WARC/1.1
+    """The chunk rows of one archive; an empty payload has one empty chunk.
+
+    All record types are read.  The payload of an HTTP message is what follows its headers,
+    as it was sent; that of other records (``warcinfo``, ``resource``, ``metadata``) is the
+    whole block.  A ``revisit`` has no data, and its length and digest are those that it
+    states, or null.
+    """
+    while line := stream.readline():  # WARC/1.1
+        if not line.strip(b"\r\n"):  # the empty lines after a record
+            continue
+        if not line.startswith(b"WARC/"):
+            raise ValueError(f"no WARC record starts with {line[:40]!r}")
         head, _ = headers(stream)
-        http, size = headers(stream)
-        left = int(head["content-length"]) - size
+        left, http = int(head["content-length"]), {}
+        if head.get("content-type", "").lower().startswith("application/http"):
+            http, size = headers(stream, left)
+            left -= size
         common = (head["warc-record-id"].strip("<>"), head["warc-type"],
                   head["warc-refers-to"].strip("<>") if "warc-refers-to" in head else None, head.get("warc-target-uri"))
-        if head["warc-type"] == "revisit":
-            digest = base64.b32decode(head["warc-payload-digest"].removeprefix("sha1:")).hex()
-            yield *common, 0, b"", int(http["content-length"]), digest, True
-        else:
-            digest, chunk, done = hashlib.sha1(), 0, 0
-            while chunk == 0 or left:
-                data = stream.read(min(left, chunk_bytes))
-                if len(data) < min(left, chunk_bytes):
-                    raise EOFError(f"{common[0]} ends after {done + len(data)} bytes")
-                digest.update(data)
-                left, done = left - len(data), done + len(data)
+        revisit = head["warc-type"] == "revisit"
+        if revisit:
+            length = http.get("content-length", "")
+            yield *common, 0, b"", int(length) if length.isdecimal() else None, stated_sha1(head), True
+        digest, chunk, done = hashlib.sha1(), 0, 0
+        while left or chunk == 0:
+            data = stream.read(min(left, chunk_bytes))
+            if len(data) < min(left, chunk_bytes):
+                raise EOFError(f"{common[0]} ends after {done + len(data)} bytes")
+            digest.update(data)
+            left, done = left - len(data), done + len(data)
+            if not revisit:
                 yield *common, chunk, data, done, digest.hexdigest(), not left
-                chunk += 1
-        stream.read(4)  # the empty lines after a record
+            chunk += 1
 
 
 def read_archives(files: DataFrame, folder: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

@@ -1,5 +1,7 @@
 """Operators that compare, order or store whole tables, against brute force and exact round trips."""
 
+import base64
+import gzip
 import hashlib
 import io
 import random
@@ -183,6 +185,41 @@ def test_large_payloads_are_written_in_slices():
     assert last[6:] == (len(page), hashlib.sha1(page).hexdigest(), True)
 
 
+def crawl_record(kind, block, *fields):
+    head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{kind}>", *fields, f"Content-Length: {len(block)}"]
+    return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
+
+
+def test_archives_of_a_crawler_are_read_to_their_end(spark):
+    # Made up for the test: one record of each type, as crawlers write them.
+    http, page = "Content-Type: application/http; msgtype=response", b"caf\xe9\r\n\r\nWARC/1.0\r\n" * 40
+    archive = b"".join([
+        crawl_record("warcinfo", b"software: x\r\nformat: WARC\r\n\r\n", "Content-Type: application/warc-fields"),
+        crawl_record("request", b"GET / HTTP/1.1\r\nHost: a.example\r\n\r\n", "Content-Type: application/http; msgtype=request"),
+        crawl_record("response", b"HTTP/1.1 200 OK\r\nX-Name: caf\xe9\r\n\r\n" + page, http, "WARC-Target-URI: http://a.example/"),
+        crawl_record("revisit", b"HTTP/1.1 304 Not Modified\r\n\r\nleft over", http, "WARC-Refers-To: <urn:response>",
+                     "WARC-Payload-Digest: sha1:" + base64.b32encode(hashlib.sha1(page).digest()).decode()),
+        crawl_record("resource", page, "Content-Type: text/html"),
+        crawl_record("metadata", b""),
+        crawl_record("response", b"HTTP/1.1 200 OK\r\nCut: sho", http)])
+    folder = work_dir(spark, "crawl")
+    system, root = warc_archive.open_folder(folder)
+    system.create_dir(root, recursive=True)
+    with system.open_output_stream(f"{root}/a.warc.gz", compression=None) as out:
+        out.write(archive)
+    rows = warc_archive.read_archives(spark.createDataFrame([(f"{root}/a.warc.gz",)], "path string"), folder, 100).collect()
+
+    def whole(payload):
+        return len(payload), hashlib.sha1(payload).hexdigest()
+
+    assert [(r.record_type, r.payload_bytes, r.payload_digest) for r in rows if r.last] == [
+        ("warcinfo", *whole(b"software: x\r\nformat: WARC\r\n\r\n")), ("request", *whole(b"")), ("response", *whole(page)),
+        ("revisit", None, hashlib.sha1(page).hexdigest()), ("resource", *whole(page)), ("metadata", *whole(b"")), ("response", *whole(b""))]
+    assert b"".join(bytes(r.data) for r in rows if r.record_type == "resource") == page
+    with pytest.raises(ValueError, match="no WARC record"):
+        list(warc_archive.read_records(io.BytesIO(b"<html>\n")))
+
+
 def test_pipeline_keeps_columns_and_decodes(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet")
     odd = docs.limit(3).withColumn("text", F.lit(None).cast("string")).unionByName(docs.limit(5)).unionByName(docs).withColumn("kept", F.lit("x"))
