@@ -29,6 +29,12 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def most_tokens(text: Column) -> Column:
+    """A token count that byte-pair vocabularies of usual size stay below: one for two letters a-z, with the space
+    before them, and one for each other byte.  Real counts of English text are about a fifth lower."""
+    return F.octet_length(F.regexp_replace(text, " ?[A-Za-z]{1,2}", "x"))
+
+
 def with_positions(turns: DataFrame) -> DataFrame:
     """Adds each turn's first token and the one after its last, counted over the conversation.
 
@@ -50,15 +56,15 @@ def format_windows(conversations: DataFrame, budget: int = BUDGET, history: int
     """``conv_id, first_token, formatted, spans`` with one row per window.
 
     ``spans`` has one entry per turn in ``formatted``: its role, the place of its text
-    (``start`` from 1, and ``length``, in characters), ``repeated`` and ``loss``.  A token is
-    taken as four UTF-8 bytes.  A window exceeds the budget only if a single turn does, or
+    (``start`` from 1, and ``length``, in characters), ``repeated`` and ``loss``.  Tokens
+    are counted by ``most_tokens``.  A window exceeds the budget only if a single turn does, or
     the system turn leaves no room.  Null roles and texts are empty; repeated rows are
     turns of their own; of several system turns the first is repeated.
     """
     turns = conversations.select("conv_id", "turn", escape(F.coalesce("role", F.lit(""))).alias("role"),
                                  escape(F.coalesce("text", F.lit(""))).alias("body"))
     marks = F.concat(F.lit("<turn "), "role", F.lit(">\n"), "body", F.lit("</turn>\n"))
-    turns = with_positions(turns.withColumn("tokens", F.ceil(F.octet_length(marks) / 4)))
+    turns = with_positions(turns.withColumn("tokens", most_tokens(marks).cast("long")))
     system = (turns.where("role = 'system'").groupBy(F.col("conv_id").alias("c"))
               .agg(F.min(F.struct("start", "end", "role", "body", "tokens")).alias("system")))
     turns = turns.join(system, F.col("conv_id").eqNullSafe(F.col("c")), "left").drop("c")

@@ -201,3 +201,14 @@ def test_chat_windows_keep_every_turn_and_mask_repeats(spark):
     assert len(long) > 50 and any(s.repeated and s.role != "system" for w in long for s in w.spans)
     assert all(w.spans[0].role == "system" and len(w.formatted.encode()) <= 4 * 400 + 40 for w in long)
     assert all(w.formatted.count("</turn>") == len(w.spans) for w in long)
+
+
+def test_windows_of_several_turns_keep_their_budget_of_real_tokens(spark):
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    plain = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = np.random.default_rng(7)
+    texts = [ENGLISH, "Straßenbahnüberführung für Fußgänger", "日本語の文章です。" * 4, "x = {'a1': [0.5, 17]}; # ok", "qzxv wkjq zzxq"]
+    rows = [(c, t, ("user", "assistant")[t % 2], " ".join(rng.choice(texts, int(rng.integers(1, 4))))) for c in range(4) for t in range(60)]
+    windows = chat_windows.format_windows(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), 1024, 128).collect()
+    several = [len(plain.encode_ordinary(w.formatted)) for w in windows if sum(not s.repeated for s in w.spans) > 1]
+    assert len(several) > 20 and max(several) <= 1024
