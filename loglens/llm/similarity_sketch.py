@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loglens.llm.common import documents, map_batches
@@ -129,9 +129,9 @@ def similar(shared, a, b, percent: int = SIMILARITY):
 
 
 def block_links(block: pa.Table) -> pa.Table:
-    """Links between sets of different components in one block, found by counting common elements."""
+    """Links from the sets that ask to those that answer, in other components, found by counting common elements."""
     block = block.combine_chunks()
-    names, component, part = (block.column(c).to_numpy() for c in ("set_id", "component", "part"))
+    names, component, asks, answers = (block.column(c).to_numpy() for c in ("set_id", "component", "asks", "answers"))
     sizes = np.array([len(e) for e in block.column("elements")])
     values = block.column("elements").combine_chunks().flatten().to_numpy()
     owner = np.repeat(np.arange(len(names)), sizes)
@@ -140,27 +140,55 @@ def block_links(block: pa.Table) -> pa.Table:
     owner, element = owner[times[element] > 1], rank[element[times[element] > 1]]
     order = np.argsort(element, kind="stable")
     owner, element = owner[order], element[order]
-    common = np.zeros((len(names), len(names)), np.float32)
+    common = np.zeros((asks.sum(), answers.sum()), np.float32)
     for start in range(0, (element[-1] + 1) if len(element) else 0, 4096):
         a, b = np.searchsorted(element, (start, start + 4096))
         held = np.zeros((len(names), 4096), np.float32)
         held[owner[a:b], element[a:b] - start] = 1
-        common += held @ held.T
-    linked = np.triu(similar(common, sizes[:, None], sizes), 1) & (component[:, None] != component)
-    if block.column("first")[0].as_py() != block.column("second")[0].as_py():
-        linked &= part[:, None] != part
+        common += held[asks] @ held[answers].T
+    linked = similar(common, sizes[asks][:, None], sizes[answers]) & (component[asks][:, None] != component[answers])
     a, b = np.nonzero(linked)
+    a, b = np.flatnonzero(asks)[a], np.flatnonzero(answers)[b]
     # One link for each pair of components is enough.
     pairs = np.sort(np.stack([component[a], component[b]]), axis=0)
     _, first = np.unique(pairs, axis=1, return_index=True) if len(a) else (None, np.zeros(0, int))
     return pa.table({"a": pa.array(names[a[first]], pa.int64()), "b": pa.array(names[b[first]], pa.int64())})
 
 
+def deal_blocks(placed: DataFrame, block: int) -> DataFrame:
+    """``band, slot, part, set_id, component, asks, answers``: the comparisons that bands of several components need.
+
+    Only sets outside a band's largest component ask, and all sets of the band answer.  Both
+    are dealt into blocks of about ``block`` sets, so the work grows with the number of sets
+    that ask times the size of the band.
+    """
+    bands = (placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+             .groupBy("band").agg(F.max(F.struct("n", "component")).alias("top"), F.sum("n").alias("size"))
+             .where("top.n < size"))
+
+    def pieces(n: Column) -> Column:
+        return F.ceil(n / block).cast("int")
+
+    slots, parts = pieces(F.col("size") - F.col("top.n")), pieces(F.col("size"))
+    asks = F.col("component") != F.col("top.component")
+    slot, part = (F.pmod(F.xxhash64("set_id", F.lit(k)), n).cast("int") for k, n in enumerate((slots, parts)))
+
+    def places(slot: Column, part: Column, asks: Column, answers: Column) -> Column:
+        return F.struct(slot.alias("slot"), part.alias("part"), asks.alias("asks"), answers.alias("answers"))
+
+    yes, no, zero = F.lit(True), F.lit(False), F.lit(0)
+    answering = F.transform(F.sequence(zero, slots - 1), lambda i: places(i, part, no, yes))
+    asking = F.transform(F.sequence(zero, parts - 1), lambda i: places(slot, i, yes, no))
+    into = (F.when(parts == 1, F.array(places(zero, zero, asks, yes)))
+            .when(asks, F.concat(answering, asking)).otherwise(answering))
+    return placed.join(bands, "band").select("band", "set_id", "component", F.inline(into))
+
+
 def similar_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     """``node, component`` of all sets that are linked with another one.
 
     Sets that share a band are first compared with the band's smallest name.  What these
-    links leave apart within a band is then compared in full, in blocks.
+    links leave apart within a band is then compared with the whole band, in blocks.
     """
     spark = docs.sparkSession
     bands = (sketches.where("set_id is not null").select("set_id", "bands").distinct()
@@ -183,17 +211,9 @@ def similar_sets(docs: DataFrame, sketches: DataFrame) -> DataFrame:
     joined = connected_components(links)
 
     placed = (members.where("size > 2").join(joined, F.col("set_id") == F.col("node"), "left")
-              .select("band", "set_id", "size", F.coalesce("component", "set_id").alias("component")))
-    apart = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low <> high").select("band"))
-    # A band of several blocks sends each row to every pair of blocks that has its own.
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    part = F.pmod(F.xxhash64("set_id"), parts).cast("int")
-    blocks = (placed.join(apart, "band").withColumn("part", part)
-              .withColumn("other", F.explode(F.sequence(F.lit(0), parts - 1)))
-              .select("band", "set_id", "component", "part", F.least("part", "other").alias("first"),
-                      F.greatest("part", "other").alias("second")).join(sets, "set_id"))
-    more = blocks.groupBy("band", "first", "second").applyInArrow(block_links, "a long, b long")
+              .select("band", "set_id", F.coalesce("component", "set_id").alias("component")))
+    more = (deal_blocks(placed, BLOCK).join(sets, "set_id").groupBy("band", "slot", "part")
+            .applyInArrow(block_links, "a long, b long"))
     path = work_dir(spark, "pairs")
     more.write.parquet(path)
     more = spark.read.schema("a long, b long").parquet(path)

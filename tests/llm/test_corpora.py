@@ -36,7 +36,9 @@ def near_copies(spark):
     return spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in enumerate(texts)], DOCS)
 
 
-def test_near_duplicates_equal_all_pairs(spark):
+@pytest.mark.parametrize("block", [similarity_sketch.BLOCK, 4])
+def test_near_duplicates_equal_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(similarity_sketch, "BLOCK", block)
     docs = near_copies(spark)
     sets = {}
     for row in docs.collect():
@@ -185,6 +187,29 @@ def test_large_payloads_are_written_in_slices():
     assert last[6:] == (len(page), hashlib.sha1(page).hexdigest(), True)
 
 
+def test_one_stray_set_is_compared_with_its_band_once(spark):
+    placed = spark.range(100_000).selectExpr("7L band", "id set_id", "if(id = 5, 5L, 0L) component")
+    blocks = similarity_sketch.deal_blocks(placed, 2000)
+    asked, answered = blocks.where("asks"), blocks.where("answers")
+    assert answered.count() == 100_000 and asked.select("set_id").distinct().collect() == [(5,)] and asked.count() == 50
+    assert blocks.groupBy("slot", "part").count().where("count > 2500").isEmpty()
+    assert similarity_sketch.deal_blocks(placed.where("set_id <> 5"), 2000).isEmpty()
+
+
+def test_every_pair_of_components_meets_in_a_block(spark):
+    placed = spark.range(60).selectExpr("id % 2 band", "id set_id", "if(id < 40, id % 2, id) component")
+    blocks = similarity_sketch.deal_blocks(placed, 7).collect()
+    cells = defaultdict(lambda: ([], []))
+    for b in blocks:
+        for role, side in zip((b.asks, b.answers), cells[b.band, b.slot, b.part]):
+            if role:
+                side.append(b.set_id)
+    met = {frozenset((x, y)) for asks, answers in cells.values() for x in asks for y in answers}
+    component = {r.set_id: (r.band, r.component) for r in placed.collect()}
+    assert all(frozenset((x, y)) in met for x in component for y in component
+               if component[x][0] == component[y][0] and component[x] != component[y])
+
+
 def crawl_record(kind, block, *fields):
     head = ["WARC/1.0", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:{kind}>", *fields, f"Content-Length: {len(block)}"]
     return gzip.compress("\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n")
