@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +24,12 @@ PASSAGE, STEP = 24, 12
 RANK = 256
 # Random directions beyond the rank, so that the leading ones are met well.
 SPARE = 32
-# Documents on which the latent space is fitted, about; all documents are searched.
-FIT_DOCUMENTS = 10_000
+# Documents whose passages are multiplied at once while the latent space is fitted, and searched at once.
+FIT_DOCUMENTS, SEARCHED = 500, 64
+# An item weighs as much as it would beside this many documents at most, so that its terms keep their place in a large corpus.
+DOCUMENTS_AN_ITEM = 50
+# Terms whose sums are added up together.
+TERM_BLOCK = 16
 MIN_COSINE = 0.5
 MIN_COMMON, MIN_ANSWER = 0.75, 0.5
 # Terms in more than this share of documents carry no weight, if an item has others.
@@ -79,19 +83,30 @@ class LatentSearch:
                 rare[ids] = True
         self.weights *= rare
 
-    def passages(self, tokens: list[bytes], space: np.ndarray, step: int = STEP) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers of the passages with two weighted terms or more, and their terms' sum in ``space``."""
-        ids = self.term_ids(tokens)
+    def passages(self, texts: list[list[bytes]], step: int = STEP) -> tuple[np.ndarray, ...]:
+        """Text and number of each passage with two weighted terms or more, and its first and last place in the last array.
+
+        That array holds the weighted terms of all texts in order.
+        """
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        ids = self.term_ids(list(chain.from_iterable(texts)))
         at = np.flatnonzero(ids >= 0)
         at = at[self.weights[ids[at]] > 0]
-        starts = np.arange(0, max(1, len(tokens) - PASSAGE + step), step)
-        first, last = np.searchsorted(at, starts), np.searchsorted(at, starts + PASSAGE)
+        ends, count = np.cumsum(sizes), np.maximum(1, -(-(sizes - PASSAGE + step) // step))
+        text = np.repeat(np.arange(len(texts)), count)
+        number = np.arange(len(text)) - np.repeat(np.cumsum(count) - count, count)
+        starts = (ends - sizes)[text] + number * step
+        first, last = np.searchsorted(at, starts), np.searchsorted(at, np.minimum(starts + PASSAGE, ends[text]))
         which = np.flatnonzero(last - first >= 2)
-        if not len(which):
-            return which, np.zeros((0, space.shape[1]), np.float32)
-        sums = np.zeros((len(at) + 1, space.shape[1]), np.float32)
-        np.cumsum(space[ids[at]], axis=0, out=sums[1:])
-        return which, sums[last[which]] - sums[first[which]]
+        return text[which], number[which], first[which], last[which], ids[at]
+
+    def multiply(self, texts: list[list[bytes]], table: np.ndarray, out: np.ndarray) -> None:
+        """Adds to ``out`` the matrix of the texts' passages by terms, transposed, times itself, times ``table``."""
+        _, _, first, last, ids = self.passages(texts, PASSAGE)
+        size = last - first
+        passage = np.repeat(np.arange(len(first)), size)
+        inside = np.arange(len(passage)) - np.repeat(np.cumsum(size) - size, size)
+        add_by_term(out, ids[first[passage] + inside], sum_runs(table, ids, first, last), passage)
 
     def fit(self, space: np.ndarray) -> None:
         """Takes an orthonormal basis of the terms and places the items' passages in it."""
@@ -105,26 +120,49 @@ class LatentSearch:
 
     def find(self, text: str | None) -> list[tuple[int, float]]:
         """Items in the text, with the share of their words found in order."""
-        tokens = words(text)
-        if not tokens or not self.tokens:
-            return []
-        which, rows = self.passages(tokens, self.space)
-        cosine = rows @ self.placed.T
-        near = cosine >= MIN_COSINE * np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
-        best: dict[int, float] = {}
-        row, column = np.nonzero(near)
-        for passage, k in sorted(set(zip(which[row].tolist(), self.owner[column].tolist()))):
-            item_id, item, answer = self.items[k]
-            if best.get(k, 0) < 1:
-                around = tokens[max(0, passage * STEP - item.size):passage * STEP + PASSAGE + item.size]
-                found = item.common(around, MIN_COMMON)
-                if found >= MIN_COMMON and answer.common(around) >= MIN_ANSWER:
-                    best[k] = max(found, best.get(k, 0))
-        return [(self.items[k][0], found) for k, found in best.items()]
+        return self.find_all([text])[0]
+
+    def find_all(self, texts: list[str | None]) -> list[list[tuple[int, float]]]:
+        """Items in each text."""
+        best: list[dict[int, float]] = [{} for _ in texts]
+        tokens = [words(text) for text in texts]
+        if self.tokens:
+            text, number, first, last, ids = self.passages(tokens)
+            rows = sum_runs(self.space, ids, first, last)
+            near = rows @ self.placed.T >= MIN_COSINE * np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-6)
+            row, column = np.divmod(np.flatnonzero(near), near.shape[1])
+            for i, passage, k in sorted(set(zip(text[row].tolist(), number[row].tolist(), self.owner[column].tolist()))):
+                item_id, item, answer = self.items[k]
+                if best[i].get(k, 0) < 1:
+                    around = tokens[i][max(0, passage * STEP - item.size):passage * STEP + PASSAGE + item.size]
+                    found = item.common(around, MIN_COMMON)
+                    if found >= MIN_COMMON and answer.common(around) >= MIN_ANSWER:
+                        best[i][k] = max(found, best[i].get(k, 0))
+        return [[(self.items[k][0], found) for k, found in b.items()] for b in best]
+
+
+def sum_runs(table: np.ndarray, ids: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The sum of ``table[ids[first:last]]`` for each run; none is empty, and all are short."""
+    sums = table[ids[first]]
+    for i in range(1, int((last - first).max(initial=0))):
+        longer = np.flatnonzero(last - first > i)
+        sums[longer] += table[ids[first[longer] + i]]
+    return sums
+
+
+def add_by_term(out: np.ndarray, terms: np.ndarray, rows: np.ndarray, which: np.ndarray) -> None:
+    """Adds ``rows[which]`` to the places of ``terms`` in ``out``."""
+    order = np.argsort(terms, kind="stable")
+    terms, which = terms[order], which[order]
+    # A term's rows are first summed up in runs of a bounded length.
+    begin = np.flatnonzero(np.concatenate(([True], terms[1:] != terms[:-1])))[:len(terms)]
+    inside = np.arange(len(terms)) - np.repeat(begin, np.diff(np.append(begin, len(terms))))
+    first = np.flatnonzero(inside % PASSAGE == 0)
+    np.add.at(out, terms[first], sum_runs(rows, which, first, np.append(first[1:], len(terms))[:len(first)]))
 
 
 def fit_search(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> LatentSearch:
-    """Term frequencies over all documents, then the latent space of a bounded sample of them and the benchmark.
+    """Term frequencies over all documents, then the latent space of all their passages and the benchmark's.
 
     The benchmark is held by every task, as are ``rank`` numbers for each of its terms.
     """
@@ -147,28 +185,27 @@ def fit_search(docs: DataFrame, benchmark: DataFrame, rank: int = RANK) -> Laten
     search.weigh(frequency, n_documents)
 
     start = np.random.default_rng(5).standard_normal((terms, wide)).astype(np.float32)
-    every = max(1, n_documents // FIT_DOCUMENTS)
-    sample = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
-    # With the items themselves, so that terms which the sample lacks have a place too.
-    sample = sample.repartition(8).unionByName(benchmark.select("text").coalesce(1))
-
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The passages' matrix, transposed, times itself, times the start, for one task's rows."""
         out = np.zeros((terms, wide), np.float32)
         weighted = start * search.weights[:, None].astype(np.float32)
         for batch in batches:
-            for text in batch.column("text"):
-                tokens = words(text.as_py())
-                ids = search.term_ids(tokens)
-                for passage, row in zip(*search.passages(tokens, weighted, PASSAGE)):
-                    terms_here = ids[passage * PASSAGE:(passage + 1) * PASSAGE]
-                    which, n = np.unique(terms_here[terms_here >= 0], return_counts=True)
-                    out[which] += n[:, None] * row
-        yield pa.RecordBatch.from_pydict({"product": pa.array([out.tobytes()], pa.binary())})
+            for i in range(0, batch.num_rows, FIT_DOCUMENTS):
+                search.multiply([words(text) for text in batch.column("text").slice(i, FIT_DOCUMENTS).to_pylist()], weighted, out)
+        blocks = range(0, terms, TERM_BLOCK)
+        yield pa.RecordBatch.from_pydict({"first": pa.array(blocks, pa.int64()),
+                                          "product": pa.array([out[i:i + TERM_BLOCK].tobytes() for i in blocks], pa.binary())})
+
+    def add(products: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(p.as_buffer(), np.float32).astype(np.float64) for p in products["product"])
+        return pa.table({"first": products["first"][:1], "product": pa.array([total.tobytes()], pa.binary())})
 
+    # With the items themselves, so that terms which the documents lack have a place too.
     product = np.zeros((terms, wide), np.float64)
-    for row in sample.mapInArrow(multiply, "product binary").collect():
-        product += np.frombuffer(row.product, np.float32).reshape(terms, wide)
+    search.multiply([t for _, t in search.tokens], start * search.weights[:, None], product)
+    product *= max(1, n_documents / (DOCUMENTS_AN_ITEM * len(search.tokens)))
+    schema = "first long, product binary"
+    for row in docs.select("text").mapInArrow(multiply, schema).groupBy("first").applyInArrow(add, schema).collect():
+        product[row.first:row.first + TERM_BLOCK] += np.frombuffer(row.product).reshape(-1, wide)
     search.fit(leading_directions(product * search.weights[:, None], start, rank))
     return search
 
@@ -191,12 +228,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(fit_search(docs, benchmark))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows = [(doc_id, item, common) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
-                for item, common in shared.value.find(text.as_py())]
+        found = shared.value.find_all(batch.column("text").to_pylist())
+        rows = [(doc_id, item, common) for doc_id, items in zip(batch.column("doc_id").to_pylist(), found) for item, common in items]
         return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
             (pa.int64(), pa.int64(), pa.float64()))], names=["doc_id", "item_id", "common"])
 
-    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, item_id long, common double")
+    return map_batches(docs.select("doc_id", "text"), run, "doc_id long, item_id long, common double", rows=SEARCHED)
 
 
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:

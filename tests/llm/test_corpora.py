@@ -132,6 +132,20 @@ def test_leading_directions_equal_the_decomposition():
     assert np.allclose(np.abs(np.linalg.svd(matrix)[2][:5] @ found), np.eye(5), atol=1e-3)
 
 
+def test_the_latent_space_is_that_of_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(latent_decontamination, "FIT_DOCUMENTS", 7)
+    rng, letters = random.Random(4), "abcdefghijklmnopqrst"
+    docs = [(i, " ".join(rng.choices(letters[i % 4 * 5:] + "xyz", k=rng.randrange(60)))) for i in range(90)] + [(90, None)]
+    items = [(1, " ".join(letters[:10])), (2, " ".join(letters[10:]))]
+    search = latent_decontamination.fit_search(spark.createDataFrame(docs, "doc_id long, text string"),
+                                               spark.createDataFrame(items, "item_id long, text string"), rank=6)
+    passages = [words[i:i + 24] for _, text in docs + items for words in [(text or "").split()] for i in range(0, len(words), 24)]
+    counts = [[p.count(t.decode()) for t in search.terms] for p in passages if sum(w in letters for w in p) > 1]
+    leading = np.linalg.svd(np.array(counts) * search.weights)[2][:6]
+    found = search.space / search.weights[:, None]
+    assert np.allclose(found @ found.T, leading.T @ leading, atol=1e-3)
+
+
 def test_long_benchmark_items_are_found(spark):
     items = [(i, made_up(300 + i, n, 5000)) for i, n in enumerate((24, 49, 150, 400, 1500))]
     docs = [(i, f"{made_up(i, 31 + i, 5000)} {text} {made_up(-i, 40, 5000)}") for i, text in items]
