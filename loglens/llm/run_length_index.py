@@ -1,8 +1,8 @@
 """Long repeated passages, found with run-length compressed suffix indexes.
 
 Two equal strings of ``length`` bytes have the same smallest k-gram hash.  These k-grams
-are the anchors of a text.  The bytes around each anchor that occurs more than once are
-gathered by anchor, and each group gets an index: the Burrows-Wheeler transform of its
+are the anchors of a text.  The strings of each anchor that occurs more than once follow
+each other; they are gathered by anchor as one segment, and each group gets an index: the Burrows-Wheeler transform of its
 segments in suffix order, cut into runs.  The length of the match with the neighbouring
 suffix is sampled at the ends of the runs only.  In text order it falls by one per byte
 between samples, so a single sweep streams the match lengths of all positions, and every
@@ -56,31 +56,28 @@ def window_hashes(data: np.ndarray, size: int, letters: np.ndarray = LETTERS) ->
     return mix((prefix[size:] - prefix[:-size]) * down[:len(data) - size + 1])
 
 
-def anchors(data: np.ndarray, length: int = LENGTH, size: int = ANCHOR) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of the k-grams that are the smallest of a string of ``length`` bytes."""
+def segments(data: np.ndarray, length: int = LENGTH, size: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor, start and end of the strings of ``length`` bytes that follow each other with the same anchor.
+
+    An anchor is the hash of the k-gram that is the smallest of a string, so each string has
+    one.  Overlapping segments of an anchor, as in text that repeats itself, are one.  The last
+    array tells how often the anchor occurs in its strings.
+    """
     if len(data) < length:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return (np.zeros(0, np.uint64), *(np.zeros(0, np.int64),) * 3)
     hashes = window_hashes(data, size)
     width = length - size + 1
     smallest = slide(hashes, width, np.minimum)
     around = np.concatenate((np.zeros(width - 1, np.uint64), smallest, np.zeros(width - 1, np.uint64)))
-    places = np.flatnonzero(slide(around, width, np.maximum) == hashes)
-    return places, hashes[places]
-
-
-def segments(places: np.ndarray, hashes: np.ndarray, size: int, length: int = LENGTH,
-             anchor: int = ANCHOR) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor, start and end of the bytes that strings around equal anchors cover; overlapping ones are one.
-
-    The last array tells where only one anchor lies inside, so that no string can occur twice there.
-    """
-    order = np.lexsort((places, hashes))
-    hashes, places = hashes[order], places[order]
-    starts, ends = np.maximum(places - (length - anchor), 0), np.minimum(places + length, size)
-    new = np.concatenate(([True], (hashes[1:] != hashes[:-1]) | (starts[1:] >= ends[:-1])))[:len(places)]
-    first = np.flatnonzero(new)
-    last = np.concatenate((first[1:], [len(places)]))[:len(first)] - 1
-    return hashes[first], starts[first], ends[last], first == last
+    found = hashes[slide(around, width, np.maximum) == hashes]
+    # Anchors come in the order of their strings.
+    first = np.flatnonzero(np.concatenate(([True], found[1:] != found[:-1])))
+    turns = np.flatnonzero(smallest[1:] != smallest[:-1]) + 1
+    starts, ends = np.concatenate(([0], turns)), np.concatenate((turns, [len(smallest)])) - 1 + length
+    order = np.lexsort((starts, found[first]))
+    anchor, starts, ends, times = found[first][order], starts[order], ends[order], np.diff(np.append(first, len(found)))[order]
+    new = np.flatnonzero(np.concatenate(([True], (anchor[1:] != anchor[:-1]) | (starts[1:] >= ends[:-1]))))
+    return anchor[new], starts[new], ends[np.append(new[1:], len(ends)) - 1], np.add.reduceat(times, new)
 
 
 def suffix_order(data: np.ndarray, group: np.ndarray) -> np.ndarray:
@@ -167,7 +164,8 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
     """
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = [anchors(np.frombuffer(t, np.uint8))[1] for t in batch.column("text").cast(pa.binary()).to_pylist()]
+        found = [np.repeat(hashes, times) for t in batch.column("text").cast(pa.binary()).to_pylist()
+                 for hashes, _, _, times in [segments(np.frombuffer(t, np.uint8))]]
         hashes, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
         return pa.RecordBatch.from_pydict({"anchor": hashes.view(np.int64), "many": n > 1})
 
@@ -182,16 +180,16 @@ def repeated_anchors(docs: DataFrame) -> np.ndarray:
 
 
 def cut_segments(docs: DataFrame) -> DataFrame:
-    """``text_id, anchor, at, once, segment`` around every anchor that occurs more than once."""
+    """``text_id, anchor, at, once, segment`` for every anchor that occurs more than once."""
     shared = docs.sparkSession.sparkContext.broadcast(repeated_anchors(docs.select("text")))
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         ids, keys, at, single, out = [], [], [], [], []
         for text_id, text in zip(batch.column("text_id").to_pylist(), batch.column("text").cast(pa.binary()).to_pylist()):
-            places, hashes = anchors(np.frombuffer(text, np.uint8))
+            hashes, starts, ends, times = segments(np.frombuffer(text, np.uint8))
             bits = (hashes % np.uint64(FILTER_BITS)).astype(np.int64)
             many = shared.value[bits // 64] >> bits % 64 & 1 == 1
-            hashes, starts, ends, once = segments(places[many], hashes[many], len(text))
+            hashes, starts, ends, once = hashes[many], starts[many], ends[many], times[many] == 1
             ids += [text_id] * len(hashes)
             keys.append(hashes.view(np.int64))
             at += starts.tolist()
@@ -211,11 +209,11 @@ def cut_again(cut: DataFrame, size: int) -> DataFrame:
         row, keys, at, single, out = [], [], [], [], []
         old = batch.column("anchor").to_numpy().view(np.uint64)
         for i, segment in enumerate(batch.column("segment").to_pylist()):
-            hashes, starts, ends, once = segments(*anchors(np.frombuffer(segment, np.uint8), LENGTH, size), len(segment), LENGTH, size)
+            hashes, starts, ends, times = segments(np.frombuffer(segment, np.uint8), LENGTH, size)
             row += [i] * len(hashes)
             keys.append(mix(hashes ^ mix(old[i:i + 1])))
             at.append(starts)
-            single.append(once)
+            single.append(times == 1)
             out += [segment[a:b] for a, b in zip(starts.tolist(), ends.tolist())]
         row = np.array(row, np.int64)
         return pa.RecordBatch.from_pydict({

@@ -93,6 +93,23 @@ def test_repeated_passages_equal_all_substrings(spark, monkeypatch, index_bytes)
         assert bytes(row.rest) == bytes(b for i, b in enumerate(text) if i not in gone)
 
 
+@pytest.mark.parametrize("size", [run_length_index.ANCHOR, *run_length_index.LONGER_ANCHORS])
+def test_each_string_lies_in_the_segment_of_its_anchor(size):
+    rng = np.random.default_rng(6)
+    periodic = [b"x" * 700, b"ab" * 300, rng.integers(0, 2, 5000, np.uint8).tobytes(), made_up(2, 60).encode() * 9]
+    for text in periodic + [bytes(range(200)), bytes(199), made_up(1, 900).encode()]:
+        data = np.frombuffer(text, np.uint8)
+        hashes = run_length_index.window_hashes(data, size) if len(text) >= 200 else data
+        found, last = {}, {}
+        for anchor, a, b, times in zip(*run_length_index.segments(data, 200, size)):
+            assert a >= last.get(anchor, 0) and times >= 1
+            last[anchor] = b
+            for x in range(a, b - 199):
+                found.setdefault(x, []).append(anchor)
+        assert all(hashes[x:x + 201 - size].min() in found[x] for x in range(len(text) - 199))
+        assert text in periodic or all(len(anchors) == 1 for anchors in found.values())
+
+
 def test_passages_that_many_texts_share_are_cut_finer(spark, monkeypatch):
     monkeypatch.setattr(run_length_index, "INDEX_BYTES", 3000)
     shared = made_up(9999, 70)
