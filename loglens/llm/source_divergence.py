@@ -6,8 +6,9 @@ names, for each source, how far every other source of the language is, and the t
 uses more than the language does.
 
 Counting shuffles terms as 64-bit digests only.  Their text stays where it was counted
-and is joined back for the terms reported.  The smallest and largest text of a digest show
-whether several terms share it; those get numbers of their own and are counted again.
+and is joined back for the terms reported.  The smallest and largest second hash of a
+digest show whether several terms share it; those get numbers of their own and are counted
+again.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ CELLS, SLICE = 1 << 18, 1000
 
 def _store(df: DataFrame) -> DataFrame:
     path = work_dir(df.sparkSession, "divergence")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -78,26 +79,30 @@ def count_terms(docs: DataFrame) -> DataFrame:
 
 def _kept(terms: DataFrame) -> DataFrame:
     """Each language's terms in enough documents, with their count in each source that has them."""
-    counts = terms.groupBy("lang", "source", "digest", "split").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    check = F.hash("term")
+    counts = terms.groupBy("lang", "source", "digest", "split").agg(
+        F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min(check).alias("low"), F.max(check).alias("high"))
     return counts.groupBy("lang", "digest", "split").agg(
-        F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts")).where(F.col("docs") >= MIN_DOCUMENTS)
+        F.sum("docs").alias("docs"), F.collect_list(F.struct("source", "n")).alias("counts"),
+        (F.min("low") != F.max("high")).alias("shared")).where(F.col("docs") >= MIN_DOCUMENTS)
 
 
 def keep_terms(terms: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The kept terms by ``digest`` and ``split``, and the text of each; ``split`` is 0 unless terms share a digest."""
-    terms = _store(terms.select("*", term_digest(F.col("term")).alias("digest"), F.lit(0).alias("split")))
+    """The kept terms by ``lang``, ``digest`` and ``split``, and the texts of all terms, which may repeat.
+
+    ``split`` is 0 unless terms of a language share a digest.
+    """
+    # Digests don't compress, so they are computed again on each reading.
+    terms = _store(terms).select("*", term_digest(F.col("term")).alias("digest"), F.lit(0).alias("split"))
     kept = _store(_kept(terms))
-    asked = kept.select("digest").distinct()
-    texts = _store(terms.join(asked, "digest", "left_semi").groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last"))
-                   .select("digest", F.lit(0).alias("split"), "term", (F.col("term") != F.col("last")).alias("shared")))
-    shared = texts.where("shared").select("digest")
+    texts, term = terms.select("lang", "digest", "split", "term"), ["lang", "digest"]
+    shared = kept.where("shared").select(*term)
     if shared.isEmpty():
-        return kept, texts.drop("shared")
-    numbered = _store(terms.join(shared, "digest", "left_semi").select("digest", "term").distinct().select(
-        "digest", F.row_number().over(Window.partitionBy("digest").orderBy("term")).alias("split"), "term"))
-    again = _kept(terms.drop("split").join(numbered, ["digest", "term"]))
-    return (_store(kept.join(shared, "digest", "left_anti").unionByName(again)),
-            texts.where("not shared").drop("shared").unionByName(numbered))
+        return kept, texts
+    numbered = _store(texts.join(shared, term, "left_semi").select(*term, "term").distinct().select(
+        *term, F.row_number().over(Window.partitionBy(*term).orderBy("term")).alias("split"), "term"))
+    again = _kept(terms.drop("split").join(numbered, [*term, "term"]))
+    return _store(kept.where("not shared").unionByName(again)), texts.unionByName(numbered)
 
 
 def shares(counts: np.ndarray, totals: np.ndarray | int, terms: int) -> np.ndarray:
@@ -176,8 +181,10 @@ def audit_sources(docs: DataFrame) -> DataFrame:
 
     pairs = found.where("other is not null").groupBy("lang", "source", F.col("other").alias("item")).agg(F.sum("value").alias("value"))
     by_value = F.rank().over(Window.partitionBy("lang", "source").orderBy(F.desc("value")))
-    top = found.where("other is null").withColumn("place", by_value).where(F.col("place") <= TOP_TERMS)
-    top = top.join(texts, ["digest", "split"]).withColumnRenamed("term", "item")
+    top = _store(found.where("other is null").withColumn("place", by_value).where(F.col("place") <= TOP_TERMS))
+    term = ["lang", "digest", "split"]
+    names = texts.join(top.select(*term).distinct(), term, "left_semi").distinct()
+    top = top.join(names, term).withColumnRenamed("term", "item")
     return ranked(pairs, "pair").unionByName(ranked(top, "term").where(F.col("rank") <= TOP_TERMS))
 
 

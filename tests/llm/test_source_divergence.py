@@ -70,6 +70,13 @@ def test_audit_of_documents(spark, odd_dir):
     assert found_audit(docs) == plain_audit([(r.lang, r.source, r.text) for r in docs.collect()])
 
 
+def test_texts_and_digests_of_all_terms_are_not_stored_together(spark, monkeypatch):
+    stored, store = [], D._store
+    monkeypatch.setattr(D, "_store", lambda df: stored.append(set(df.columns)) or store(df))
+    docs = spark.createDataFrame(made_up(4), "lang string, source string, text string")
+    assert D.audit_sources(docs).count() and not any({"term", "digest"} <= columns for columns in stored)
+
+
 def test_large_counts_keep_their_value():
     import numpy as np
     count, total = 7_000_000_000_001, 9_000_000_000_000_001
