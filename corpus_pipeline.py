@@ -45,8 +45,10 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, base_dir: str
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of each text, and the text that they decode to."""
     model = byte_bpe.build_model(byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE)))
-    encoded = byte_bpe.decode(byte_bpe.encode(docs, model), model)
-    return encoded.withColumn("text", F.col("data").cast("string")).drop("data")
+    # The decoder gets the ids without the texts.
+    decoded = byte_bpe.decode(byte_bpe.encode(docs, model).drop("text"), model)
+    text = F.col("data").cast("string").alias("text")
+    return decoded.select(*(text if c == "text" else c for c in docs.columns if c not in ("ids", "data")), "ids")
 
 
 STAGES = [

@@ -34,8 +34,8 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+").findall
 
-# Words remembered per Python worker before it starts afresh.
-CACHED_CHUNKS = 200_000
+# Words remembered per Python worker before it starts afresh, and texts whose words are looked up at once.
+CACHED_CHUNKS, TEXTS = 50_000, 100
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -101,12 +101,15 @@ class ByteBpe(dict):
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text; every pre-token is encoded on its own."""
-        chunks = [CHUNKS(t or "") for t in texts]
-        used = set().union(*chunks)
-        if len(self) > CACHED_CHUNKS:
-            self.clear()
-        self.learn(used - self.keys())
-        return [b"".join(map(self.__getitem__, c)) for c in chunks]
+        encoded = []
+        for start in range(0, len(texts), TEXTS):
+            chunks = [CHUNKS(t or "") for t in texts[start:start + TEXTS]]
+            used = set().union(*chunks)
+            if len(self) > CACHED_CHUNKS:
+                self.clear()
+            self.learn(used - self.keys())
+            encoded += [b"".join(map(self.__getitem__, c)) for c in chunks]
+        return encoded
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))

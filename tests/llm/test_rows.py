@@ -76,6 +76,14 @@ def test_tokens_equal_the_reference_encoding_and_decode_exactly(spark):
         assert row.kept == plain.encode_ordinary(row.text or "") and bytes(row.data) == (row.text or "").encode()
 
 
+def test_the_tokenizer_remembers_a_bounded_number_of_words():
+    ranks = byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.RANK_FILE))
+    bpe = byte_bpe.ByteBpe(byte_bpe.build_model(ranks))
+    texts = [" ".join(f"w{i}x{k}" for k in range(200)) for i in range(1000)]
+    assert [bpe.decode(np.frombuffer(ids, "<u4")).decode() for ids in bpe.encode(texts)] == texts
+    assert len(bpe) < 80_000
+
+
 def test_languages_on_held_out_texts(spark):
     rng = np.random.default_rng(2)
     parts = {"aa": ["kor", "tan", "mel", "rud"], "bb": ["çei", "oua", "lèn", "ché"]}
