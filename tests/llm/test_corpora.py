@@ -163,6 +163,21 @@ def test_the_latent_space_is_that_of_all_documents(spark, monkeypatch):
     assert np.allclose(found @ found.T, leading.T @ leading, atol=1e-3)
 
 
+def test_the_benchmark_stage_learns_from_every_document(spark, monkeypatch, scratch):
+    fitted, fit = [], latent_decontamination.fit_search
+    monkeypatch.setattr(latent_decontamination, "fit_search", lambda *tables: fitted.append(fit(*tables, rank=6)) or fitted[0])
+    letters, counts = "abcdefghijkl", np.random.default_rng(9).integers(0, 3, (25_000, 12))
+    docs = [(i, " ".join("".join(map(str.__mul__, letters, row)))) for i, row in enumerate(counts.tolist())]
+    spark.createDataFrame([(1, " ".join(letters))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    corpus_pipeline.drop_benchmark_documents(spark, spark.createDataFrame(docs, "doc_id long, text string"), scratch)
+    # The item counts once for every 50 documents.
+    weights = np.log(25_001 / ((counts > 0).sum(axis=0) + 1)) + 1e-3
+    passages = counts[counts.sum(axis=1) > 1]
+    leading = np.linalg.eigh((passages.T @ passages + 25_000 / 50) * np.outer(weights, weights))[1][:, -6:]
+    found = fitted[0].space / fitted[0].weights[:, None]
+    assert np.allclose(fitted[0].weights, weights) and np.allclose(found @ found.T, leading @ leading.T, atol=1e-3)
+
+
 def test_long_benchmark_items_are_found(spark):
     items = [(i, made_up(300 + i, n, 5000)) for i, n in enumerate((24, 49, 150, 400, 1500))]
     docs = [(i, f"{made_up(i, 31 + i, 5000)} {text} {made_up(-i, 40, 5000)}") for i, text in items]
