visitor_sessions: shuffle the log lines once

Symptom: visitor_sessions wrote about seven times its input to shuffles (0.03 GB of tables, 214 MB written, 263 MB read).
Evidence: the plan dealt all lines twice, first to remove copies and then by visitor and time bucket, and the bucket edges carried path, file name and offset to the per-visitor window.
Fix: copies are removed in the shuffle that gathers each visitor's time buckets; a bucket is no wider than the session gap, so one row with its first and last time is all the per-visitor window needs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 613 -> 544 s, shuffle 2.34 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 369 -> 386 MB; at 6 GB of input CPU 2278 -> 1844 s, shuffle 14.44 -> 9.07 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 30 -> 22 s, peak JVM execution memory of a task 470 -> 419 MB; with hot keys, at 1 GB of input CPU 630 -> 496 s, shuffle 2.34 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 369 -> 386 MB.

@@ -8,7 +8,9 @@ more) or null for a valid request.  Reports share this one parse.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions import access as A
@@ -126,9 +128,16 @@ def valid_page_lines(lines: DataFrame, pages: DataFrame, *columns: str) -> DataF
     return each_line_once(parsed, *cols)
 
 
-def timed_valid_lines(lines: DataFrame, *columns: str) -> DataFrame:
-    """Distinct valid requests whose time parses, with ``request_ts``, ``hour_key`` and ``day``."""
+def timed_valid_lines(lines: DataFrame, *columns: str, dealt_by: Sequence[str] = (), **times: Column) -> DataFrame:
+    """Distinct valid requests whose time parses, with ``request_ts``, ``hour_key`` and ``day``.
+
+    Jobs that need other forms of the request time give them as ``times``.
+    Their rows have these instead of the three, so that the de-duplicating
+    shuffle carries only what they use.  For ``dealt_by`` see :func:`~loglens.operators.lines.distinct_lines`.
+    """
     parsed = with_request_time(filter_valid_requests(parse_combined_log(lines)))
     parsed = parsed.filter(F.col("request_ts").isNotNull())
+    if times:
+        return each_line_once(parsed, *(c.alias(name) for name, c in times.items()), *columns, dealt_by=dealt_by)
     cols = list(dict.fromkeys(["request_ts", "hour_key", "day", *columns]))
-    return each_line_once(parsed, *cols)
+    return each_line_once(parsed, *cols, dealt_by=dealt_by)

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.functions.common import file_day
 from loglens.sources.tables import LINE_KEY
 
 
-def distinct_lines(df: DataFrame) -> DataFrame:
+def distinct_lines(df: DataFrame, dealt_by: Sequence[str] = ()) -> DataFrame:
     """One row per ``(file_name, byte_offset)``; ``df`` must hold both key columns.
 
     Copies of a line are identical in every column, and every other column is
@@ -18,11 +20,21 @@ def distinct_lines(df: DataFrame) -> DataFrame:
     (no sort), with a partial aggregation that removes copies inside each map
     task before the exchange.  Apply it after filtering and projecting, so the
     shuffle carries only the rows and columns a report needs.
+
+    ``dealt_by`` names columns that the next steps group by.  Copies agree in
+    them too, so one shuffle on these columns serves all steps.  Copies are then
+    found in rows sorted by ``dealt_by``, the other columns and the line key:
+    windows and joins that follow use the same order and need no sort of their own.
     """
     missing = [k for k in LINE_KEY if k not in df.columns]
     if missing:
         raise ValueError(f"distinct_lines needs the line key columns, missing {missing}")
-    return df.distinct()
+    if not dealt_by:
+        return df.distinct()
+    rest = [c for c in df.columns if c not in (*dealt_by, *LINE_KEY)]
+    copies = Window.partitionBy(*dealt_by, *rest, *LINE_KEY).orderBy(*LINE_KEY)
+    dealt = df.repartition(*dealt_by).withColumn("__copy", F.row_number().over(copies))
+    return dealt.filter(F.col("__copy") == 1).drop("__copy")
 
 
 def line_position(df: DataFrame) -> list[str]:
@@ -30,15 +42,16 @@ def line_position(df: DataFrame) -> list[str]:
     return [c for c in (*LINE_KEY, "block_start", "line_id") if c in df.columns]
 
 
-def each_line_once(df: DataFrame, *columns: str | Column) -> DataFrame:
+def each_line_once(df: DataFrame, *columns: str | Column, dealt_by: Sequence[str] = ()) -> DataFrame:
     """``columns`` of every line, after the columns of its position.
 
     Landed lines may have been delivered twice, so their copies are removed.
     Lines without the landed key (text files read directly, the stored request
     table) are there once already and need no shuffle.
+    For ``dealt_by`` see :func:`distinct_lines`.
     """
     rows = df.select(*line_position(df), *columns)
-    return distinct_lines(rows) if set(LINE_KEY) <= set(df.columns) else rows
+    return distinct_lines(rows, dealt_by) if set(LINE_KEY) <= set(df.columns) else rows
 
 
 def distinct_delivered_lines(lines: DataFrame) -> DataFrame:

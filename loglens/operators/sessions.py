@@ -4,25 +4,21 @@ A visitor is the pair (client address, user-agent prefix).  One crawler can
 send a large share of all requests as a single visitor, so no step orders a
 visitor's whole history in one task:
 
-1. Inside ``(visitor, time bucket)`` groups, each distinct line gets the
-   previous line's time (a session starts after a gap above the limit) and
-   the latest session start so far in its bucket.
-2. Only the first and last line of every bucket go on to a per-visitor
-   window (two rows per active bucket): it decides whether a bucket's first
-   line starts a session and which session is open when each bucket begins.
-3. That one-row-per-bucket table is joined back on ``(visitor, bucket)``,
-   the partitioning the lines already have, and sessions are aggregations
-   keyed by ``(visitor, session start)``, pre-aggregated per path.
-
-Both uses of the bucket window need the same columns, so the parsed,
-de-duplicated lines are shuffled once and the exchange is reused.
+1. Lines are dealt by ``(visitor, time bucket)``.  A bucket is no wider than
+   the allowed gap, so all its lines belong to one session.
+2. One row per bucket, with the times of its first and last line, goes on to a
+   per-visitor window, which decides where sessions start.
+3. That table is joined back on ``(visitor, bucket)``, the partitioning the
+   lines already have, and sessions are aggregations keyed by ``(visitor,
+   session start)``, pre-aggregated per path.
+
+The lines are shuffled once: step 1 also removes their copies, and both sides
+of the join read its exchange.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.operators.access_log import timed_valid_lines
@@ -30,61 +26,60 @@ from loglens.operators.access_log import timed_valid_lines
 SESSION_GAP_SECONDS = 1800
 BUCKET_SECONDS = 300
 VISITOR = ["remote_addr", "http_user_agent"]
-# A total order of a visitor's lines.  Within one second any order gives the same
-# sessions; putting the path in it means the bucket window and the edge window
-# read the same columns, so the lines are shuffled once for both.
-LINE_ORDER = ("t", "request", "file_name", "byte_offset")
+BUCKET = [*VISITOR, "session_bucket"]
+
+
+def time_bucket(t: Column, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS) -> Column:
+    """The time bucket of an epoch second, at most ``gap_seconds`` wide."""
+    # ``t`` is never null; the coalesce only tells the optimizer so.  Otherwise
+    # the join in session_starts infers a not-null filter on the bucket for one
+    # side only, and the two sides would no longer share the lines' shuffle.
+    return F.coalesce(F.floor(t / max(1, min(bucket_seconds, gap_seconds))), F.lit(0))
 
 
-def session_starts(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = BUCKET_SECONDS,
-                   order: Sequence[str] = LINE_ORDER) -> DataFrame:
+def session_starts(rows: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
+                   bucket_seconds: int = BUCKET_SECONDS) -> DataFrame:
     """Add ``start_t``, the epoch second its session started, to rows with ``VISITOR`` and ``t``.
 
-    ``order`` starts with ``t`` and must be unique per visitor; equal times
-    share a session.
+    Equal times share a session; rows without a visitor are left out.  Rows of
+    ``visitor_lines(lines, gap_seconds)`` bring their time bucket and are not shuffled again.
     """
-    order = list(order)
-    # ``t`` is never null; the coalesce only tells the optimizer so.  Otherwise
-    # the join below infers a not-null filter on the bucket that lands below
-    # the bucket window on one side and above it on the other, and the two
-    # sides would no longer share the window's shuffle.
-    bucket = F.coalesce(F.floor(F.col("t") / bucket_seconds), F.lit(0))
-    rows = rows.withColumn("bucket", bucket)
-    inside = Window.partitionBy(*VISITOR, "bucket").orderBy(*order)
-    so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = rows.select(
-        "*", F.lag("t").over(inside).alias("prev_t"), F.lead("t").over(inside).isNull().alias("is_last")
+    if "session_bucket" not in rows.columns:
+        rows = rows.withColumn("session_bucket", time_bucket(F.col("t"), gap_seconds, bucket_seconds))
+    inside = Window.partitionBy(*BUCKET).orderBy("t")
+    whole = inside.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    buckets = rows.select(
+        *BUCKET, F.col("t").alias("first_t"), F.max("t").over(whole).alias("last_t"),
+        F.row_number().over(inside).alias("nth"),
+    ).filter(F.col("nth") == 1)
+    across = Window.partitionBy(*VISITOR).orderBy("session_bucket")
+    before = F.lag("last_t").over(across)
+    opened = F.when(before.isNull() | ((F.col("first_t") - before) > gap_seconds), F.col("first_t"))
+    starts = buckets.select(*BUCKET, opened.alias("opened")).select(
+        *BUCKET,
+        F.max("opened").over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("start_t"),
     )
-    opens = F.col("prev_t").isNotNull() & ((F.col("t") - F.col("prev_t")) > gap_seconds)
-    local = local.withColumn("local_start", F.max(F.when(opens, F.col("t"))).over(so_far))
+    return rows.join(starts, BUCKET).drop("session_bucket")
 
-    across = Window.partitionBy(*VISITOR).orderBy("bucket", *order)
-    edges = local.filter(F.col("prev_t").isNull() | F.col("is_last")).select(
-        *VISITOR, "bucket", *order, "local_start", F.col("prev_t").isNull().alias("is_first"),
-        F.lag("t").over(across).alias("prev_edge_t"),
-    )
-    first_opens = F.col("is_first") & (
-        F.col("prev_edge_t").isNull() | ((F.col("t") - F.col("prev_edge_t")) > gap_seconds)
-    )
-    latest = F.greatest(F.when(first_opens, F.col("t")), F.col("local_start"))
-    carried = edges.withColumn(
-        "open_start", F.max(latest).over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ).filter(F.col("is_first")).select(*VISITOR, "bucket", "open_start")
-    return local.join(carried, [*VISITOR, "bucket"]).withColumn(
-        "start_t", F.coalesce(F.col("local_start"), F.col("open_start"))
-    ).drop("bucket", "prev_t", "is_last", "local_start", "open_start")
-
-
-def visitor_lines(lines: DataFrame) -> DataFrame:
-    """Distinct valid, timed requests as ``VISITOR, request, file_name, byte_offset, t`` (epoch seconds)."""
-    return timed_valid_lines(lines, *VISITOR, "request").select(
-        *VISITOR, "request", "file_name", "byte_offset", F.unix_seconds("request_ts").alias("t")
-    )
+
+def visitor_lines(lines: DataFrame, gap_seconds: int | None = None) -> DataFrame:
+    """Distinct valid, timed requests as ``VISITOR, request, file_name, byte_offset, t`` (epoch seconds).
+
+    With ``gap_seconds`` they also have the time bucket that :func:`session_starts`
+    needs for this gap, and are dealt by visitor and bucket.
+    """
+    t = F.unix_seconds("request_ts")
+    columns = [*VISITOR, "request", "file_name", "byte_offset", "t"]
+    if gap_seconds is None:
+        return timed_valid_lines(lines, *VISITOR, "request", t=t).select(columns)
+    return timed_valid_lines(
+        lines, *VISITOR, "request", t=t, session_bucket=time_bucket(t, gap_seconds), dealt_by=BUCKET
+    ).select(*columns, "session_bucket")
 
 
 def visitor_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session: visitor, first and last request time, requests and distinct paths."""
-    assigned = session_starts(visitor_lines(lines), gap_seconds)
+    assigned = session_starts(visitor_lines(lines, gap_seconds), gap_seconds)
     per_path = assigned.groupBy(*VISITOR, "start_t", "request").agg(
         F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n")
     )
