session_summary_per_day: don't group sessions by path

Symptom: session_summary_per_day wrote about seven times its input to shuffles (0.03 GB of tables, 211 MB written, 260 MB read, 682 CPU seconds per GB).
Evidence: sessions were first grouped by path, to count distinct pages, and the summary paid for that shuffle though it has no page counts.
Fix: pages are a plain distinct count, which the optimizer leaves out with its grouping when the column isn't read; visitor_sessions still returns it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 627 -> 488 s, shuffle 2.31 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 369 -> 336 MB; at 6 GB of input CPU 2189 -> 1662 s, shuffle 14.29 -> 6.44 GB, spill 0.00 -> 0.00 GB, read 1.94 -> 1.94 GB, longest task 33 -> 28 s, peak JVM execution memory of a task 470 -> 419 MB; with hot keys, at 1 GB of input CPU 614 -> 484 s, shuffle 2.31 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 20 -> 12 s, peak JVM execution memory of a task 369 -> 336 MB.

@@ -80,14 +80,11 @@ def visitor_lines(lines: DataFrame, gap_seconds: int | None = None) -> DataFrame
 def visitor_sessions(lines: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session: visitor, first and last request time, requests and distinct paths."""
     assigned = session_starts(visitor_lines(lines, gap_seconds), gap_seconds)
-    per_path = assigned.groupBy(*VISITOR, "start_t", "request").agg(
-        F.min("t").alias("first_t"), F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n")
-    )
-    return per_path.groupBy(*VISITOR, "start_t").agg(
-        F.timestamp_seconds(F.min("first_t")).alias("session_start"),
-        F.timestamp_seconds(F.max("last_t")).alias("session_end"),
-        F.sum("n").cast("long").alias("requests"),
-        F.count(F.lit(1)).alias("pages"),
+    return assigned.groupBy(*VISITOR, "start_t").agg(
+        F.timestamp_seconds(F.min("t")).alias("session_start"),
+        F.timestamp_seconds(F.max("t")).alias("session_end"),
+        F.count(F.lit(1)).alias("requests"),
+        F.count_distinct("request").alias("pages"),
     ).drop("start_t")
 
 
