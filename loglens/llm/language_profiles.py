op3_language_profiles: count n-grams from triples

Symptom: op3_language_profiles used 298 CPU seconds per GB (0.51 GB of documents), 276 of its 298 task seconds in Python.
Evidence: timed per text, the time went into finding letters and into building and sorting three lists of n-grams; learning sorted all three though triples alone hold every shorter n-gram.
Fix: letters are looked up in one table, learning counts triples and derives pairs and single letters from their totals, and the distance looks only at n-grams that some profile has.
Effect: at 0.6 GB of input CPU 466 -> 356 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3247 -> 2267 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 48 -> 40 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 337 -> 253 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -8,6 +8,7 @@ rank in the profile.  N-grams that a profile lacks count with the largest distan
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,32 +23,40 @@ PROFILE_SIZE = 400
 LONGEST_GRAM = 3
 # Letters counted together before their n-grams are summed up.
 CHUNK = 1 << 20
+# Bits of a letter in the key of an n-gram; a code point has 21.
+BITS = 21
+# Whether a code point is a letter.
+IS_LETTER = np.char.isalpha(np.arange(sys.maxunicode + 1, dtype=np.uint32).view("U1"))
 
 
 def letters(text: str) -> np.ndarray:
     """Code points of the lower-cased text; each run of other characters is one 0, as are both ends."""
-    text = text.lower()
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32).astype(np.int64)
-    plain = codes < 128
-    letter = plain & (codes >= 97) & (codes <= 122)
-    if not plain.all():
-        other, where = np.unique(codes[~plain], return_inverse=True)
-        letter[~plain] = np.array([chr(c).isalpha() for c in other])[where]
-    codes = np.concatenate(([0], np.where(letter, codes, 0), [0]))
-    return codes[np.concatenate(([True], (codes[1:] > 0) | (codes[:-1] > 0)))]
+    codes = np.frombuffer(text.lower().encode("utf-32-le", "replace"), np.uint32)
+    codes = np.concatenate(([0], codes * IS_LETTER[codes], [0]))
+    letter = codes > 0
+    return codes[np.concatenate(([True], letter[1:] | letter[:-1]))]
+
+
+def triples(codes: np.ndarray) -> np.ndarray:
+    """Keys of the 3-grams around each letter; a word's ends count as letters."""
+    return (codes[:-2] << 2 * BITS | codes[1:-1] << BITS | codes[2:])[codes[1:-1] > 0]
 
 
 def grams(codes: np.ndarray, longest: int = LONGEST_GRAM) -> np.ndarray:
     """Keys of all n-grams of 1 to ``longest`` (at most 3) letters; a word's ends count as letters."""
-    out = [codes[codes > 0]]
-    for n in range(2, longest + 1):
-        parts = [codes[i:len(codes) - n + 1 + i] for i in range(n)]
-        inside = np.logical_and.reduce([p > 0 for p in parts[1:-1]]) if n > 2 else parts[0] + parts[1] > 0
-        key = parts[0]
-        for p in parts[1:]:
-            key = key << 21 | p
-        out.append(key[inside])
-    return np.concatenate(out)
+    return np.concatenate((codes[codes > 0], codes[:-1] << BITS | codes[1:], triples(codes))[:longest])
+
+
+def all_grams(keys: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts of the n-grams of 1 to 3 letters, from those of the :func:`triples` alone.
+
+    Each letter is the middle of one triple, which also holds the pair that the letter ends,
+    and, for the last letter of a word, the pair with the word's end.
+    """
+    pairs, last = keys >> BITS, keys % (1 << BITS) == 0
+    found = np.concatenate((pairs % (1 << BITS), pairs, keys[last] % (1 << 2 * BITS), keys))
+    found, where = np.unique(found, return_inverse=True)
+    return found, np.bincount(where, np.concatenate((n, n, n[last], n))).astype(np.int64)
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
@@ -64,15 +73,15 @@ def count_grams(docs: DataFrame) -> DataFrame:
 
         for batch in batches:
             for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-                waiting[lang].append(grams(letters(text.as_py() or "")))
+                waiting[lang].append(triples(letters(text.as_py() or "")))
                 if sum(map(len, waiting[lang][-1:])) > CHUNK or len(waiting[lang]) >= 200:
                     settle(lang)
         for lang in list(waiting):
             settle(lang)
         for lang, found in counts.items():
-            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(found), pa.string()),
-                                              "gram": pa.array(list(found), pa.int64()),
-                                              "n": pa.array(list(found.values()), pa.int64())})
+            keys, n = all_grams(np.array(list(found)), np.array(list(found.values())))
+            yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(keys), pa.string()),
+                                              "gram": pa.array(keys, pa.int64()), "n": pa.array(n, pa.int64())})
 
     return docs.select("lang", "text").mapInArrow(run, "lang string, gram long, n long")
 
@@ -108,14 +117,15 @@ class ProfileMatcher:
         if not codes.any() or not self.langs:
             return "und", 0.0
         keys, n = np.unique(grams(codes), return_counts=True)
-        # A short text has many equally frequent n-grams: all of a tie share its middle rank.
         top = np.argsort(-n, kind="stable")[:self.size]
-        _, first, tied = np.unique(-n[top], return_index=True, return_counts=True)
-        own = np.repeat(first + (tied - 1) / 2, tied)
-        at = np.minimum(np.searchsorted(self.keys, keys[top]), len(self.keys) - 1)
-        ranks = self.ranks[:, at]
-        known = (self.keys[at] == keys[top]) & (ranks >= 0)
-        distance = np.where(known, np.abs(ranks - own), self.size).sum(axis=1) / (self.size * len(top))
+        keys, n = keys[top], -n[top]
+        # A short text has many equally frequent n-grams: all of a tie share its middle rank.
+        own = (np.searchsorted(n, n) + np.searchsorted(n, n, "right") - 1) / 2
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        known = np.flatnonzero(self.keys[at] == keys)
+        ranks = self.ranks.take(at[known], axis=1)
+        distance = np.where(ranks >= 0, np.abs(ranks - own[known]), self.size).sum(axis=1)
+        distance = (distance + self.size * (len(top) - len(known))) / (self.size * len(top))
         best = int(np.argmin(distance))
         return self.langs[best], float(1 - min(1.0, distance[best]))
 

@@ -98,6 +98,42 @@ def test_languages_on_held_out_texts(spark):
     assert {(r.lang_pred, r.score) for r in odd.collect()} == {("und", 0.0)}
 
 
+def plain_grams(text):
+    """N-grams of 1 to 3 letters, counted one by one; a word's ends are letters with code 0."""
+    words = "".join(c if c.isalpha() else " " for c in (text or "").lower()).split()
+    codes = [0, *(code for word in words for code in (*map(ord, word), 0))]
+    found = Counter(c for c in codes if c)
+    found.update(a << 21 | b for a, b in zip(codes, codes[1:]))
+    found.update(a << 42 | b << 21 | c for a, b, c in zip(codes, codes[1:], codes[2:]) if b)
+    return found
+
+
+def test_language_profiles_equal_a_plain_count(spark):
+    texts = [*ODD, ENGLISH * 3, ENGLISH.upper(), "ΑΣ ΟΔΟΣ İstanbul", "𝐀𝐁c 𠀀x"]
+    expected = {lang: Counter() for lang in ("en", "xx")}
+    for i, text in enumerate(texts):
+        expected["en" if i % 3 else "xx"].update(plain_grams(text))
+    docs = table(spark, [*texts, ENGLISH]).selectExpr("text", f"if(text = '{ENGLISH}', null, coalesce(lang, 'xx')) lang")
+    found = language_profiles.count_grams(docs.where("lang is not null")).collect()
+    summed = {lang: Counter() for lang in expected}
+    for r in found:
+        summed[r.lang][r.gram] += r.n
+    assert summed == expected
+    best = {lang: sorted(n, key=lambda k: (-n[k], k))[:50] for lang, n in expected.items()}
+    assert language_profiles.learn_profiles(docs, 50) == best
+
+    def distance(text, profile):
+        grams = plain_grams(text)
+        top = sorted(grams, key=lambda k: (-grams[k], k))[:50]
+        ties = {n: [i for i, k in enumerate(top) if grams[k] == n] for n in grams.values()}
+        return sum(abs(profile.index(k) - np.mean(ties[grams[k]])) if k in profile else 50 for k in top) / (50 * len(top))
+
+    matcher = language_profiles.ProfileMatcher(best, 50)
+    for text in filter(plain_grams, texts):
+        near = {lang: distance(text, profile) for lang, profile in best.items()}
+        assert matcher.predict(text) == (min(near, key=near.get), pytest.approx(1 - min(near.values())))
+
+
 def test_context_tree_is_a_distribution(spark):
     docs = table(spark, ["abracadabra", "abraham", "", "barbara and abby"] * 5)
     contexts = (b"racab", b"zzzzz", b"\xfe\xfe\xfe\xfe\xfe", b"abbra", b"\xfeabra")
